@@ -8,6 +8,11 @@ meter is split too), sorted inside each partition, numbered locally, and
 shifted by the row counts of the preceding partitions.  The offsets table has
 one row per partition, so broadcasting it is bounded by the partition count.
 
+The numbered partitions are written once as a reliable checkpoint (in the
+cluster's shared checkpoint folder) before the per-partition counts are taken:
+the counts and the rows must come from the same range partitioning, and a
+second evaluation would sample new range bounds.
+
 Every ordering passed here must be total (end with the table key); then ranks
 are deterministic and survive task retries.
 """
@@ -19,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.session import shuffle_partitions
+from caudal.session import checkpoint_root, shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -34,12 +39,14 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
     keys = _cols(order)
+    checkpoint_root(spark)
     ranged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_rank_id", F.monotonically_increasing_id())
         .withColumn("_rank_part", F.shiftright("_rank_id", _LOCAL_BITS))
         .withColumn("_rank_local", F.col("_rank_id").bitwiseAND((1 << _LOCAL_BITS) - 1))
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_rank_part").agg(F.count(F.lit(1)).alias("_rank_n"))
     before = Window.orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -20,10 +20,12 @@ CSV_HEADER = (
 )
 ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
-REPORT_ORDER = [
-    F.col("nombre_zona").asc_nulls_last(), F.col("usuario_nombre").asc_nulls_last(),
-    F.col("serial").asc_nulls_last(), F.col("medidor_id").asc_nulls_last(),
-]
+def report_order() -> list[Column]:
+    """Order of consumption report rows: zone name, owner name, serial (nulls last), meter id."""
+    return [
+        F.col("nombre_zona").asc_nulls_last(), F.col("usuario_nombre").asc_nulls_last(),
+        F.col("serial").asc_nulls_last(), F.col("medidor_id").asc_nulls_last(),
+    ]
 
 
 def quoted(c: Column | str) -> Column:
@@ -39,7 +41,7 @@ def iso_millis(c: Column | str) -> Column:
 
 def consumption_csv_lines(report: DataFrame, summary: DataFrame) -> DataFrame:
     """The CSV file of a consumption report as ``(n, line)``, n being the 1-based line number."""
-    body = global_row_number(report, REPORT_ORDER, "rn").select(
+    body = global_row_number(report, report_order(), "rn").select(
         (F.col("rn") + 1).alias("n"),
         F.concat_ws(
             ",",
@@ -83,7 +85,7 @@ def write_ordered_lines(lines: DataFrame, path: str, partitions: int | None = No
 
 def report_json_rows(report: DataFrame) -> DataFrame:
     """Each report row as a JSON object ``datos`` (nulls omitted) with its 1-based position ``rn``."""
-    ranked = global_row_number(report, REPORT_ORDER, "rn")
+    ranked = global_row_number(report, report_order(), "rn")
     return ranked.select("rn", F.to_json(F.struct(*report.columns),
                                          {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"})
                          .alias("datos"))
