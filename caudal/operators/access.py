@@ -61,7 +61,8 @@ def visible_reports(reportes: DataFrame, viewer: Viewer) -> DataFrame:
 
 def scope_to_viewer(t: Tables, viewer: Viewer) -> DataFrame:
     """Ids of the readings a viewer may see."""
-    return visible_readings(t.lecturas.select("lectura_id", "medidor_id"), t.medidores, viewer)
+    return visible_readings(t.lecturas.select("lectura_id", "medidor_id"), t.medidores, viewer).select(
+        "lectura_id", "medidor_id")
 
 
 def decide(exists: Column, allowed: Column, permission_first: bool = False) -> Column:

@@ -112,7 +112,7 @@ def paginate(df: DataFrame, order: Sequence[Column | str], key: str, limit: int
     ``page``, ``limit``, ``total``, ``pages`` (= ceil(total/limit)), ``rows``,
     ``first_<key>``, ``last_<key>``.  Pages are disjoint and cover the listing.
     """
-    ranked = global_row_number(df.select(*_cols(order), F.col(key).alias("_pkey")), order, "rn")
+    ranked = global_row_number(df.withColumn("_pkey", F.col(key)), order, "rn")
     per_page = ranked.groupBy(page_of("rn", limit).alias("page")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min_by("_pkey", "rn").alias(f"first_{key}"),
