@@ -99,7 +99,8 @@ def access_decisions(t: Tables) -> DataFrame:
         found = owners.select(F.col(owner_key).alias("_id"), "owner_id", F.lit(True).alias("_found"))
         req = requests.select("seq", F.col(id_col).alias("_id"), "submitter_id", "submitter_role")
         j = req.join(found, "_id", "left")
-        allowed = is_admin_role("submitter_role") | owns("owner_id", "submitter_id")
+        owner = "_id" if permission_first else "owner_id"
+        allowed = is_admin_role("submitter_role") | owns(owner, "submitter_id")
         return j.select(
             F.lit(entity).alias("entity"), "seq", F.col("_id").alias("id"),
             decide(F.col("_found").isNotNull(), allowed, permission_first).alias("decision"),
