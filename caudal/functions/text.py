@@ -71,9 +71,9 @@ def is_integer_text(c: Column | str) -> Column:
 
 
 def is_blank(c: Column | str) -> Column:
-    """Null, empty or only white space."""
+    """Null, empty or only white space (any Unicode space, tab or line break)."""
     col = _col(c)
-    return col.isNull() | (F.trim(col) == "")
+    return col.isNull() | col.rlike(r"^[\s\p{Z}]*$")
 
 
 def is_empty(c: Column | str) -> Column:

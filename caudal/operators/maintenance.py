@@ -9,7 +9,7 @@ applied in a fixed order and the first failure is the outcome.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.functions.periods import ts_literal
@@ -336,3 +336,89 @@ def check_constraints(t: Tables) -> DataFrame:
 
 def declared_columns(table: str) -> list[str]:
     return [f.name for f in SCHEMAS[table].fields]
+
+
+# Ordered meter patches with checks ------------------------------------------------------------
+
+def _segments(events: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key, the value held after each event until the next one: ``(key, value, start, end)``.
+
+    A value set by the event at ``seq`` is seen by requests with ``start < seq' <= end``.
+    """
+    w = Window.partitionBy(key).orderBy("seq")
+    return events.select(key, value, F.col("seq").alias("start"),
+                         F.lead("seq").over(w).alias("end"))
+
+
+def _meter_patch_round(req: DataFrame, meters: DataFrame, ok: DataFrame) -> DataFrame:
+    """Statuses of all requests given which earlier requests are taken as applied (``ok``)."""
+    applied = req.join(ok.where(F.col("ok")).select("seq"), "seq", "left_semi")
+    first = F.lit(-1).cast("bigint")
+    # Owner timeline: stored owner, then each applied admin patch naming user_id.
+    owner_events = meters.select("medidor_id", F.col("user_id").alias("owner"), first.alias("seq")).unionByName(
+        applied.where(F.col("_sets_owner")).select("medidor_id", F.col("user_id").alias("owner"), "seq"))
+    owners = _segments(owner_events, "medidor_id", "owner")
+    # Serial timeline: stored serial, then each applied patch that changes the serial.
+    serial_events = meters.select("medidor_id", "serial", first.alias("seq")).unionByName(
+        applied.where(F.col("_sets_serial")).select("medidor_id", "serial", "seq"))
+    serials = _segments(serial_events, "medidor_id", "serial")
+    at = (F.col("r.seq") > F.col("s.start")) & (F.col("s.end").isNull() | (F.col("r.seq") <= F.col("s.end")))
+    owner_now = req.alias("r").join(owners.alias("s"), (F.col("r.medidor_id") == F.col("s.medidor_id")) & at) \
+        .select(F.col("r.seq").alias("seq"), F.col("s.owner").alias("_owner_now"))
+    taken = (req.where(F.col("_sets_serial")).alias("r")
+             .join(serials.alias("s"), (F.col("r.serial") == F.col("s.serial"))
+                   & (F.col("r.medidor_id") != F.col("s.medidor_id")) & at)
+             .select(F.col("r.seq").alias("seq")).distinct().withColumn("_taken", F.lit(True)))
+    j = req.join(owner_now, "seq", "left").join(taken, "seq", "left")
+    estado = (F.when(~F.col("_found"), F.lit("not_found"))
+              .when(~(is_admin_role("submitter_role") | owns("_owner_now", "submitter_id")), F.lit("forbidden"))
+              .when(F.size("set_fields") == 0, F.lit("empty_patch"))
+              .when(F.col("_taken").isNotNull(), F.lit("serial_taken"))
+              .otherwise(F.lit(OK)))
+    return j.select("seq", estado.alias("estado"), (estado == OK).alias("ok"))
+
+
+def update_meter_outcomes(t: Tables, requests: DataFrame) -> DataFrame:
+    """Meter patches applied one at a time in ``seq`` order; the outcome of every request.
+
+    A request's checks depend only on requests with a smaller ``seq`` (the
+    owner it sees, the serials other meters hold).  Each round recomputes every
+    status from the previous round's applied set with timeline joins; after
+    round k the first k links of every dependency chain are final, so the
+    rounds stop when no status changes.  Each round's statuses are written to
+    the checkpoint folder, so the plan does not grow with the rounds.
+    """
+    spark = requests.sparkSession
+    from caudal.session import checkpoint_root
+
+    checkpoint_root(spark)
+    meters = t.medidores.select("medidor_id", "serial", "user_id")
+    req = (_requests(requests, "actualizar")
+           .join(meters.select("medidor_id", F.lit(True).alias("_found")), "medidor_id", "left")
+           .select("seq", "medidor_id", "submitter_id", "submitter_role", "serial", "ubicacion", "user_id",
+                   "activo", "set_fields", F.coalesce("_found", F.lit(False)).alias("_found"))
+           .withColumn("_sets_serial", F.array_contains("set_fields", "serial") & ~is_blank("serial"))
+           .withColumn("_sets_owner", F.array_contains("set_fields", "user_id") & is_admin_role("submitter_role"))
+           .checkpoint(eager=True))
+    statuses = req.select("seq", F.lit(OK).alias("estado"), F.col("_found").alias("ok")).checkpoint(eager=True)
+    while True:
+        nxt = _meter_patch_round(req, meters, statuses).checkpoint(eager=True)
+        changed = nxt.alias("a").join(statuses.alias("b"), "seq").where(
+            F.col("a.estado") != F.col("b.estado")).limit(1).count()
+        statuses = nxt
+        if changed == 0:
+            break
+    return req.join(statuses, "seq").select("seq", "medidor_id", "estado", "submitter_role", "serial", "ubicacion",
+                                            "user_id", "activo", "set_fields")
+
+
+def update_meters(t: Tables, outcomes: DataFrame, as_of) -> DataFrame:
+    """Apply allowed meter patches: non-blank serial and location, activo, and owner (admins only)."""
+    ok = outcomes.where(F.col("estado") == OK)
+    fields = {
+        "serial": F.array_contains("set_fields", "serial") & ~is_blank("serial"),
+        "ubicacion": F.array_contains("set_fields", "ubicacion") & ~is_blank("ubicacion"),
+        "user_id": F.array_contains("set_fields", "user_id") & is_admin_role("submitter_role"),
+        "activo": F.array_contains("set_fields", "activo"),
+    }
+    return patch_rows(t.medidores, "medidor_id", ok, fields, as_of, touched=ok)

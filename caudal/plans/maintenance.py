@@ -109,3 +109,11 @@ def run_upsert_meters(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> Dat
 
 def run_check_constraints(spark, root) -> DataFrame:
     return mt.check_constraints(Tables(spark, root))
+
+
+def run_update_meters(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> DataFrame:
+    """Meter patches in seq order with ownership and serial checks; the patched table."""
+    t, run = _run(spark, root, "update_meters", out_dir)
+    outcomes = stage(spark, mt.update_meter_outcomes(t, t.meter_requests), f"{run}/outcomes")
+    table = stage(spark, mt.update_meters(t, outcomes, as_of), f"{run}/medidores")
+    return table.select("medidor_id", "serial", "ubicacion", "user_id", "activo", "updated_at")
