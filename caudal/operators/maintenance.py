@@ -422,3 +422,18 @@ def update_meters(t: Tables, outcomes: DataFrame, as_of) -> DataFrame:
         "activo": F.array_contains("set_fields", "activo"),
     }
     return patch_rows(t.medidores, "medidor_id", ok, fields, as_of, touched=ok)
+
+
+def duplicate_readings(t: Tables) -> DataFrame:
+    """Readings stored more than once under different ids (same meter, fecha and valor).
+
+    One row per stored copy with the id of the first copy and the number of
+    copies.  Copies are found by one aggregate keyed by (meter, time, value), so
+    no meter's readings are gathered in one place.
+    """
+    key = ["medidor_id", "fecha", "valor"]
+    readings = t.lecturas.where(F.col("medidor_id").isNotNull()).select("lectura_id", *key)
+    groups = readings.groupBy(*key).agg(F.count(F.lit(1)).alias("copias"),
+                                        F.min("lectura_id").alias("primera_lectura_id")).where(F.col("copias") > 1)
+    return readings.join(groups, key).select("lectura_id", "medidor_id", "fecha", "valor", "primera_lectura_id",
+                                             "copias")

@@ -117,3 +117,7 @@ def run_update_meters(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> Dat
     outcomes = stage(spark, mt.update_meter_outcomes(t, t.meter_requests), f"{run}/outcomes")
     table = stage(spark, mt.update_meters(t, outcomes, as_of), f"{run}/medidores")
     return table.select("medidor_id", "serial", "ubicacion", "user_id", "activo", "updated_at")
+
+
+def run_duplicate_readings(spark, root) -> DataFrame:
+    return mt.duplicate_readings(Tables(spark, root))
