@@ -59,7 +59,7 @@ def run_consumption_report(spark: SparkSession, root: str, viewer: Viewer = CENT
                    f"{run}/report")
     log = consumption_run_log(t, viewer, report, start, end, as_of, zona_id, user_id)
     write_parquet(t.reportes.unionByName(log), f"{run}/reportes")
-    exports.report_json_rows(report).select("datos").write.text(f"{run}/export")
+    exports.report_json_text(report).write.text(f"{run}/export")
     return report.orderBy(*exports.report_order())
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caudal.functions.exact import plain_double, plain_number
+from caudal.functions.periods import to_datetime
 from caudal.operators.ranking import global_row_number
 
 CSV_HEADER = (
@@ -70,8 +71,6 @@ def consumption_csv_lines(report: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def csv_file_name(as_of) -> str:
-    from caudal.functions.periods import to_datetime
-
     return f"reporte_consumo_{to_datetime(as_of).date().isoformat()}.csv"
 
 
@@ -83,6 +82,12 @@ def write_ordered_lines(lines: DataFrame, path: str, partitions: int | None = No
     return path
 
 
+def report_json_text(report: DataFrame) -> DataFrame:
+    """Each report row as a JSON object (nulls omitted), sorted in report order."""
+    return report.orderBy(*report_order()).select(F.to_json(
+        F.struct(*report.columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"}).alias("datos"))
+
+
 def report_json_rows(report: DataFrame) -> DataFrame:
     """Each report row as a JSON object ``datos`` (nulls omitted) with its 1-based position ``rn``."""
     ranked = global_row_number(report, report_order(), "rn")
