@@ -18,8 +18,8 @@ from caudal.operators import dashboard as db
 from caudal.operators import ingest as ig
 from caudal.operators import maintenance as mt
 from caudal.operators import reports as rp
-from caudal.operators.ranking import assign_ids, max_key
 from caudal.plans.dashboard import DASHBOARD_CLOCK
+from caudal.plans.ingest import store_readings
 from caudal.schema import CENTRAL_ADMIN
 from caudal.session import new_run_dir
 from caudal.sources import sync_payloads as sp
@@ -45,21 +45,16 @@ def run_nightly_maintenance(spark: SparkSession, root: str, as_of=NIGHTLY_CLOCK,
             t = t.override(name, staged)
         return staged
 
-    # 1. Sync ingest and arrival-time alerts.
+    # 1. Sync ingest and arrival-time alerts (appended files only; stored files are not copied).
     parsed = stage(spark, sp.parse_payloads(t.sync_payloads), f"{run}/sync/parsed")
     outcomes = stage(spark, ig.sync_outcomes(sp.payload_elements(parsed), t.medidores), f"{run}/sync/outcomes")
-    accepted = ig.accepted_sync_rows(outcomes, t.lecturas, as_of).drop("batch_id", "pos")
-    new_readings = stage(spark, conform("lecturas", accepted, as_of), f"{run}/sync/new_lecturas")
     keep("sync", "rejects", ig.sync_rejects(outcomes, sp.payload_rejects(parsed)))
     keep("sync", "summaries", ig.sync_batch_summary(parsed, outcomes))
-    stored = t.lecturas
-    judged = al.known_meter_readings(t.override("lecturas", new_readings)).select(
-        "lectura_id", "medidor_id", "fecha", "valor", "created_at")
-    fresh = al.alerts_for_new_readings(stored, judged)
-    fresh = assign_ids(fresh, ["lectura_id", "tipo"], "alerta_id", max_key(t.alertas, "alerta_id"))
-    fresh = conform("alertas", fresh.withColumn("created_at", F.col("fecha")), as_of)
-    keep("sync", "lecturas", stored.unionByName(new_readings))
-    keep("sync", "alertas", t.alertas.unionByName(fresh))
+    accepted = ig.accepted_sync_rows(outcomes, t.lecturas, as_of).drop("batch_id", "pos")
+    t = store_readings(spark, t, accepted, f"{run}/sync", as_of)
+    for name in ("lecturas", "alertas"):
+        log.append(("sync", f"{name} appended", spark.read.parquet(f"{run}/sync/{name}").count(),
+                    f"{run}/sync/{name}"))
 
     # 2. Acknowledgements and logins.
     keep("acks", "lecturas", mt.mark_synced(t, t.sync_acks, as_of))
