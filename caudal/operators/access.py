@@ -76,16 +76,23 @@ def meter_owners(t: Tables) -> DataFrame:
     return t.medidores.select("medidor_id", F.col("user_id").alias("owner_id"))
 
 
-def reading_owners(t: Tables) -> DataFrame:
-    """Every reading with the owner of its meter (null when the meter or owner is missing)."""
-    return t.lecturas.select("lectura_id", "medidor_id").join(meter_owners(t), "medidor_id", "left")
+def _only(df: DataFrame, key: str, ids: DataFrame | None) -> DataFrame:
+    if ids is None:
+        return df
+    return df.join(ids.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
 
 
-def alert_owners(t: Tables) -> DataFrame:
-    return (
-        t.alertas.select("alerta_id", "lectura_id")
-        .join(reading_owners(t).select("lectura_id", "owner_id"), "lectura_id", "left")
-    )
+def reading_owners(t: Tables, ids: DataFrame | None = None) -> DataFrame:
+    """Readings (all, or those in ``ids``) with the owner of their meter (null when missing)."""
+    readings = _only(t.lecturas.select("lectura_id", "medidor_id"), "lectura_id", ids)
+    return readings.join(meter_owners(t), "medidor_id", "left")
+
+
+def alert_owners(t: Tables, ids: DataFrame | None = None) -> DataFrame:
+    """Alerts (all, or those in ``ids``) with the owner of their reading's meter."""
+    alerts = _only(t.alertas.select("alerta_id", "lectura_id"), "alerta_id", ids)
+    return (alerts.join(t.lecturas.select("lectura_id", "medidor_id"), "lectura_id", "left")
+            .join(meter_owners(t), "medidor_id", "left").select("alerta_id", "lectura_id", "owner_id"))
 
 
 def access_decisions(t: Tables) -> DataFrame:
@@ -112,9 +119,10 @@ def access_decisions(t: Tables) -> DataFrame:
                   t.usuarios.select("user_id", F.col("user_id").alias("owner_id")), "user_id",
                   permission_first=True)
     ar = t.alert_requests
-    alerts = judge(ar.where(F.col("alerta_id").isNotNull()), "alerta", "alerta_id",
-                   alert_owners(t).select("alerta_id", "owner_id"), "alerta_id")
-    readings = judge(ar.where(F.col("alerta_id").isNull() & F.col("lectura_id").isNotNull()),
-                     "lectura", "lectura_id", reading_owners(t).select("lectura_id", "owner_id"),
-                     "lectura_id")
+    alert_req = ar.where(F.col("alerta_id").isNotNull())
+    alerts = judge(alert_req, "alerta", "alerta_id",
+                   alert_owners(t, alert_req).select("alerta_id", "owner_id"), "alerta_id")
+    reading_req = ar.where(F.col("alerta_id").isNull() & F.col("lectura_id").isNotNull())
+    readings = judge(reading_req, "lectura", "lectura_id",
+                     reading_owners(t, reading_req).select("lectura_id", "owner_id"), "lectura_id")
     return meters.unionByName(users).unionByName(alerts).unionByName(readings)

@@ -129,10 +129,9 @@ def recent_pending_alerts(t: Tables, viewer: Viewer, k: int = 5) -> DataFrame:
     top = visible_alerts(t.alertas.where(F.col("resuelta") == F.lit(False)), t.lecturas, t.medidores,
                          viewer).select("alerta_id", "lectura_id", "tipo", "mensaje", "fecha", "resuelta") \
         .orderBy(F.col("fecha").desc(), F.col("alerta_id").desc()).limit(k)
-    serials = t.lecturas.select("lectura_id", "medidor_id").join(
-        t.medidores.select("medidor_id", F.col("serial").alias("medidor_serial")), "medidor_id")
     return (
-        top.join(serials, "lectura_id", "left")
+        top.join(t.lecturas.select("lectura_id", "medidor_id"), "lectura_id", "left")
+        .join(t.medidores.select("medidor_id", F.col("serial").alias("medidor_serial")), "medidor_id", "left")
         .select("alerta_id", "tipo", "mensaje", "fecha", "resuelta", "medidor_serial")
         .orderBy(F.col("fecha").desc(), F.col("alerta_id").desc())
     )

@@ -102,11 +102,11 @@ def unsynced_readings(t: Tables) -> DataFrame:
 
 def reading_detail(t: Tables, requests: DataFrame) -> DataFrame:
     """Answer reading lookups ``(seq, lectura_id, submitter_id, submitter_role)``."""
-    readings = _with_meter_and_owner(
-        t.lecturas.select("lectura_id", "medidor_id", "fecha", "valor", "observacion"), t
-    ).withColumn("_found", F.lit(True))
-    j = requests.select("seq", "lectura_id", "submitter_id", "submitter_role").join(
-        readings, "lectura_id", "left")
+    req = requests.select("seq", "lectura_id", "submitter_id", "submitter_role")
+    wanted = t.lecturas.select("lectura_id", "medidor_id", "fecha", "valor", "observacion").join(
+        req.select("lectura_id").where(F.col("lectura_id").isNotNull()).distinct(), "lectura_id", "left_semi")
+    readings = _with_meter_and_owner(wanted, t).withColumn("_found", F.lit(True))
+    j = req.join(readings, "lectura_id", "left")
     estado = decide(F.col("_found").isNotNull(),
                     is_admin_role("submitter_role") | owns("owner_id", "submitter_id"))
     j = j.withColumn("estado", estado)
@@ -259,17 +259,20 @@ def zone_users(t: Tables) -> DataFrame:
 
 # Alerts --------------------------------------------------------------------------------------
 
-def _alert_links(t: Tables) -> DataFrame:
-    """Per reading: its value and time, and its meter's serial, location and owner."""
+def _enrich_alerts(alerts: DataFrame, t: Tables) -> DataFrame:
+    """Left-join each alert to its reading (value, time), the reading's meter and the meter's owner.
+
+    The alerts (usually filtered or requested) probe the readings first, so a
+    small alert set never forces a join of every reading with every meter.
+    """
+    readings = t.lecturas.select("lectura_id", "medidor_id", F.col("valor").alias("lectura_valor"),
+                                 F.col("fecha").alias("lectura_fecha"))
     meters = t.medidores.select("medidor_id", F.col("serial").alias("medidor_serial"),
                                 F.col("ubicacion").alias("medidor_ubicacion"), F.col("user_id").alias("owner_id"))
-    return t.lecturas.select("lectura_id", "medidor_id", F.col("valor").alias("lectura_valor"),
-                             F.col("fecha").alias("lectura_fecha")).join(meters, "medidor_id", "left")
-
-
-def _owner_details(t: Tables) -> DataFrame:
-    return t.usuarios.select(F.col("user_id").alias("owner_id"), F.col("nombre").alias("usuario_nombre"),
-                             F.col("email").alias("usuario_email"))
+    owners = t.usuarios.select(F.col("user_id").alias("owner_id"), F.col("nombre").alias("usuario_nombre"),
+                               F.col("email").alias("usuario_email"))
+    return (alerts.join(readings, "lectura_id", "left").join(meters, "medidor_id", "left")
+            .join(owners, "owner_id", "left"))
 
 
 def list_alerts(t: Tables, viewer: Viewer, tipo: str | None = None, resuelta: bool | None = None,
@@ -283,7 +286,7 @@ def list_alerts(t: Tables, viewer: Viewer, tipo: str | None = None, resuelta: bo
     if pendientes:
         a = a.where(F.col("resuelta") == F.lit(False))
     a = visible_alerts(a, t.lecturas, t.medidores, viewer)
-    out = (a.join(_alert_links(t), "lectura_id", "left").join(_owner_details(t), "owner_id", "left")
+    out = (_enrich_alerts(a, t)
            .select("alerta_id", "lectura_id", "tipo", "mensaje", "resuelta", "fecha", "created_at",
                    "lectura_valor", "medidor_serial", "usuario_nombre", F.col("owner_id").alias("usuario_id")))
     return ranked_pages(out, _newest("fecha", "alerta_id"), limit)
@@ -292,7 +295,7 @@ def list_alerts(t: Tables, viewer: Viewer, tipo: str | None = None, resuelta: bo
 def pending_alerts(t: Tables, viewer: Viewer) -> DataFrame:
     """Visible unresolved alerts (null excluded), oldest first."""
     a = visible_alerts(t.alertas.where(F.col("resuelta") == F.lit(False)), t.lecturas, t.medidores, viewer)
-    out = (a.join(_alert_links(t), "lectura_id", "left").join(_owner_details(t), "owner_id", "left")
+    out = (_enrich_alerts(a, t)
            .select("alerta_id", "lectura_id", "tipo", "mensaje", "fecha", "lectura_valor", "medidor_serial",
                    "usuario_nombre"))
     return ranked_pages(out, _oldest("fecha", "alerta_id"), 1).drop("page")
@@ -300,10 +303,12 @@ def pending_alerts(t: Tables, viewer: Viewer) -> DataFrame:
 
 def alert_detail(t: Tables, requests: DataFrame) -> DataFrame:
     """Answer alert lookups ``(seq, alerta_id, submitter_id, submitter_role)``."""
-    alerts = (t.alertas.select("alerta_id", "lectura_id", "tipo", "mensaje", "resuelta", "fecha")
-              .join(_alert_links(t), "lectura_id", "left").join(_owner_details(t), "owner_id", "left")
+    req = requests.select("seq", "alerta_id", "submitter_id", "submitter_role")
+    wanted = t.alertas.join(req.select("alerta_id").where(F.col("alerta_id").isNotNull()).distinct(),
+                            "alerta_id", "left_semi")
+    alerts = (_enrich_alerts(wanted.select("alerta_id", "lectura_id", "tipo", "mensaje", "resuelta", "fecha"), t)
               .withColumn("_found", F.lit(True)))
-    j = requests.select("seq", "alerta_id", "submitter_id", "submitter_role").join(alerts, "alerta_id", "left")
+    j = req.join(alerts, "alerta_id", "left")
     estado = decide(F.col("_found").isNotNull(),
                     is_admin_role("submitter_role") | owns("owner_id", "submitter_id"))
     j = j.withColumn("estado", estado)
@@ -316,8 +321,7 @@ def alert_detail(t: Tables, requests: DataFrame) -> DataFrame:
 def reading_alerts(t: Tables, lectura_ids: DataFrame) -> DataFrame:
     """All alerts of the given readings with value and serial, numbered per reading newest first."""
     ids = lectura_ids.select("lectura_id").where(F.col("lectura_id").isNotNull()).distinct()
-    a = t.alertas.join(ids, "lectura_id", "left_semi").join(
-        _alert_links(t).select("lectura_id", "lectura_valor", "medidor_serial"), "lectura_id", "left")
+    a = _enrich_alerts(t.alertas.join(ids, "lectura_id", "left_semi"), t)
     ranked = group_row_number(a, ["lectura_id"], _newest("fecha", "alerta_id"))
     return ranked.select("alerta_id", "lectura_id", "rn", "tipo", "mensaje", "resuelta", "fecha",
                          "lectura_valor", "medidor_serial")
@@ -327,15 +331,14 @@ def alerts_of_type(t: Tables, tipo: str, limit: int = 100) -> DataFrame:
     """The latest ``limit`` alerts of one exact type with value, serial and owner name."""
     top = _top_k(t.alertas.where(F.col("tipo") == F.lit(tipo)).select(
         "alerta_id", "lectura_id", "tipo", "mensaje", "resuelta", "fecha"), _newest("fecha", "alerta_id"), limit)
-    return (top.join(_alert_links(t), "lectura_id", "left").join(_owner_details(t), "owner_id", "left")
+    return (_enrich_alerts(top, t)
             .select("rn", "alerta_id", "lectura_id", "tipo", "mensaje", "resuelta", "fecha", "lectura_valor",
                     "medidor_serial", "usuario_nombre").orderBy("rn"))
 
 
 def with_display_labels(t: Tables) -> DataFrame:
     """Alerts with the labels shown to people: type name, status word and serial or N/A."""
-    serials = _alert_links(t).select("lectura_id", "medidor_serial")
-    return t.alertas.join(serials, "lectura_id", "left").select(
+    return _enrich_alerts(t.alertas, t).select(
         "alerta_id",
         code_label("tipo", ALERT_TYPE_LABELS).alias("tipo_label"),
         flag_label("resuelta", RESOLVED_LABEL, PENDING_LABEL).alias("estado_label"),

@@ -53,7 +53,7 @@ def record_logins(t: Tables, logins: DataFrame) -> DataFrame:
 
 def resolve_outcomes(t: Tables, requests: DataFrame) -> DataFrame:
     req = _requests(requests, "resolver").select("seq", "alerta_id", "submitter_id", "submitter_role")
-    owners = alert_owners(t).select("alerta_id", "owner_id", F.lit(True).alias("_found"))
+    owners = alert_owners(t, req).select("alerta_id", "owner_id", F.lit(True).alias("_found"))
     j = req.join(owners, "alerta_id", "left")
     estado = (F.when(F.col("_found").isNull(), F.lit("not_found"))
               .when(~(is_admin_role("submitter_role") | owns("owner_id", "submitter_id")), F.lit("forbidden"))
