@@ -128,3 +128,15 @@ def paginate(df: DataFrame, order: Sequence[Column | str], key: str, limit: int
         f"first_{key}",
         f"last_{key}",
     )
+
+
+def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The count runs first (one small job); beyond the limit the caller's join
+    stays a shuffle join, which adaptive execution can still split when skewed.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    small = df.checkpoint(eager=True)
+    return F.broadcast(small) if small.count() <= max_rows else small
