@@ -38,12 +38,14 @@ def run_latest_reading(spark: SparkSession, root: str) -> DataFrame:
     return al.latest_reading(Tables(spark, root))
 
 
-def run_alert_backfill_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """New backfilled alerts; the merged ``alertas`` table is written beside them."""
+def run_alert_backfill_merge(spark: SparkSession, root: str, as_of="2025-01-01 00:00:00",
+                             out_dir: str | None = None) -> DataFrame:
+    """Backfilled alerts not stored yet, appended to ``alertas`` (``<run>/alertas`` holds the new rows).
+
+    A second run over the stored files plus the appended ones adds nothing.
+    """
     t = Tables(spark, root)
     run = new_run_dir(spark, "alert_backfill_merge", out_dir)
     fresh = stage(spark, al.new_backfill_alerts(t), f"{run}/new")
-    merged = t.alertas.unionByName(conform("alertas", fresh.withColumn("created_at", fresh["fecha"]), None,
-                                           fill_defaults=False))
-    write_parquet(merged, f"{run}/alertas")
+    write_parquet(conform("alertas", fresh, as_of), f"{run}/alertas")
     return fresh

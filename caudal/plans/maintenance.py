@@ -1,4 +1,9 @@
-"""Maintenance runs: each writes the new table version (and request outcomes) and returns the result."""
+"""Maintenance runs: each writes its request outcomes and the table change, and returns the result.
+
+Inserts write only the new rows (``<run>/<table>`` holds the appended files; the
+table after the run is the stored files plus these).  Updates write the new
+version of the table, since Parquet files cannot be changed in place.
+"""
 
 from __future__ import annotations
 
@@ -40,14 +45,14 @@ def run_create_manual_alerts(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None)
     t, run = _run(spark, root, "create_manual_alerts", out_dir)
     outcomes = stage(spark, mt.manual_alert_outcomes(t, t.alert_requests, as_of), f"{run}/outcomes")
     created = outcomes.where(F.col("estado") == "creada").withColumn("created_at", F.col("fecha"))
-    write_parquet(t.alertas.unionByName(conform("alertas", created, as_of)), f"{run}/alertas")
+    write_parquet(conform("alertas", created, as_of), f"{run}/alertas")
     return outcomes
 
 
 def run_append_rows(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> DataFrame:
     t, run = _run(spark, root, "append_rows", out_dir)
     rows = stage(spark, mt.appended_alert_rows(t, t.alert_requests, as_of), f"{run}/inserted")
-    write_parquet(t.alertas.unionByName(conform("alertas", rows, as_of)), f"{run}/alertas")
+    write_parquet(conform("alertas", rows, as_of), f"{run}/alertas")
     return rows
 
 
@@ -76,7 +81,7 @@ def run_register_meters(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> D
     t, run = _run(spark, root, "register_meters", out_dir)
     outcomes = stage(spark, mt.register_meter_outcomes(t, t.meter_requests, as_of), f"{run}/outcomes")
     created = outcomes.where(F.col("estado") == "creado")
-    write_parquet(t.medidores.unionByName(conform("medidores", created, as_of)), f"{run}/medidores")
+    write_parquet(conform("medidores", created, as_of), f"{run}/medidores")
     return outcomes
 
 
@@ -84,7 +89,7 @@ def run_register_users(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> Da
     t, run = _run(spark, root, "register_users", out_dir)
     outcomes = stage(spark, mt.register_user_outcomes(t, t.user_requests), f"{run}/outcomes")
     created = outcomes.where(F.col("estado") == "creado")
-    write_parquet(t.usuarios.unionByName(conform("usuarios", created, as_of)), f"{run}/usuarios")
+    write_parquet(conform("usuarios", created, as_of), f"{run}/usuarios")
     return outcomes
 
 

@@ -23,7 +23,7 @@ from caudal.plans.ingest import store_readings
 from caudal.schema import CENTRAL_ADMIN
 from caudal.session import new_run_dir
 from caudal.sources import sync_payloads as sp
-from caudal.sources.sinks import conform, stage, write_parquet
+from caudal.sources.sinks import conform, stage
 from caudal.sources.tables import Tables
 
 NIGHTLY_CLOCK = "2025-01-01 00:00:00"
@@ -36,6 +36,14 @@ def run_nightly_maintenance(spark: SparkSession, root: str, as_of=NIGHTLY_CLOCK,
     t = Tables(spark, root)
     log: list[tuple[str, str, int, str]] = []
 
+    def append(step: str, name: str, rows: DataFrame) -> None:
+        """Write only the new rows of a stored table; the table continues as stored + new."""
+        nonlocal t
+        path = f"{run}/{step}/{name}"
+        staged = stage(spark, rows, path)
+        log.append((step, f"{name} appended", staged.count(), path))
+        t = t.override(name, t.table(name).unionByName(staged))
+
     def keep(step: str, name: str, df: DataFrame) -> DataFrame:
         nonlocal t
         path = f"{run}/{step}/{name}"
@@ -63,13 +71,11 @@ def run_nightly_maintenance(spark: SparkSession, root: str, as_of=NIGHTLY_CLOCK,
     # 3. Change requests.
     created = mt.register_meter_outcomes(t, t.meter_requests, as_of)
     keep("meters", "register_outcomes", created)
-    keep("meters", "medidores", t.medidores.unionByName(
-        conform("medidores", created.where(F.col("estado") == "creado"), as_of)))
+    append("meters", "medidores", conform("medidores", created.where(F.col("estado") == "creado"), as_of))
     off = keep("meters", "deactivate_outcomes", mt.deactivate_meter_outcomes(t, t.meter_requests))
     keep("meters_off", "medidores", mt.deactivate_meters(t, off, as_of))
     users = keep("users", "register_outcomes", mt.register_user_outcomes(t, t.user_requests))
-    keep("users", "usuarios", t.usuarios.unionByName(
-        conform("usuarios", users.where(F.col("estado") == "creado"), as_of)))
+    append("users", "usuarios", conform("usuarios", users.where(F.col("estado") == "creado"), as_of))
     upd = keep("users_update", "outcomes", mt.update_user_outcomes(t, t.user_requests))
     keep("users_update", "usuarios", mt.update_users(t, upd, as_of))
     uoff = keep("users_off", "outcomes", mt.deactivate_user_outcomes(t, t.user_requests))
@@ -77,13 +83,12 @@ def run_nightly_maintenance(spark: SparkSession, root: str, as_of=NIGHTLY_CLOCK,
     res = keep("alerts_resolve", "outcomes", mt.resolve_outcomes(t, t.alert_requests))
     keep("alerts_resolve", "alertas", mt.resolve_alerts(t, res))
     manual = keep("alerts_manual", "outcomes", mt.manual_alert_outcomes(t, t.alert_requests, as_of))
-    keep("alerts_manual", "alertas", t.alertas.unionByName(conform(
-        "alertas", manual.where(F.col("estado") == "creada").withColumn("created_at", F.col("fecha")), as_of)))
+    append("alerts_manual", "alertas", conform(
+        "alertas", manual.where(F.col("estado") == "creada").withColumn("created_at", F.col("fecha")), as_of))
 
     # 4. Backfill of rule alerts missing from the table.
     backfill = al.new_backfill_alerts(t)
-    keep("backfill", "alertas", t.alertas.unionByName(
-        conform("alertas", backfill.withColumn("created_at", F.lit(None)), as_of)))
+    append("backfill", "alertas", conform("alertas", backfill.withColumn("created_at", F.lit(None)), as_of))
 
     # 5. Reports and dashboard tables.
     keep("reports", "consumption", rp.consumption_report(t, CENTRAL_ADMIN, "2024-01-01", "2024-12-31"))

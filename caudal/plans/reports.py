@@ -2,7 +2,9 @@
 
 Each run reads the table folder ``root``, writes its outputs under a fresh run
 folder (see ``caudal.session.new_run_dir``) and returns a DataFrame read back
-from what it wrote, so the report is computed once.
+from what it wrote, so the report is computed once.  Logging a run appends:
+``<run>/reportes`` holds only the new log rows, and the log after the run is the
+stored files plus these.
 """
 
 from __future__ import annotations
@@ -57,8 +59,8 @@ def run_consumption_report(spark: SparkSession, root: str, viewer: Viewer = CENT
     run = new_run_dir(spark, "consumption_report", out_dir)
     report = stage(spark, rp.consumption_report(t, viewer, start, end, zona_id, user_id),
                    f"{run}/report")
-    log = consumption_run_log(t, viewer, report, start, end, as_of, zona_id, user_id)
-    write_parquet(t.reportes.unionByName(log), f"{run}/reportes")
+    write_parquet(consumption_run_log(t, viewer, report, start, end, as_of, zona_id, user_id),
+                  f"{run}/reportes")
     exports.report_json_text(report).write.text(f"{run}/export")
     return report.orderBy(*exports.report_order())
 
@@ -105,8 +107,8 @@ def run_log_report(spark: SparkSession, root: str, viewer: Viewer = CENTRAL_ADMI
     t = Tables(spark, root)
     run = new_run_dir(spark, "log_report", out_dir)
     report = rp.consumption_report(t, viewer, start, end)
-    appended = t.reportes.unionByName(consumption_run_log(t, viewer, report, start, end, as_of))
-    return stage(spark, appended, f"{run}/reportes")
+    logged = stage(spark, consumption_run_log(t, viewer, report, start, end, as_of), f"{run}/reportes")
+    return t.reportes.unionByName(logged)
 
 
 def run_alert_report(spark: SparkSession, root: str, viewer: Viewer = CENTRAL_ADMIN,
@@ -125,7 +127,7 @@ def run_alert_report(spark: SparkSession, root: str, viewer: Viewer = CENTRAL_AD
         F.format_string(f"Resumen de alertas del {_day(start)} al {_day(end)}. %d alertas encontradas.",
                         F.col("n")).alias("resumen"),
     )
-    write_parquet(t.reportes.unionByName(report_log_rows(t.reportes, runs, as_of)), f"{run}/reportes")
+    write_parquet(report_log_rows(t.reportes, runs, as_of), f"{run}/reportes")
     return report.orderBy(F.col("fecha").desc(), F.col("alerta_id").desc())
 
 
@@ -151,7 +153,7 @@ def run_consumption_by_serial(spark: SparkSession, root: str, start="2024-03-01"
         F.format_string(f"Reporte de consumo del {_day(start)} al {_day(end)}. %d medidores analizados.",
                         F.col("n")).alias("resumen"),
     )
-    write_parquet(t.reportes.unionByName(report_log_rows(t.reportes, runs, as_of)), f"{run}/reportes")
+    write_parquet(report_log_rows(t.reportes, runs, as_of), f"{run}/reportes")
     return stats.orderBy(F.col("nombre_zona").asc_nulls_last(), F.col("usuario_nombre").asc_nulls_last(),
                          F.col("serial").asc_nulls_last())
 
@@ -202,6 +204,5 @@ def run_consumption_reports_all_zones(spark: SparkSession, root: str, viewer: Vi
                         F.coalesce("n", F.lit(0))).alias("resumen"),
         "zona_id",
     )
-    log = report_log_rows(t.reportes, runs, as_of, order=["zona_id"])
-    write_parquet(t.reportes.unionByName(log), f"{run}/reportes")
+    write_parquet(report_log_rows(t.reportes, runs, as_of, order=["zona_id"]), f"{run}/reportes")
     return reports

@@ -52,8 +52,7 @@ def conform(table: str, rows: DataFrame, as_of, fill_defaults: bool = True) -> D
     return rows.select(*cols)
 
 
-def new_rows(table: str, existing: DataFrame, rows: DataFrame, order: Sequence[Column | str],
-             as_of) -> DataFrame:
+def new_rows(table: str, existing: DataFrame, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Rows to insert into ``table`` with fresh keys above the current maximum, in ``order``."""
     key = PRIMARY_KEYS[table]
     ided = assign_ids(rows.drop(key) if key in rows.columns else rows, order, key,
@@ -67,7 +66,7 @@ def append_rows(table: str, existing: DataFrame, rows: DataFrame, order: Sequenc
 
     Returns ``(inserted, new_table)``; existing rows are unchanged.
     """
-    inserted = conform(table, new_rows(table, existing, rows, order, as_of), as_of)
+    inserted = conform(table, new_rows(table, existing, rows, order), as_of)
     return inserted, conform(table, existing, as_of, fill_defaults=False).unionByName(inserted)
 
 
