@@ -43,7 +43,7 @@ def consumption_run_log(t: Tables, viewer: Viewer, report: DataFrame, start, end
         F.format_string(f"Reporte de consumo del {_day(start)} al {_day(end)}. %d medidores analizados.",
                         F.col("n")).alias("resumen"),
     )
-    return report_log_rows(t.reportes, runs, as_of)
+    return report_log_rows(t.reportes, runs, as_of, single=True)
 
 
 def run_consumption_report(spark: SparkSession, root: str, viewer: Viewer = CENTRAL_ADMIN,
@@ -127,7 +127,7 @@ def run_alert_report(spark: SparkSession, root: str, viewer: Viewer = CENTRAL_AD
         F.format_string(f"Resumen de alertas del {_day(start)} al {_day(end)}. %d alertas encontradas.",
                         F.col("n")).alias("resumen"),
     )
-    write_parquet(report_log_rows(t.reportes, runs, as_of), f"{run}/reportes")
+    write_parquet(report_log_rows(t.reportes, runs, as_of, single=True), f"{run}/reportes")
     return report.orderBy(F.col("fecha").desc(), F.col("alerta_id").desc())
 
 
@@ -153,7 +153,7 @@ def run_consumption_by_serial(spark: SparkSession, root: str, start="2024-03-01"
         F.format_string(f"Reporte de consumo del {_day(start)} al {_day(end)}. %d medidores analizados.",
                         F.col("n")).alias("resumen"),
     )
-    write_parquet(report_log_rows(t.reportes, runs, as_of), f"{run}/reportes")
+    write_parquet(report_log_rows(t.reportes, runs, as_of, single=True), f"{run}/reportes")
     return stats.orderBy(F.col("nombre_zona").asc_nulls_last(), F.col("usuario_nombre").asc_nulls_last(),
                          F.col("serial").asc_nulls_last())
 

@@ -70,8 +70,15 @@ def append_rows(table: str, existing: DataFrame, rows: DataFrame, order: Sequenc
     return inserted, conform(table, existing, as_of, fill_defaults=False).unionByName(inserted)
 
 
-def report_log_rows(existing: DataFrame, runs: DataFrame, as_of, order: Sequence[str] = ()) -> DataFrame:
-    """``reportes`` rows for report runs given as (user_id, tipo_reporte, parametros, resumen)."""
+def report_log_rows(existing: DataFrame, runs: DataFrame, as_of, order: Sequence[str] = (),
+                    single: bool = False) -> DataFrame:
+    """``reportes`` rows for report runs given as (user_id, tipo_reporte, parametros, resumen).
+
+    With ``single`` (``runs`` is one aggregated row) the new id is simply the
+    current maximum plus one.
+    """
+    if single:
+        return conform("reportes", runs.withColumn("reporte_id", max_key(existing, "reporte_id") + 1), as_of)
     ordered = list(order) or ["user_id", "tipo_reporte", "parametros", "resumen"]
     rows = runs.select("user_id", "tipo_reporte", "parametros", "resumen", *[
         c for c in ordered if c not in ("user_id", "tipo_reporte", "parametros", "resumen")])
