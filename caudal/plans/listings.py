@@ -145,7 +145,8 @@ def run_users_by_email(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_typed_table_scan(spark: SparkSession, root: str, name: str = "lecturas") -> DataFrame:
-    return scan_table(spark, root, name)
+    """The stored table with its declared types; every file's footer is checked."""
+    return scan_table(spark, root, name, check_every_file=True)
 
 
 def run_paginate(spark: SparkSession, root: str, limit: int = 20) -> DataFrame:

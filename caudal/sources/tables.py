@@ -36,10 +36,26 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatchError(f"{name}: " + "; ".join(problems))
 
 
-def scan_table(spark: SparkSession, root: str, name: str, path: str | None = None) -> DataFrame:
-    """Load one table with its declared schema, failing when the file's types differ."""
+def scan_table(spark: SparkSession, root: str, name: str, path: str | None = None,
+               check_every_file: bool = False, extra_paths: tuple[str, ...] = ()) -> DataFrame:
+    """Load one table with its declared schema, failing when the file types differ.
+
+    By default the schema Spark infers from the dataset's footer is checked
+    (cheap).  ``check_every_file`` merges the footers of every file in a
+    distributed job first, so a single file with other column types is refused
+    too.  ``extra_paths`` adds appended files written by earlier runs.
+    """
     declared = SCHEMAS[name]
-    df = spark.read.parquet(path or table_path(root, name))
+    paths = [path or table_path(root, name), *extra_paths]
+    reader = spark.read
+    if check_every_file:
+        reader = reader.option("mergeSchema", "true")
+    try:
+        df = reader.parquet(*paths)
+    except Exception as exc:
+        if check_every_file and "merge" in str(exc).lower():
+            raise SchemaMismatchError(f"{name}: files disagree on column types: {exc}") from exc
+        raise
     check_schema(name, df.schema, declared)
     return df.select(*[f.name for f in declared.fields])
 
@@ -47,19 +63,22 @@ def scan_table(spark: SparkSession, root: str, name: str, path: str | None = Non
 class Tables:
     """Lazy, cached typed scans of every table under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, appended: dict[str, tuple[str, ...]] | None = None):
         self.spark = spark
         self.root = root
+        self.appended = dict(appended or {})
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
+        """The stored files of ``name`` plus any appended files given for it."""
         if name not in self._cache:
-            self._cache[name] = scan_table(self.spark, self.root, name)
+            self._cache[name] = scan_table(self.spark, self.root, name,
+                                           extra_paths=tuple(self.appended.get(name, ())))
         return self._cache[name]
 
     def override(self, name: str, df: DataFrame) -> "Tables":
         """A copy whose ``name`` table is ``df`` (for jobs that chain table versions)."""
-        other = Tables(self.spark, self.root)
+        other = Tables(self.spark, self.root, self.appended)
         other._cache = dict(self._cache)
         other._cache[name] = df
         return other

@@ -42,3 +42,22 @@ def test_typed_scan_refuses_other_types(spark, tmp_path):
 def test_typed_scan_reads_declared_columns(spark, data_dir):
     df = scan_table(spark, str(data_dir / "sf0.001"), "usuarios")
     assert "password_hash" not in df.columns and df.schema["ultimo_login"].dataType.typeName() == "timestamp_ntz"
+
+
+def test_every_file_check_refuses_one_odd_file(spark, data_dir, tmp_path):
+    table = tmp_path / "lecturas.parquet"
+    good = spark.read.parquet(str(data_dir / "sf0.001" / "lecturas.parquet"))
+    good.limit(5).write.parquet(str(table / "part=a"))
+    good.limit(5).withColumn("valor", good["valor"].cast("double")).write.parquet(str(table / "part=b"))
+    with pytest.raises(SchemaMismatchError):
+        scan_table(spark, str(tmp_path), "lecturas", check_every_file=True)
+
+
+def test_appended_files_are_part_of_the_table(spark, data_dir, tmp_path):
+    from caudal.sources.tables import Tables
+
+    root = data_dir / "sf0.001"
+    stored = spark.read.parquet(str(root / "lecturas.parquet"))
+    stored.limit(3).write.parquet(str(tmp_path / "more"))
+    t = Tables(spark, str(root), appended={"lecturas": (str(tmp_path / "more"),)})
+    assert t.lecturas.count() == stored.count() + 3
