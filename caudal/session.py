@@ -79,3 +79,28 @@ def new_run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> st
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``caudal`` importable by Python workers (once per Spark context).
+
+    The jobs with Python-side work (payload parsing, keyed stream state) run
+    library functions on executors.  When the package is not installed there,
+    a zip of it is added to the context with ``addPyFile``; Spark copies it to
+    every executor.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import shutil
+    from pathlib import Path
+
+    package = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="caudal-pkg-")
+    archive = shutil.make_archive(f"{folder}/caudal", "zip", root_dir=package.parent, base_dir=package.name)
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

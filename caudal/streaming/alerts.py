@@ -38,6 +38,7 @@ from caudal.operators.alerts import (
     ZERO_MIN_MEAN,
 )
 from caudal.schema import ALERT_HIGH, ALERT_SUDDEN, ALERT_ZERO
+from caudal.session import ship_package
 
 ALERT_OUTPUT = StructType([
     StructField("lectura_id", LongType()),
@@ -93,6 +94,7 @@ def judge_meter(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
 
 def alert_stream(readings: DataFrame, medidores: DataFrame) -> DataFrame:
     """Alerts of a readings stream (only readings of meters in the static ``medidores``)."""
+    ship_package(readings.sparkSession)
     known = readings.join(medidores.select("medidor_id"), "medidor_id")
     return known.select("medidor_id", "lectura_id", "fecha", "valor", "created_at").groupBy(
         "medidor_id").applyInPandasWithState(
