@@ -437,3 +437,31 @@ def duplicate_readings(t: Tables) -> DataFrame:
                                         F.min("lectura_id").alias("primera_lectura_id")).where(F.col("copias") > 1)
     return readings.join(groups, key).select("lectura_id", "medidor_id", "fecha", "valor", "primera_lectura_id",
                                              "copias")
+
+
+def near_duplicate_keys(t: Tables) -> DataFrame:
+    """Rows whose natural key equals another row's once case and outer spaces are ignored.
+
+    Serials and emails are compared trimmed and lower-cased; zones by
+    (nombre_zona, comuna, region) as stored, a missing comuna or region matching
+    a missing one.  Each row that is not the first of
+    its group (smallest key) is listed with that first row's key as
+    ``canonical_key``; groups are found by one aggregate, never as pairs.
+    """
+    def folded(df: DataFrame, table: str, key: str, natural: list[Column], rule: str) -> DataFrame:
+        keyed = df.select(F.col(key).alias("row_key"),
+                          F.struct(*[c.alias(f"k{i}") for i, c in enumerate(natural)]).alias("_nk"))
+        groups = keyed.groupBy("_nk").agg(F.min("row_key").alias("canonical_key"), F.count(F.lit(1)).alias("_n"))
+        return keyed.join(groups.where(F.col("_n") > 1), "_nk").where(F.col("row_key") != F.col("canonical_key")) \
+            .select(F.lit(table).alias("table_name"), "row_key", "canonical_key", F.lit(rule).alias("rule"))
+
+    def fold(c: str) -> Column:
+        return F.lower(F.trim(F.col(c)))
+
+    serials = folded(t.medidores.where(F.col("serial").isNotNull()), "medidores", "medidor_id",
+                     [fold("serial")], "serial_folded")
+    emails = folded(t.usuarios.where(F.col("email").isNotNull()), "usuarios", "user_id",
+                    [fold("email")], "email_folded")
+    zones = folded(t.zonas, "zonasrurales", "zona_id",
+                   [F.col("nombre_zona"), F.col("comuna"), F.col("region")], "zone_repeat")
+    return serials.unionByName(emails).unionByName(zones)

@@ -126,3 +126,7 @@ def run_update_meters(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> Dat
 
 def run_duplicate_readings(spark, root) -> DataFrame:
     return mt.duplicate_readings(Tables(spark, root))
+
+
+def run_near_duplicate_keys(spark, root) -> DataFrame:
+    return mt.near_duplicate_keys(Tables(spark, root))
