@@ -95,3 +95,28 @@ class Tables:
     meter_requests = property(lambda self: self.table("meter_requests"))
     user_requests = property(lambda self: self.table("user_requests"))
     alert_requests = property(lambda self: self.table("alert_requests"))
+
+
+def scan_jdbc(spark: SparkSession, url: str, name: str, properties: dict[str, str],
+              partitions: int = 64) -> DataFrame:
+    """Load one table from a live database, split into ``partitions`` key ranges read in parallel.
+
+    The key range comes from one ``min``/``max`` query; the rows are then read as
+    ranges of the primary key, and the result is checked against the declared
+    schema like a Parquet scan (credentials columns are never selected).
+    """
+    from caudal.schema import PRIMARY_KEYS
+
+    declared = SCHEMAS[name]
+    key = PRIMARY_KEYS[name]
+    bounds = spark.read.jdbc(url, f"(SELECT min({key}) AS lo, max({key}) AS hi FROM {name}) b",
+                             properties=properties).first()
+    if bounds is None or bounds["lo"] is None:
+        df = spark.read.jdbc(url, name, properties=properties)
+    else:
+        df = spark.read.jdbc(url, name, column=key, lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+                             numPartitions=partitions, properties=properties)
+    cols = [f.name for f in declared.fields]
+    typed = df.select(*[df[c].cast(declared[c].dataType).alias(c) for c in cols])
+    check_schema(name, typed.schema, declared)
+    return typed
