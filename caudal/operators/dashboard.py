@@ -137,10 +137,13 @@ def recent_pending_alerts(t: Tables, viewer: Viewer, k: int = 5) -> DataFrame:
     )
 
 
-def _panel(df: DataFrame, order: list[Column], fields: list[str]) -> Column:
-    """A bounded panel as one array of structs in panel order (scalar subquery)."""
-    keyed = df.select(F.struct(*[o for o in order]).alias("_k"), F.struct(*fields).alias("_v"))
-    arr = keyed.agg(F.array_sort(F.collect_list(F.struct("_k", "_v"))).alias("a"))
+def _panel(df: DataFrame, keys: list[Column], fields: list[str], descending: bool = False) -> Column:
+    """A bounded panel as one array of structs in panel order (scalar subquery).
+
+    Rows are ordered by the ``keys`` struct (all ascending, or all descending).
+    """
+    keyed = df.select(F.struct(*keys).alias("_k"), F.struct(*fields).alias("_v"))
+    arr = keyed.agg(F.sort_array(F.collect_list(F.struct("_k", "_v")), asc=not descending).alias("a"))
     return arr.select(F.transform("a", lambda x: x["_v"])).scalar()
 
 
@@ -164,11 +167,11 @@ def dashboard_snapshot(t: Tables, viewer: Viewer, days: int = 30, as_of=None) ->
             "total_usuarios:bigint,total_medidores:bigint,total_lecturas:bigint>>")
     return general.select(
         F.struct(*general.columns).alias("general"),
-        _panel(readings, [-F.unix_micros(F.col("fecha").cast("timestamp")), -F.col("lectura_id")],
-               readings.columns).alias("lecturas_recientes"),
-        _panel(alerts, [-F.unix_micros(F.col("fecha").cast("timestamp")), -F.col("alerta_id")],
-               alerts.columns).alias("alertas_recientes"),
-        _panel(daily, [-F.unix_date("fecha")], daily.columns).alias("consumo_por_dia"),
+        _panel(readings, [F.col("fecha"), F.col("lectura_id")], readings.columns,
+               descending=True).alias("lecturas_recientes"),
+        _panel(alerts, [F.col("fecha"), F.col("alerta_id")], alerts.columns,
+               descending=True).alias("alertas_recientes"),
+        _panel(daily, [F.col("fecha")], daily.columns, descending=True).alias("consumo_por_dia"),
         _panel(types, [-F.col("total"), F.col("tipo")], types.columns).alias("alertas_por_tipo"),
         zones.alias("zonas"),
         F.lit(int(days)).cast("int").alias("periodo_dias"),
