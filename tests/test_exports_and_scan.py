@@ -61,3 +61,25 @@ def test_appended_files_are_part_of_the_table(spark, data_dir, tmp_path):
     stored.limit(3).write.parquet(str(tmp_path / "more"))
     t = Tables(spark, str(root), appended={"lecturas": (str(tmp_path / "more"),)})
     assert t.lecturas.count() == stored.count() + 3
+
+
+def test_written_csv_parts_concatenate_to_the_file(spark, data_dir, tmp_path):
+    import json
+    from pathlib import Path
+
+    from caudal.plans import reports
+
+    root = str(data_dir / "sf0.001")
+    lines = [r.line for r in reports.run_consumption_csv_export(spark, root, out_dir=str(tmp_path)).collect()]
+    folder = next(Path(tmp_path).rglob("reporte_consumo_2025-01-01.csv"))
+    written = []
+    for part in sorted(folder.glob("part-*")):
+        written.extend(part.read_text(encoding="utf-8").splitlines())
+    assert written == lines and lines[0] == exports.CSV_HEADER and lines[-5] == "RESUMEN GENERAL"
+
+    rows = reports.run_report_json_export(spark, root, out_dir=str(tmp_path / "j")).collect()
+    header_dir = next(Path(tmp_path / "j").rglob("header"))
+    header = json.loads(next(header_dir.glob("part-*")).read_text(encoding="utf-8").strip())
+    assert header["reporte"]["tipo_reporte"] == "consumo"
+    assert header["resumen"]["total_medidores"] == len(rows)
+    assert [r.rn for r in rows] == list(range(1, len(rows) + 1))
