@@ -127,11 +127,12 @@ def consumption_by_serial(t: Tables, start=None, end=None, zona_id: int | None =
 
 
 def meter_consumption_stats(t: Tables, meter_ids: DataFrame, start=None, end=None) -> DataFrame:
-    """Statistics of each requested meter over a period; 0 and nulls when it has none."""
-    readings = (
-        t.lecturas.where(in_range("fecha", start, end)).select("medidor_id", "fecha", "valor")
-        .join(meter_ids.select("medidor_id").distinct(), "medidor_id", "left_semi")
-    )
+    """Statistics of each requested meter over a period; 0 and nulls when it has none.
+
+    Readings are aggregated per meter first, so however many meters are asked
+    for, only per-meter partial results are shuffled.
+    """
+    readings = t.lecturas.where(in_range("fecha", start, end)).select("medidor_id", "fecha", "valor")
     stats = per_meter_totals(readings)
     return meter_ids.select("medidor_id").distinct().join(stats, "medidor_id", "left").select(
         "medidor_id",
@@ -315,3 +316,33 @@ def alert_report_summary(report: DataFrame, start, end) -> DataFrame:
         "total_alertas", "total_resueltas", "total_pendientes", "estadisticas",
         date_literal(start).alias("periodo_inicio"), date_literal(end).alias("periodo_fin"),
     )
+
+
+def meter_health(t: Tables, as_of, high_threshold: int = 1000) -> DataFrame:
+    """Per stored meter, the signals a field crew checks first.
+
+    ``total_lecturas``, ``ultima_lectura``, ``dias_sin_lectura`` (days from the
+    last reading's date to the clock's date, null without readings),
+    ``lecturas_cero`` and ``lecturas_altas`` (above the high-consumption
+    threshold), and ``alertas_pendientes`` (unresolved alerts on its readings).
+    Readings are aggregated per meter and alerts per reading's meter before the
+    join, so no meter's rows are gathered in one place.
+    """
+    per_meter = t.lecturas.where(F.col("medidor_id").isNotNull()).groupBy("medidor_id").agg(
+        F.count(F.lit(1)).alias("total_lecturas"), F.max("fecha").alias("ultima_lectura"),
+        F.count_if(F.col("valor") == 0).alias("lecturas_cero"),
+        F.count_if(F.col("valor") > F.lit(high_threshold)).alias("lecturas_altas"))
+    pending = (t.alertas.where(F.col("resuelta") == F.lit(False)).select("lectura_id")
+               .join(t.lecturas.select("lectura_id", "medidor_id"), "lectura_id")
+               .groupBy("medidor_id").agg(F.count(F.lit(1)).alias("alertas_pendientes")))
+    out = (t.medidores.select("medidor_id", "serial", "activo")
+           .join(per_meter, "medidor_id", "left").join(pending, "medidor_id", "left"))
+    return out.select(
+        "medidor_id", "serial", "activo",
+        F.coalesce("total_lecturas", F.lit(0)).cast("bigint").alias("total_lecturas"),
+        "ultima_lectura",
+        F.datediff(date_literal(as_of), F.to_date("ultima_lectura")).alias("dias_sin_lectura"),
+        F.coalesce("lecturas_cero", F.lit(0)).cast("bigint").alias("lecturas_cero"),
+        F.coalesce("lecturas_altas", F.lit(0)).cast("bigint").alias("lecturas_altas"),
+        F.coalesce("alertas_pendientes", F.lit(0)).cast("bigint").alias("alertas_pendientes"),
+    )

@@ -206,3 +206,8 @@ def run_consumption_reports_all_zones(spark: SparkSession, root: str, viewer: Vi
     )
     write_parquet(report_log_rows(t.reportes, runs, as_of, order=["zona_id"]), f"{run}/reportes")
     return reports
+
+
+def run_meter_health(spark: SparkSession, root: str, as_of="2024-12-31 12:00:00") -> DataFrame:
+    """Per-meter health signals for field maintenance at a clock."""
+    return rp.meter_health(Tables(spark, root), as_of)
