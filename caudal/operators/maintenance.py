@@ -340,35 +340,52 @@ def declared_columns(table: str) -> list[str]:
 
 # Ordered meter patches with checks ------------------------------------------------------------
 
-def _segments(events: DataFrame, key: str, value: str) -> DataFrame:
-    """Per key, the value held after each event until the next one: ``(key, value, start, end)``.
+def _value_before(requests: DataFrame, events: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """For each request, the ``value`` of its ``key`` set by the last event with a smaller ``seq``.
 
-    A value set by the event at ``seq`` is seen by requests with ``start < seq' <= end``.
+    Requests and events are merged into one sequence per key and scanned by a
+    running ``last`` (the value is wrapped in a struct so a null value still
+    counts as set); an event at the request's own ``seq`` sorts after it.
     """
-    w = Window.partitionBy(key).orderBy("seq")
-    return events.select(key, value, F.col("seq").alias("start"),
-                         F.lead("seq").over(w).alias("end"))
+    merged = requests.select(key, "seq", F.lit(0).alias("_kind"), F.lit(None).alias("_v")).unionByName(
+        events.select(key, "seq", F.lit(1).alias("_kind"), F.struct(F.col(value).alias("v")).alias("_v")))
+    w = Window.partitionBy(key).orderBy("seq", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    seen = merged.withColumn("_last", F.last("_v", ignorenulls=True).over(w))
+    return seen.where(F.col("_kind") == 0).select("seq", F.col("_last.v").alias(name))
+
+
+def _holders_before(claims: DataFrame, serial_events: DataFrame) -> DataFrame:
+    """For each serial claim ``(seq, serial)``, how many meters hold that serial just before ``seq``.
+
+    A meter holds a serial from the event that sets it until its next serial
+    event; holdings are counted with a +1/-1 sweep per serial value.
+    """
+    w = Window.partitionBy("medidor_id").orderBy("seq")
+    spans = serial_events.select("serial", F.col("seq").alias("start"), F.lead("seq").over(w).alias("end"))
+    points = spans.select("serial", F.col("start").alias("seq"), F.lit(1).alias("_d")).unionByName(
+        spans.where(F.col("end").isNotNull()).select("serial", F.col("end").alias("seq"), F.lit(-1).alias("_d")))
+    merged = claims.select("serial", "seq", F.lit(0).alias("_d"), F.lit(0).alias("_kind")).unionByName(
+        points.withColumn("_kind", F.lit(1)))
+    sweep = Window.partitionBy("serial").orderBy("seq", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    counted = merged.withColumn("_held", F.sum("_d").over(sweep))
+    return counted.where(F.col("_kind") == 0).select("seq", F.col("_held").alias("_holders"))
 
 
 def _meter_patch_round(req: DataFrame, meters: DataFrame, ok: DataFrame) -> DataFrame:
     """Statuses of all requests given which earlier requests are taken as applied (``ok``)."""
     applied = req.join(ok.where(F.col("ok")).select("seq"), "seq", "left_semi")
     first = F.lit(-1).cast("bigint")
-    # Owner timeline: stored owner, then each applied admin patch naming user_id.
     owner_events = meters.select("medidor_id", F.col("user_id").alias("owner"), first.alias("seq")).unionByName(
         applied.where(F.col("_sets_owner")).select("medidor_id", F.col("user_id").alias("owner"), "seq"))
-    owners = _segments(owner_events, "medidor_id", "owner")
-    # Serial timeline: stored serial, then each applied patch that changes the serial.
     serial_events = meters.select("medidor_id", "serial", first.alias("seq")).unionByName(
         applied.where(F.col("_sets_serial")).select("medidor_id", "serial", "seq"))
-    serials = _segments(serial_events, "medidor_id", "serial")
-    at = (F.col("r.seq") > F.col("s.start")) & (F.col("s.end").isNull() | (F.col("r.seq") <= F.col("s.end")))
-    owner_now = req.alias("r").join(owners.alias("s"), (F.col("r.medidor_id") == F.col("s.medidor_id")) & at) \
-        .select(F.col("r.seq").alias("seq"), F.col("s.owner").alias("_owner_now"))
-    taken = (req.where(F.col("_sets_serial")).alias("r")
-             .join(serials.alias("s"), (F.col("r.serial") == F.col("s.serial"))
-                   & (F.col("r.medidor_id") != F.col("s.medidor_id")) & at)
-             .select(F.col("r.seq").alias("seq")).distinct().withColumn("_taken", F.lit(True)))
+    owner_now = _value_before(req, owner_events, "medidor_id", "owner", "_owner_now")
+    claims = req.where(F.col("_sets_serial"))
+    own_serial = _value_before(claims, serial_events, "medidor_id", "serial", "_own_serial")
+    holders = _holders_before(claims, serial_events)
+    taken = (claims.select("seq", "serial").join(own_serial, "seq").join(holders, "seq")
+             .where(F.col("_holders") - F.when(F.col("_own_serial") == F.col("serial"), 1).otherwise(0) > 0)
+             .select("seq", F.lit(True).alias("_taken")))
     j = req.join(owner_now, "seq", "left").join(taken, "seq", "left")
     estado = (F.when(~F.col("_found"), F.lit("not_found"))
               .when(~(is_admin_role("submitter_role") | owns("_owner_now", "submitter_id")), F.lit("forbidden"))
@@ -383,7 +400,8 @@ def update_meter_outcomes(t: Tables, requests: DataFrame) -> DataFrame:
 
     A request's checks depend only on requests with a smaller ``seq`` (the
     owner it sees, the serials other meters hold).  Each round recomputes every
-    status from the previous round's applied set with timeline joins; after
+    status from the previous round's applied set with running-value sweeps per
+    meter and per serial (linear, no request-by-event pairs); after
     round k the first k links of every dependency chain are final, so the
     rounds stop when no status changes.  Each round's statuses are written to
     the checkpoint folder, so the plan does not grow with the rounds.
