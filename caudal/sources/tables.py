@@ -19,8 +19,9 @@ class SchemaMismatchError(ValueError):
     """A stored file's column types differ from the declared schema."""
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root, name: str) -> str:
+    """``<root>/<name>.parquet``; ``root`` may be a string, a URI or a path object."""
+    return f"{str(root).rstrip('/')}/{name}.parquet"
 
 
 def check_schema(name: str, found: StructType, declared: StructType) -> None:
@@ -63,9 +64,9 @@ def scan_table(spark: SparkSession, root: str, name: str, path: str | None = Non
 class Tables:
     """Lazy, cached typed scans of every table under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, appended: dict[str, tuple[str, ...]] | None = None):
+    def __init__(self, spark: SparkSession, root, appended: dict[str, tuple[str, ...]] | None = None):
         self.spark = spark
-        self.root = root
+        self.root = str(root)
         self.appended = dict(appended or {})
         self._cache: dict[str, DataFrame] = {}
 
