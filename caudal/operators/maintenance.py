@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caudal.functions.periods import ts_literal
 from caudal.functions.text import is_blank, is_empty
 from caudal.operators.access import alert_owners, is_admin_role, owns
-from caudal.operators.ranking import assign_ids, max_key
+from caudal.operators.ranking import assign_ids, checked_broadcast, max_key
 from caudal.schema import PRIMARY_KEYS, ROLE_READER, SCHEMAS
 from caudal.sources.tables import Tables
 
@@ -295,6 +295,7 @@ UNIQUE = {"usuarios": ["email"], "medidores": ["serial"]}
 FOREIGN = {"medidores": [("user_id", "usuarios")], "usuarios": [("zona_id", "zonasrurales")],
            "lecturas": [("medidor_id", "medidores")], "alertas": [("lectura_id", "lecturas")],
            "reportes": [("user_id", "usuarios")]}
+ORPHAN_BROADCAST_ROWS = 1_000_000
 # Declared maximum text lengths.
 MAX_LENGTH = {"zonasrurales": {"nombre_zona": 100, "comuna": 100, "region": 100},
               "usuarios": {"nombre": 100, "email": 100, "telefono": 20, "rol": 20},
@@ -320,9 +321,12 @@ def check_constraints(t: Tables) -> DataFrame:
                 .where(F.col("_n") > 1).select(c)
             parts.append(rows(df.join(shared, c, "left_semi"), table, key, F.lit(f"unique:{c}")))
         for c, parent in FOREIGN.get(table, []):
+            # Orphan values first (distinct values, map-side combined), then the rows holding them:
+            # the child table is only filtered, never shuffled.
             pk = PRIMARY_KEYS[parent]
-            orphans = df.where(F.col(c).isNotNull()).join(
-                t.table(parent).select(F.col(pk).alias(c)), c, "left_anti")
+            values = df.where(F.col(c).isNotNull()).select(c).distinct()
+            missing = values.join(t.table(parent).select(F.col(pk).alias(c)), c, "left_anti")
+            orphans = df.join(checked_broadcast(missing, ORPHAN_BROADCAST_ROWS), c, "left_semi")
             parts.append(rows(orphans, table, key, F.lit(f"fk:{c}")))
         for c, n in MAX_LENGTH.get(table, {}).items():
             parts.append(rows(df.where(F.char_length(c) > n), table, key, F.lit(f"length:{c}")))
