@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caudal.operators.ranking import checked_broadcast
 from caudal.schema import ROLE_ADMIN, Viewer
 from caudal.sources.tables import Tables
 
@@ -36,12 +37,19 @@ def visible_meters(medidores: DataFrame, viewer: Viewer) -> DataFrame:
     return medidores.where(F.col("user_id") == F.lit(viewer.user_id))
 
 
+OWN_METERS_BROADCAST_ROWS = 1_000_000
+
+
 def visible_readings(lecturas: DataFrame, medidores: DataFrame, viewer: Viewer) -> DataFrame:
-    """Readings a viewer may see (semi-join to their meters for non-admins)."""
+    """Readings a viewer may see (semi-join to their meters for non-admins).
+
+    A viewer's meters are broadcast when their count allows, so the readings
+    are filtered where they lie instead of being shuffled.
+    """
     if viewer.is_admin:
         return lecturas
     own = visible_meters(medidores, viewer).select("medidor_id")
-    return lecturas.join(own, "medidor_id", "left_semi")
+    return lecturas.join(checked_broadcast(own, OWN_METERS_BROADCAST_ROWS), "medidor_id", "left_semi")
 
 
 def visible_alerts(alertas: DataFrame, lecturas: DataFrame, medidores: DataFrame,
