@@ -344,35 +344,63 @@ def declared_columns(table: str) -> list[str]:
 
 # Ordered meter patches with checks ------------------------------------------------------------
 
+SEQ_CHUNK = 1 << 16
+
+
+def _chunk(seq: str = "seq") -> Column:
+    return F.call_function("div", F.col(seq), F.lit(SEQ_CHUNK))
+
+
 def _value_before(requests: DataFrame, events: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """For each request, the ``value`` of its ``key`` set by the last event with a smaller ``seq``.
 
-    Requests and events are merged into one sequence per key and scanned by a
-    running ``last`` (the value is wrapped in a struct so a null value still
-    counts as set); an event at the request's own ``seq`` sorts after it.
+    Requests and events are merged per (key, seq chunk) and scanned by a running
+    ``last`` (the value is wrapped in a struct so a null value still counts as
+    set; an event at the request's own ``seq`` sorts after it).  A request with
+    no earlier event in its chunk takes the value carried from the key's
+    earlier chunks, found on a table of one row per (key, chunk).
     """
-    merged = requests.select(key, "seq", F.lit(0).alias("_kind"), F.lit(None).alias("_v")).unionByName(
-        events.select(key, "seq", F.lit(1).alias("_kind"), F.struct(F.col(value).alias("v")).alias("_v")))
-    w = Window.partitionBy(key).orderBy("seq", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    seen = merged.withColumn("_last", F.last("_v", ignorenulls=True).over(w))
-    return seen.where(F.col("_kind") == 0).select("seq", F.col("_last.v").alias(name))
+    wrapped = F.struct(F.col(value).alias("v"))
+    merged = (requests.select(key, "seq", F.lit(0).alias("_kind"), F.lit(None).alias("_v"))
+              .unionByName(events.select(key, "seq", F.lit(1).alias("_kind"), wrapped.alias("_v")))
+              .withColumn("_c", _chunk()))
+    w = Window.partitionBy(key, "_c").orderBy("seq", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    local = merged.withColumn("_last", F.last("_v", ignorenulls=True).over(w)).where(F.col("_kind") == 0)
+    chunk_last = events.groupBy(key, _chunk().alias("_c")).agg(
+        F.max_by(wrapped, F.col("seq")).alias("_v"))
+    chunks = (local.select(key, "_c").distinct().select(key, "_c", F.lit(None).alias("_v"), F.lit(0).alias("_kind"))
+              .unionByName(chunk_last.withColumn("_kind", F.lit(1))))
+    # A chunk's request marker sorts before its own events: it carries only earlier chunks.
+    cw = Window.partitionBy(key).orderBy("_c", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.withColumn("_carry", F.last("_v", ignorenulls=True).over(cw)).where(
+        F.col("_kind") == 0).select(key, "_c", "_carry")
+    out = local.join(carried, [key, "_c"], "left")
+    return out.select("seq", F.coalesce("_last", "_carry")["v"].alias(name))
 
 
 def _holders_before(claims: DataFrame, serial_events: DataFrame) -> DataFrame:
     """For each serial claim ``(seq, serial)``, how many meters hold that serial just before ``seq``.
 
     A meter holds a serial from the event that sets it until its next serial
-    event; holdings are counted with a +1/-1 sweep per serial value.
+    event.  Holdings are counted with a +1/-1 sweep per (serial, seq chunk),
+    each chunk starting from the sum of all earlier chunks' changes.
     """
     w = Window.partitionBy("medidor_id").orderBy("seq")
     spans = serial_events.select("serial", F.col("seq").alias("start"), F.lead("seq").over(w).alias("end"))
     points = spans.select("serial", F.col("start").alias("seq"), F.lit(1).alias("_d")).unionByName(
         spans.where(F.col("end").isNotNull()).select("serial", F.col("end").alias("seq"), F.lit(-1).alias("_d")))
-    merged = claims.select("serial", "seq", F.lit(0).alias("_d"), F.lit(0).alias("_kind")).unionByName(
-        points.withColumn("_kind", F.lit(1)))
-    sweep = Window.partitionBy("serial").orderBy("seq", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    counted = merged.withColumn("_held", F.sum("_d").over(sweep))
-    return counted.where(F.col("_kind") == 0).select("seq", F.col("_held").alias("_holders"))
+    merged = (claims.select("serial", "seq", F.lit(0).alias("_d"), F.lit(0).alias("_kind"))
+              .unionByName(points.withColumn("_kind", F.lit(1))).withColumn("_c", _chunk()))
+    sweep = Window.partitionBy("serial", "_c").orderBy("seq", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    local = merged.withColumn("_held", F.sum("_d").over(sweep)).where(F.col("_kind") == 0)
+    chunk_sum = points.groupBy("serial", _chunk().alias("_c")).agg(F.sum("_d").alias("_s"))
+    chunks = (local.select("serial", "_c").distinct().select("serial", "_c", F.lit(0).cast("bigint").alias("_s"))
+              .unionByName(chunk_sum.select("serial", "_c", F.col("_s").cast("bigint"))))
+    cw = Window.partitionBy("serial").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    before = chunks.groupBy("serial", "_c").agg(F.sum("_s").alias("_s")).withColumn(
+        "_before", F.coalesce(F.sum("_s").over(cw), F.lit(0)))
+    out = local.join(before.select("serial", "_c", "_before"), ["serial", "_c"], "left")
+    return out.select("seq", (F.col("_held") + F.coalesce("_before", F.lit(0))).alias("_holders"))
 
 
 def _meter_patch_round(req: DataFrame, meters: DataFrame, ok: DataFrame) -> DataFrame:

@@ -93,3 +93,10 @@ def test_serial_swap_chain(spark):
     outcomes = {r.seq: r.estado for r in mt.update_meter_outcomes(t, t.meter_requests).collect()}
     assert [outcomes[i] for i in range(1, 11)] == ["serial_taken", "ok", "ok", "ok", "forbidden", "ok", "ok",
                                                    "empty_patch", "not_found", "ok"]
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 5])
+def test_small_seq_chunks_carry_state(spark, data_dir, monkeypatch, chunk):
+    monkeypatch.setattr(mt, "SEQ_CHUNK", chunk)
+    test_serial_swap_chain(spark)
+    check(Tables(spark, str(data_dir / "odd")))
