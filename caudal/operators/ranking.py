@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.session import checkpoint_root, shuffle_partitions
+from caudal.session import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -35,13 +35,17 @@ def _cols(cols: Sequence[Column | str]) -> list[Column]:
 
 def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str = "rn",
                       partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in ``order`` (a total order)."""
+    """Add ``name``: the 1-based position of each row in ``order`` (a total order).
+
+    Without ``partitions`` adaptive execution may merge neighbouring range
+    partitions of a small result; order across partitions is kept either way.
+    """
     spark = df.sparkSession
-    n = partitions or shuffle_partitions(spark)
     keys = _cols(order)
     checkpoint_root(spark)
+    ranged_input = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     ranged = (
-        df.repartitionByRange(n, *keys)
+        ranged_input
         .sortWithinPartitions(*keys)
         .withColumn("_rank_id", F.monotonically_increasing_id())
         .withColumn("_rank_part", F.shiftright("_rank_id", _LOCAL_BITS))
