@@ -83,3 +83,18 @@ def test_written_csv_parts_concatenate_to_the_file(spark, data_dir, tmp_path):
     assert header["reporte"]["tipo_reporte"] == "consumo"
     assert header["resumen"]["total_medidores"] == len(rows)
     assert [r.rn for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_append_rows_assigns_ids_and_defaults(spark):
+    import datetime as dt
+
+    from caudal.sources.sinks import append_rows
+    from helpers import frame
+
+    existing = frame(spark, "medidores", [{"medidor_id": 7, "serial": "A"}, {"medidor_id": 9, "serial": "B"}])
+    rows = spark.createDataFrame([("Z", 3), ("C", 1)], "serial string, pedido int")
+    inserted, table = append_rows("medidores", existing, rows, ["pedido"], "2025-01-01 00:00:00")
+    got = {r.serial: (r.medidor_id, r.activo, r.created_at) for r in inserted.collect()}
+    now = dt.datetime(2025, 1, 1)
+    assert got == {"C": (10, True, now), "Z": (11, True, now)}
+    assert table.count() == 4 and table.columns == existing.columns
