@@ -1,8 +1,9 @@
 """Writing tables: appends with ids and defaults, report-run log rows, staged results.
 
-Parquet tables cannot be updated in place, so every maintenance job returns a
-new version of a table that is written to a fresh folder.  New keys continue
-above the current maximum in a stated order (see ``caudal.operators.ranking``).
+Appends write only the new rows as new files of the table; updates write a new
+version of the table to a fresh folder, since Parquet files cannot be changed
+in place.  New keys continue above the current maximum in a stated order (see
+``caudal.operators.ranking``).
 """
 
 from __future__ import annotations
