@@ -89,7 +89,8 @@ def judge_meter(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
         for tipo, mensaje in judge_value(value, n, s):
             out.append((int(r.lectura_id), tipo, mensaje, r.created_at, False))
     state.update(([list(x) for x in top],))
-    yield pd.DataFrame(out, columns=[f.name for f in ALERT_OUTPUT.fields])
+    if out:
+        yield pd.DataFrame(out, columns=[f.name for f in ALERT_OUTPUT.fields])
 
 
 def alert_stream(readings: DataFrame, medidores: DataFrame) -> DataFrame:
