@@ -60,3 +60,13 @@ def test_nightly_run_is_consistent(spark, data_dir, tmp_path):
     stored = Tables(spark, root).lecturas.count()
     assert steps[("acks", "lecturas")].rows == stored + accepted
     assert ("checks", "constraints") in steps and ("dashboard", "snapshot") in steps
+
+
+def test_rerunning_a_delivery_adds_nothing(spark, data_dir, tmp_path):
+    from pathlib import Path
+
+    root = str(data_dir / "sf0.001")
+    first = ingest.run_sync_readings_ingest(spark, root, out_dir=str(tmp_path / "a"))
+    first_run = str(next(Path(tmp_path / "a").rglob("processed_batches")).parent)
+    again = ingest.run_sync_readings_ingest(spark, root, out_dir=str(tmp_path / "b"), earlier_runs=(first_run,))
+    assert first.count() > 0 and again.count() == 0
