@@ -70,3 +70,18 @@ def test_rerunning_a_delivery_adds_nothing(spark, data_dir, tmp_path):
     first_run = str(next(Path(tmp_path / "a").rglob("processed_batches")).parent)
     again = ingest.run_sync_readings_ingest(spark, root, out_dir=str(tmp_path / "b"), earlier_runs=(first_run,))
     assert first.count() > 0 and again.count() == 0
+
+
+def test_all_zone_reports_log_one_run_per_zone(spark, data_dir, tmp_path):
+    from pathlib import Path
+
+    root = str(data_dir / "sf0.01")
+    rows = reports.run_consumption_reports_all_zones(spark, root, out_dir=str(tmp_path))
+    run = next(Path(tmp_path).rglob("by_zone")).parent
+    logged = spark.read.parquet(str(run / "reportes"))
+    zones = Tables(spark, root).zonas
+    assert logged.count() == zones.count()
+    params = {json.loads(r.parametros)["zona_id"] for r in logged.collect()}
+    assert params == {str(r.zona_id) for r in zones.collect()}
+    folders = {p.name.split("=")[1] for p in (run / "by_zone").glob("report_zona_id=*")}
+    assert folders == {str(r.report_zona_id) for r in rows.select("report_zona_id").distinct().collect()}
