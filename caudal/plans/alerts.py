@@ -11,30 +11,37 @@ from caudal.sources.tables import Tables
 
 
 def run_trailing_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Count, exact sum and mean of each judged reading's trailing five-reading baseline."""
     return al.baseline_table(Tables(spark, root))
 
 
 def run_high_consumption_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """High-consumption alerts: readings of known meters above 1000."""
     return al.high_consumption_alerts(Tables(spark, root))
 
 
 def run_zero_consumption_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-consumption alerts: zero readings whose baseline mean exceeds 10."""
     return al.zero_consumption_alerts(Tables(spark, root))
 
 
 def run_sudden_change_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Sudden-change alerts with their percentage, against the event-time baseline."""
     return al.sudden_change_alerts(Tables(spark, root))
 
 
 def run_detect_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """All three alert rules backfilled over the stored readings in event-time order."""
     return al.detect_alerts(Tables(spark, root))
 
 
 def run_detect_alerts_by_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """All three alert rules as applied on arrival (baseline = top five stored so far)."""
     return al.detect_alerts_by_arrival(Tables(spark, root))
 
 
 def run_latest_reading(spark: SparkSession, root: str) -> DataFrame:
+    """The newest reading of every meter."""
     return al.latest_reading(Tables(spark, root))
 
 

@@ -23,18 +23,21 @@ def _run(spark: SparkSession, root: str, job: str, out_dir: str | None) -> tuple
 
 
 def run_mark_synced(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> DataFrame:
+    """Readings after applying device acknowledgements; writes the updated table."""
     t, run = _run(spark, root, "mark_synced", out_dir)
     table = stage(spark, mt.mark_synced(t, t.sync_acks, as_of), f"{run}/lecturas")
     return table.select("lectura_id", "sincronizado", "updated_at")
 
 
 def run_record_logins(spark, root, out_dir=None) -> DataFrame:
+    """Users after stamping active users' latest login; writes the updated table."""
     t, run = _run(spark, root, "record_logins", out_dir)
     table = stage(spark, mt.record_logins(t, t.login_events), f"{run}/usuarios")
     return table.select("user_id", "ultimo_login", "updated_at")
 
 
 def run_resolve_alerts(spark, root, out_dir=None) -> DataFrame:
+    """Alerts after allowed resolve requests; writes outcomes and the updated table."""
     t, run = _run(spark, root, "resolve_alerts", out_dir)
     outcomes = stage(spark, mt.resolve_outcomes(t, t.alert_requests), f"{run}/outcomes")
     table = stage(spark, mt.resolve_alerts(t, outcomes), f"{run}/alertas")
@@ -42,6 +45,7 @@ def run_resolve_alerts(spark, root, out_dir=None) -> DataFrame:
 
 
 def run_create_manual_alerts(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> DataFrame:
+    """Outcomes of admin alert entries; created alerts are appended."""
     t, run = _run(spark, root, "create_manual_alerts", out_dir)
     outcomes = stage(spark, mt.manual_alert_outcomes(t, t.alert_requests, as_of), f"{run}/outcomes")
     created = outcomes.where(F.col("estado") == "creada").withColumn("created_at", F.col("fecha"))
@@ -50,6 +54,7 @@ def run_create_manual_alerts(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None)
 
 
 def run_append_rows(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> DataFrame:
+    """Alert creation requests inserted as-is with new ids and defaults; appended."""
     t, run = _run(spark, root, "append_rows", out_dir)
     rows = stage(spark, mt.appended_alert_rows(t, t.alert_requests, as_of), f"{run}/inserted")
     write_parquet(conform("alertas", rows, as_of), f"{run}/alertas")
@@ -57,6 +62,7 @@ def run_append_rows(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> DataF
 
 
 def run_deactivate_meters(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> DataFrame:
+    """Meters after allowed soft deletes; writes outcomes and the updated table."""
     t, run = _run(spark, root, "deactivate_meters", out_dir)
     outcomes = stage(spark, mt.deactivate_meter_outcomes(t, t.meter_requests), f"{run}/outcomes")
     table = stage(spark, mt.deactivate_meters(t, outcomes, as_of), f"{run}/medidores")
@@ -64,6 +70,7 @@ def run_deactivate_meters(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) ->
 
 
 def run_deactivate_users(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> DataFrame:
+    """Users after allowed soft deletes (admins, never oneself); writes outcomes and table."""
     t, run = _run(spark, root, "deactivate_users", out_dir)
     outcomes = stage(spark, mt.deactivate_user_outcomes(t, t.user_requests), f"{run}/outcomes")
     table = stage(spark, mt.deactivate_users(t, outcomes, as_of), f"{run}/usuarios")
@@ -71,6 +78,7 @@ def run_deactivate_users(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) ->
 
 
 def run_delete_rows(spark, root, out_dir=None) -> DataFrame:
+    """Hard-delete decisions for requested meters; writes meters without the deleted ones."""
     t, run = _run(spark, root, "delete_rows", out_dir)
     outcomes = stage(spark, mt.delete_meter_outcomes(t, t.meter_requests), f"{run}/outcomes")
     write_parquet(mt.delete_meters(t, outcomes), f"{run}/medidores")
@@ -78,6 +86,7 @@ def run_delete_rows(spark, root, out_dir=None) -> DataFrame:
 
 
 def run_register_meters(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> DataFrame:
+    """Outcomes of meter creation requests in order; created meters are appended."""
     t, run = _run(spark, root, "register_meters", out_dir)
     outcomes = stage(spark, mt.register_meter_outcomes(t, t.meter_requests, as_of), f"{run}/outcomes")
     created = outcomes.where(F.col("estado") == "creado")
@@ -86,6 +95,7 @@ def run_register_meters(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> D
 
 
 def run_register_users(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> DataFrame:
+    """Outcomes of admin user creation requests in order; created users are appended."""
     t, run = _run(spark, root, "register_users", out_dir)
     outcomes = stage(spark, mt.register_user_outcomes(t, t.user_requests), f"{run}/outcomes")
     created = outcomes.where(F.col("estado") == "creado")
@@ -94,6 +104,7 @@ def run_register_users(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> Da
 
 
 def run_update_users(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> DataFrame:
+    """Users after allowed patches in order; writes outcomes and the updated table."""
     t, run = _run(spark, root, "update_users", out_dir)
     outcomes = stage(spark, mt.update_user_outcomes(t, t.user_requests), f"{run}/outcomes")
     table = stage(spark, mt.update_users(t, outcomes, as_of), f"{run}/usuarios")
@@ -101,18 +112,21 @@ def run_update_users(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> Data
 
 
 def run_patch_rows(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> DataFrame:
+    """Meters after update requests without checks, latest request winning per column."""
     t, run = _run(spark, root, "patch_rows", out_dir)
     table = stage(spark, mt.patch_meters(t, t.meter_requests, as_of), f"{run}/medidores")
     return table.select("medidor_id", "serial", "ubicacion", "user_id", "activo", "updated_at")
 
 
 def run_upsert_meters(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> DataFrame:
+    """Meters after a bulk load keyed by serial (update location or insert)."""
     t, run = _run(spark, root, "upsert_meters", out_dir)
     table = stage(spark, mt.upsert_meters(t, t.meter_requests, as_of), f"{run}/medidores")
     return table.select("medidor_id", "serial", "ubicacion", "user_id", "activo", "updated_at")
 
 
 def run_check_constraints(spark, root) -> DataFrame:
+    """Every row of the six stored tables breaking a declared rule."""
     return mt.check_constraints(Tables(spark, root))
 
 
@@ -125,8 +139,10 @@ def run_update_meters(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> Dat
 
 
 def run_duplicate_readings(spark, root) -> DataFrame:
+    """Readings stored more than once under different ids, with the first copy's id."""
     return mt.duplicate_readings(Tables(spark, root))
 
 
 def run_near_duplicate_keys(spark, root) -> DataFrame:
+    """Serials and emails equal up to case and outer spaces, and zones loaded twice."""
     return mt.near_duplicate_keys(Tables(spark, root))

@@ -133,6 +133,7 @@ def run_alert_report(spark: SparkSession, root: str, viewer: Viewer = CENTRAL_AD
 
 def run_alert_report_summary(spark: SparkSession, root: str, viewer: Viewer = CENTRAL_ADMIN,
                              start=YEAR_START, end=YEAR_END, tipo: str | None = None) -> DataFrame:
+    """Totals and per-type counts of the alert report."""
     t = Tables(spark, root)
     return rp.alert_report_summary(rp.alert_report(t, viewer, start, end, tipo), start, end)
 
@@ -166,23 +167,28 @@ def run_meter_consumption_stats(spark: SparkSession, root: str, start=YEAR_START
 
 
 def run_active_meter_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Active meters with owner and zone names and lifetime reading statistics."""
     return rp.active_meter_stats(Tables(spark, root))
 
 
 def run_zone_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Every zone with its users, their meters and those meters' readings."""
     return rp.zone_coverage(Tables(spark, root))
 
 
 def run_zone_coverage_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Zone coverage from mergeable distinct-count sketches."""
     return rp.zone_coverage_approx(Tables(spark, root))
 
 
 def run_zone_consumption(spark: SparkSession, root: str, viewer: Viewer = CENTRAL_ADMIN,
                          start=YEAR_START, end=YEAR_END) -> DataFrame:
+    """Consumption per owner zone over a date range, largest first; admin only."""
     return rp.zone_consumption(Tables(spark, root), viewer, start, end)
 
 
 def run_monthly_consumption_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Month-by-zone consumption over all readings."""
     return rp.monthly_consumption_by_zone(Tables(spark, root))
 
 
