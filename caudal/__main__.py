@@ -27,6 +27,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m caudal", description=__doc__.splitlines()[0])
     parser.add_argument("module")
     parser.add_argument("run")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 
 def to_datetime(value: str | dt.date | dt.datetime) -> dt.datetime:
+    """A ``datetime`` from a date, a datetime or ISO text (``T`` or space separated)."""
     if isinstance(value, dt.datetime):
         return value
     if isinstance(value, dt.date):
@@ -31,10 +32,12 @@ def ts_literal(value: str | dt.date | dt.datetime) -> Column:
 
 
 def date_literal(value: str | dt.date | dt.datetime) -> Column:
+    """A ``date`` literal of the given day."""
     return F.lit(to_datetime(value).date().isoformat()).cast("date")
 
 
 def midnight(value: str | dt.date | dt.datetime, days_back: int = 0) -> dt.datetime:
+    """Midnight of ``value``'s date minus ``days_back`` days."""
     day = to_datetime(value).date() - dt.timedelta(days=int(days_back))
     return dt.datetime(day.year, day.month, day.day)
 

@@ -63,10 +63,12 @@ def contains_pattern(text: str) -> str:
 
 
 def is_numeric_text(c: Column | str) -> Column:
+    """Text of the form optional minus, digits, optional point, digits (no spaces or exponent)."""
     return _col(c).rlike(NUMERIC_TEXT)
 
 
 def is_integer_text(c: Column | str) -> Column:
+    """Text made only of digits (leading zeros allowed)."""
     return _col(c).rlike(INTEGER_TEXT)
 
 

@@ -20,6 +20,7 @@ OK, NOT_FOUND, FORBIDDEN = "ok", "not_found", "forbidden"
 
 
 def is_admin_role(role: Column | str) -> Column:
+    """True only for the exact role text ``admin``."""
     c = F.col(role) if isinstance(role, str) else role
     return F.coalesce(c == F.lit(ROLE_ADMIN), F.lit(False))
 
@@ -32,6 +33,7 @@ def owns(owner: Column | str, viewer: Column | str) -> Column:
 
 
 def visible_meters(medidores: DataFrame, viewer: Viewer) -> DataFrame:
+    """Meters a viewer may see: all for an admin, their own otherwise."""
     if viewer.is_admin:
         return medidores
     return medidores.where(F.col("user_id") == F.lit(viewer.user_id))
@@ -62,6 +64,7 @@ def visible_alerts(alertas: DataFrame, lecturas: DataFrame, medidores: DataFrame
 
 
 def visible_reports(reportes: DataFrame, viewer: Viewer) -> DataFrame:
+    """Report runs a viewer may see: all for an admin, their own otherwise."""
     if viewer.is_admin:
         return reportes
     return reportes.where(F.col("user_id") == F.lit(viewer.user_id))
@@ -81,6 +84,7 @@ def decide(exists: Column, allowed: Column, permission_first: bool = False) -> C
 
 
 def meter_owners(t: Tables) -> DataFrame:
+    """Each meter with its owner id."""
     return t.medidores.select("medidor_id", F.col("user_id").alias("owner_id"))
 
 

@@ -353,6 +353,7 @@ REPORT_COLUMNS = ["reporte_id", "user_id", "tipo_reporte", "parametros", "fecha_
 
 
 def list_reports(t: Tables, viewer: Viewer, tipo_reporte: str | None = None, limit: int = 10) -> DataFrame:
+    """Report runs visible to a viewer, optionally of one type, newest first, paged."""
     r = t.reportes if viewer.is_admin else t.reportes.where(F.col("user_id") == F.lit(viewer.user_id))
     if tipo_reporte is not None:
         r = r.where(F.col("tipo_reporte") == F.lit(tipo_reporte))
@@ -364,12 +365,14 @@ def _author(t: Tables) -> DataFrame:
 
 
 def user_reports(t: Tables, user_id: int) -> DataFrame:
+    """One author's report runs with the author's name, newest first."""
     r = t.reportes.where(F.col("user_id") == F.lit(user_id)).join(_author(t), "user_id", "left")
     out = r.select(*REPORT_COLUMNS, "usuario_nombre")
     return ranked_pages(out, _newest("fecha_generacion", "reporte_id"), 1).drop("page")
 
 
 def reports_of_type(t: Tables, tipo_reporte: str, limit: int = 50) -> DataFrame:
+    """The newest ``limit`` report runs of one type with the author's name."""
     top = _top_k(t.reportes.where(F.col("tipo_reporte") == F.lit(tipo_reporte)).select(*REPORT_COLUMNS),
                  _newest("fecha_generacion", "reporte_id"), limit)
     return top.join(_author(t), "user_id", "left").select("rn", *REPORT_COLUMNS, "usuario_nombre").orderBy("rn")

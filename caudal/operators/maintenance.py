@@ -52,6 +52,7 @@ def record_logins(t: Tables, logins: DataFrame) -> DataFrame:
 # Alerts --------------------------------------------------------------------------------------
 
 def resolve_outcomes(t: Tables, requests: DataFrame) -> DataFrame:
+    """Decision for each resolve request: not_found, forbidden or ok."""
     req = _requests(requests, "resolver").select("seq", "alerta_id", "submitter_id", "submitter_role")
     owners = alert_owners(t, req).select("alerta_id", "owner_id", F.lit(True).alias("_found"))
     j = req.join(owners, "alerta_id", "left")
@@ -100,6 +101,7 @@ def appended_alert_rows(t: Tables, requests: DataFrame, as_of) -> DataFrame:
 # Meters --------------------------------------------------------------------------------------
 
 def deactivate_meter_outcomes(t: Tables, requests: DataFrame) -> DataFrame:
+    """Decision for each meter deactivation request: not_found, forbidden or ok."""
     req = _requests(requests, "desactivar").select("seq", "medidor_id", "submitter_id", "submitter_role")
     meters = t.medidores.select("medidor_id", F.col("user_id").alias("owner_id"), F.lit(True).alias("_found"))
     j = req.join(meters, "medidor_id", "left")
@@ -136,6 +138,7 @@ def delete_meter_outcomes(t: Tables, requests: DataFrame) -> DataFrame:
 
 
 def delete_meters(t: Tables, outcomes: DataFrame) -> DataFrame:
+    """Meters without the ones whose hard delete was decided."""
     return t.medidores.join(outcomes.where(F.col("estado") == "deleted").select("medidor_id"), "medidor_id",
                             "left_anti")
 
@@ -252,6 +255,7 @@ def register_user_outcomes(t: Tables, requests: DataFrame) -> DataFrame:
 
 
 def update_user_outcomes(t: Tables, requests: DataFrame) -> DataFrame:
+    """User patch requests with their decision: forbidden, not_found or ok."""
     req = _requests(requests, "actualizar")
     found = t.usuarios.select("user_id", F.lit(True).alias("_found"))
     j = req.join(found, "user_id", "left")
@@ -274,6 +278,7 @@ def update_users(t: Tables, outcomes: DataFrame, as_of) -> DataFrame:
 
 
 def deactivate_user_outcomes(t: Tables, requests: DataFrame) -> DataFrame:
+    """Decision for each user deactivation: forbidden, self_delete, not_found or ok."""
     req = _requests(requests, "desactivar").select("seq", "user_id", "submitter_id", "submitter_role")
     found = t.usuarios.select("user_id", F.lit(True).alias("_found"))
     j = req.join(found, "user_id", "left")
@@ -284,6 +289,7 @@ def deactivate_user_outcomes(t: Tables, requests: DataFrame) -> DataFrame:
 
 
 def deactivate_users(t: Tables, outcomes: DataFrame, as_of) -> DataFrame:
+    """Soft delete of the users with an allowed request."""
     return _soft_delete(t.usuarios, "user_id", outcomes, as_of)
 
 
@@ -339,6 +345,7 @@ def check_constraints(t: Tables) -> DataFrame:
 
 
 def declared_columns(table: str) -> list[str]:
+    """Column names of a stored table in declared order."""
     return [f.name for f in SCHEMAS[table].fields]
 
 

@@ -78,6 +78,7 @@ def new_run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> st
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 

@@ -37,6 +37,7 @@ def quoted(c: Column | str) -> Column:
 
 
 def iso_millis(c: Column | str) -> Column:
+    """A timestamp as ``yyyy-MM-ddTHH:mm:ss.SSSZ`` text."""
     return F.date_format(F.col(c) if isinstance(c, str) else c, ISO_MILLIS)
 
 
@@ -71,6 +72,7 @@ def consumption_csv_lines(report: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def csv_file_name(as_of) -> str:
+    """``reporte_consumo_<date>.csv`` for the run's clock."""
     return f"reporte_consumo_{to_datetime(as_of).date().isoformat()}.csv"
 
 

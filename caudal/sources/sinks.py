@@ -90,6 +90,7 @@ def report_log_rows(existing: DataFrame, runs: DataFrame, as_of, order: Sequence
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as Parquet at ``path`` (refusing to overwrite by default)."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

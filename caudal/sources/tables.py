@@ -25,6 +25,7 @@ def table_path(root, name: str) -> str:
 
 
 def check_schema(name: str, found: StructType, declared: StructType) -> None:
+    """Raise ``SchemaMismatchError`` when a declared column is missing or typed differently."""
     by_name = {f.name: f.dataType for f in found.fields}
     problems = []
     for field in declared.fields:

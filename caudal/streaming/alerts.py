@@ -78,6 +78,7 @@ def _micros(ts) -> int:
 
 
 def judge_meter(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold one meter's new readings (in id order) into its top-five state and emit alerts."""
     top = [tuple(x) for x in state.get[0]] if state.exists else []
     rows = pd.concat(list(batches), ignore_index=True).sort_values("lectura_id")
     out = []

@@ -22,6 +22,7 @@ def daily_totals(readings: DataFrame) -> DataFrame:
 
 
 def daily_result(totals: DataFrame) -> DataFrame:
+    """Per-day totals with the exact mean rounded half up."""
     return totals.select("fecha", "total_lecturas", F.col("consumo_total").cast("decimal(20,2)").alias("consumo_total"),
                          mean2("consumo_total", "total_lecturas").alias("consumo_promedio"))
 
