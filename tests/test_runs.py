@@ -85,3 +85,12 @@ def test_all_zone_reports_log_one_run_per_zone(spark, data_dir, tmp_path):
     assert params == {str(r.zona_id) for r in zones.collect()}
     folders = {p.name.split("=")[1] for p in (run / "by_zone").glob("report_zona_id=*")}
     assert folders == {str(r.report_zona_id) for r in rows.select("report_zona_id").distinct().collect()}
+
+
+def test_command_line_runs_a_job(spark, data_dir, tmp_path):
+    from caudal.__main__ import main
+
+    out = str(tmp_path / "kpis")
+    assert main(["dashboard", "period_kpis", str(data_dir / "sf0.001"), "--out", out, "days=7"]) == 0
+    row = spark.read.parquet(out).first()
+    assert row.periodo_dias == 7 and row.total_medidores >= 0
