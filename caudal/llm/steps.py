@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.session import new_run_dir, ship_package
@@ -22,3 +25,10 @@ def stored(df: DataFrame, step: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, step)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI as Spark writes it (``file:/a`` included)."""
+    if not re.match(r"\w[\w+.-]+:", path) or path.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", path)
+    return fs.FileSystem.from_uri(path)

@@ -24,8 +24,10 @@ _BASE = 0x9E3779B97F4A7C13  # odd, so it has an inverse modulo 2**64
 _TABLE = np.random.Generator(np.random.PCG64(20240229)).integers(0, 2**64, 256, dtype=_U)
 _FOLDED = _TABLE.copy()
 _FOLDED[65:91] = _TABLE[97:123]
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
+PUNCTUATION = SPACE.copy()
+PUNCTUATION[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -99,9 +101,11 @@ def rows_of(offsets: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(at, offsets)))
 
 
-def words(chunk: Chunk, fold: bool = True, hashes: ByteHash | None = None) -> Words:
-    """Maximal runs of bytes other than space, tab, line feed, VT, FF and CR."""
-    solid = ~_SPACE[chunk.data]
+def words(chunk: Chunk, fold: bool = True, hashes: ByteHash | None = None,
+          between: np.ndarray = SPACE) -> Words:
+    """Maximal runs of bytes not marked in ``between``: by default white space
+    (space, tab, line feed, VT, FF, CR); PUNCTUATION adds ASCII punctuation."""
+    solid = ~between[chunk.data]
     n = len(solid)
     edge = np.zeros(n + 1, bool)
     edge[chunk.offsets] = True
