@@ -128,7 +128,7 @@ class TokenFileWriter:
     def __init__(self, path: str) -> None:
         system, self.path = file_system(path)
         system.create_dir(self.path.rpartition("/")[0], recursive=True)
-        self.out = system.open_output_stream(self.path)
+        self.out = system.open_output_stream(self.path, compression=None)
         self.compress = zstandard.ZstdCompressor(level=1).compress
         self.waiting, self.at = bytearray(), 0
         self.chunks: list[tuple[int, ...]] = []
