@@ -13,11 +13,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caudal.llm.steps import prepared
-from caudal.llm.textvec import PUNCTUATION, mix, text_chunks, words
+from caudal.llm.textvec import PUNCTUATION, Chunk, mix, text_chunks, words
 
 MASKS = ("111111", "11010111", "1110010011", "110100010101")
 BLOCK_WORDS = 1_000_000
@@ -81,26 +82,30 @@ def best_stretch(same: np.ndarray, penalty: int) -> tuple[int, int, int]:
     return start, end, int(same[start:end].sum())
 
 
+def _overlaps(chunk: Chunk, passages: Passages, min_words: int, penalty: int) -> dict[tuple[int, int], tuple]:
+    """(row, item) -> (matched words, length, first word, item words) of the best stretch."""
+    w = words(chunk, between=PUNCTUATION)
+    cuts = np.searchsorted(w.row, np.arange(len(chunk.offsets)))
+    best: dict[tuple[int, int], tuple] = {}
+    for item, first, row in passages.hits(w.hash, w.row).tolist():
+        a, b = int(passages.cuts[item]), int(passages.cuts[item + 1])
+        skip = max(0, int(cuts[row]) - first)
+        n = min(b - a, int(cuts[row + 1]) - first)
+        same = passages.hash[a + skip : a + n] == w.hash[first + skip : first + n]
+        start, end, matches = best_stretch(same, penalty)
+        if matches >= min(min_words, -(-(b - a) * 4 // 5)):
+            found = (matches, end - start, first + skip + start - int(cuts[row]), b - a)
+            best[row, item] = max(best.get((row, item), found), found)
+    return best
+
+
 def _search(shared, min_words: int, penalty: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, passages = shared.value
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
-            out = []
-            for chunk in text_chunks(batch.column("text")):
-                w = words(chunk, between=PUNCTUATION)
-                cuts = np.searchsorted(w.row, np.arange(len(chunk.offsets)))
-                best: dict[tuple[int, int], tuple] = {}
-                for item, first, row in passages.hits(w.hash, w.row).tolist():
-                    a, b = passages.cuts[item], passages.cuts[item + 1]
-                    skip = max(0, int(cuts[row]) - first)
-                    n = min(int(b - a), int(cuts[row + 1]) - first)
-                    same = passages.hash[a + skip : a + n] == w.hash[first + skip : first + n]
-                    start, end, matches = best_stretch(same, penalty)
-                    if matches >= min(min_words, -(-int(b - a) * 4 // 5)):
-                        key = (row, item)
-                        best[key] = max(best.get(key, (0,)), (matches, end - start, first + skip + start - int(cuts[row]), int(b - a)))
-                out += [(ids[chunk.first + row], items[item], *found) for (row, item), found in best.items()]
+            out = [(ids[chunk.first + row], items[item], *found) for chunk in text_chunks(batch.column("text"))
+                   for (row, item), found in _overlaps(chunk, passages, min_words, penalty).items()]
             columns = list(zip(*out, strict=True)) or [()] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [
                 "doc_id", "item_id", "matched_words", "overlap_words", "first_word", "item_words"])
@@ -108,6 +113,36 @@ def _search(shared, min_words: int, penalty: int):
     return run
 
 
+def _clean(shared, min_words: int, penalty: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, passages = shared.value
+        for batch in batches:
+            keep = np.ones(batch.num_rows, bool)
+            for chunk in text_chunks(batch.column("text")):
+                for row, _ in _overlaps(chunk, passages, min_words, penalty):
+                    keep[chunk.first + row] = False
+            yield batch.filter(pa.array(keep))
+
+    return run
+
+
+def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[Broadcast]:
+    """The benchmark's items and seeds, broadcast in blocks of about ``block_words`` words."""
+    context = benchmark.sparkSession.sparkContext
+    items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where(
+        "item_id is not null and text is not null").distinct().orderBy("item_id", "text")
+    block: list[tuple[int, str]] = []
+    size = 0
+    for item, text in items.toLocalIterator():
+        block.append((item, text))
+        size += len(text.split())
+        if size >= block_words:
+            yield context.broadcast(([i for i, _ in block], Passages([t for _, t in block])))
+            block, size = [], 0
+    if block:
+        yield context.broadcast(([i for i, _ in block], Passages([t for _, t in block])))
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, penalty: int = 3,
                        block_words: int = BLOCK_WORDS) -> DataFrame:
     """Stretches of benchmark items found in documents, replaced words tolerated.
@@ -128,26 +163,14 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     fields = ("doc_id bigint, item_id bigint, matched_words bigint, overlap_words bigint, "
               "first_word bigint, item_words bigint")
-    blocks: list[list[tuple[int, str]]] = [[]]
-    size = 0
-    items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where(
-        "item_id is not null and text is not null").distinct().orderBy("item_id", "text")
-    for item, text in items.toLocalIterator():
-        n = len(text.split())
-        if size + n > block_words and blocks[-1]:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((item, text))
-        size += n
-    found = []
-    for block in blocks:
-        if block:
-            shared = spark.sparkContext.broadcast(([i for i, _ in block], Passages([t for _, t in block])))
-            found.append(rows.mapInArrow(_search(shared, min_words, penalty), fields))
+    found = [rows.mapInArrow(_search(block, min_words, penalty), fields) for block in _blocks(benchmark, block_words)]
     return reduce(DataFrame.union, found) if found else spark.createDataFrame([], fields)
 
 
-def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_words: int = 13) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage; rows without a doc_id stay."""
-    leaked = benchmark_overlaps(docs, benchmark, min_words).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, penalty: int = 3,
+                               block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``docs``, all columns, without the rows whose text ``benchmark_overlaps`` would report."""
+    prepared(docs.sparkSession)
+    for block in _blocks(benchmark, block_words):
+        docs = docs.mapInArrow(_clean(block, min_words, penalty), docs.schema)
+    return docs

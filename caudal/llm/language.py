@@ -237,6 +237,16 @@ def _predict(shared):
     return run
 
 
+def _accept(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _runs(batch):
+                rejected = shared.value.judge(part.column("text").fill_null("").to_pylist())[3]
+                yield part.filter(pa.array(~rejected))
+
+    return run
+
+
 _FIELDS = "doc_id bigint, lang_pred string, score double, cross_entropy double, rejected boolean"
 
 
@@ -278,3 +288,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     spark = prepared(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         _predict(spark.sparkContext.broadcast(model)), _FIELDS)
+
+
+def in_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs``, all columns, without the rows whose text ``identify_language`` rejects."""
+    spark = prepared(docs.sparkSession)
+    return docs.mapInArrow(_accept(spark.sparkContext.broadcast(model)), docs.schema)

@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -248,6 +249,15 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
     return files.withColumn("first_id", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
 
 
+def file_order(docs: DataFrame) -> list[str]:
+    """Keys that keep the order of the files behind ``docs``; doc_id where it does not come straight from files."""
+    try:
+        docs.select("_metadata.file_name", "_metadata.row_index")
+    except AnalysisException:
+        return ["doc_id"]
+    return ["_metadata.file_name", "_metadata.row_index"]
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, start in zip(batch["path"].to_pylist(), batch["first_id"].to_pylist(), strict=True):
