@@ -213,7 +213,7 @@ class LanguageModel:
         gram, row, letters = _grams(texts)
         cost, n = self.costs(gram), np.bincount(row, minlength=len(texts))
         mean = np.stack([np.bincount(row, cost[:, j], len(texts)) for j in range(cost.shape[1])], 1)
-        mean /= np.maximum(n, 1)[:, None]
+        mean = mean / np.maximum(n, 1)[:, None]
         best = mean.argmin(axis=1)
         least = mean.min(axis=1)
         score = 1 / np.exp((least[:, None] - mean) * np.minimum(n, 50)[:, None]).sum(axis=1)

@@ -65,7 +65,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
     kept = [c for c in docs.columns if c not in ("mix_slot", "mix_order")]
     # A source may hold a large share of all rows, so each is numbered in shards.
     n = docs.select(F.count(F.lit(1))).first()[0]
-    rows = docs.select(*kept, name.alias("_source"), F.xxhash64("doc_id").alias("_hash")).withColumn(
+    rows = docs.select(F.struct(*kept).alias("row"), name.alias("_source"), F.xxhash64("doc_id").alias("_hash")).withColumn(
         "_shard", F.pmod(F.xxhash64("_hash"), F.lit(max(16, n // SHARD_DOCS))))
     shards = rows.groupBy("_source", "_shard").agg(F.count(F.lit(1)).alias("_n"))
     sizes = {r["_source"]: r["n"] for r in shards.groupBy("_source").agg(F.sum("_n").alias("n")).collect()}
@@ -83,7 +83,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
 
     before = Window.partitionBy("_source").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
     first = shards.select("_source", "_shard", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
-    within = Window.partitionBy("_source", "_shard").orderBy("_hash", "doc_id")
+    within = Window.partitionBy("_source", "_shard").orderBy("_hash", "row.doc_id")
     numbered = (rows.withColumn("_i", F.row_number().over(within) - 1)
                 .join(F.broadcast(first.join(F.broadcast(turns), "_source")), ["_source", "_shard"])
                 .withColumn("_i", F.col("_first") + F.col("_i"))
@@ -91,7 +91,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
                 .withColumn("_turn", F.expr("_block % _turns")))
     slot = F.expr(f"(_block div _turns) * {sum(slots.values())} + _slot")
     return numbered.join(F.broadcast(schedule.drop("_turns")), ["_source", "_turn"]).select(
-        *kept, slot.alias("mix_slot"), (slot * block_docs + F.col("_i") % block_docs).alias("mix_order"))
+        "row.*", slot.alias("mix_slot"), (slot * block_docs + F.col("_i") % block_docs).alias("mix_order"))
 
 
 def mixed_documents(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
