@@ -50,6 +50,6 @@ def plain_number(c: Column | str) -> Column:
 
 
 def plain_double(c: Column | str) -> Column:
-    """A double as text, dropping a ``.0`` on whole numbers."""
-    text = _col(c).cast("string")
-    return F.regexp_replace(text, "\\.0$", "")
+    """A double as text without exponent or trailing zeros, to twelve places."""
+    value = _col(c).cast("decimal(38,12)")
+    return F.when(value == 0, F.lit("0")).otherwise(plain_number(value))

@@ -25,9 +25,9 @@ ACTIVE_LABEL, INACTIVE_LABEL = "Activo", "Inactivo"
 MISSING_NAME = "N/A"
 
 # A numeric-looking text: optional minus, digits, optional point, at least one digit after it.
-NUMERIC_TEXT = r"^-?\d*\.?\d+$"
+NUMERIC_TEXT = r"^-?\d*\.?\d+\z"
 # An integer id written as text; leading zeros allowed.
-INTEGER_TEXT = r"^\d+$"
+INTEGER_TEXT = r"^\d+\z"
 
 
 def _col(c: Column | str) -> Column:

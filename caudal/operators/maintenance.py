@@ -226,6 +226,21 @@ def upsert_meters(t: Tables, requests: DataFrame, as_of) -> DataFrame:
     return patched.unionByName(new)
 
 
+def insert_new_meters(t: Tables, requests: DataFrame, as_of) -> DataFrame:
+    """Bulk load keyed by serial that only adds: meters stored before stay as they are.
+
+    Of rows with the same new serial the first in ``seq`` order counts, so loading again changes nothing.
+    """
+    rows = _requests(requests, "crear").where(~is_blank("serial"))
+    first = rows.groupBy("serial").agg(F.min_by(F.struct("seq", "ubicacion", "user_id"), F.col("seq")).alias("r"))
+    fresh = first.select("serial", "r.*").join(t.medidores.select("serial").distinct(), "serial", "left_anti")
+    now = ts_literal(as_of)
+    new = assign_ids(fresh, ["seq"], "medidor_id", max_key(t.medidores, "medidor_id")).select(
+        "medidor_id", "serial", "ubicacion", "user_id", F.lit(True).alias("activo"), now.alias("created_at"),
+        now.alias("updated_at"))
+    return t.medidores.unionByName(new)
+
+
 # Users ---------------------------------------------------------------------------------------
 
 def register_user_outcomes(t: Tables, requests: DataFrame) -> DataFrame:
@@ -296,7 +311,7 @@ def deactivate_users(t: Tables, outcomes: DataFrame, as_of) -> DataFrame:
 # Declared constraints ------------------------------------------------------------------------
 
 NOT_NULL = {"zonasrurales": ["nombre_zona"], "usuarios": ["nombre"], "medidores": ["serial"],
-            "lecturas": ["fecha", "valor"], "alertas": ["tipo"], "reportes": ["tipo_reporte", "fecha_generacion"]}
+            "lecturas": ["fecha", "valor"], "alertas": ["tipo", "fecha"], "reportes": ["tipo_reporte", "fecha_generacion"]}
 UNIQUE = {"usuarios": ["email"], "medidores": ["serial"]}
 FOREIGN = {"medidores": [("user_id", "usuarios")], "usuarios": [("zona_id", "zonasrurales")],
            "lecturas": [("medidor_id", "medidores")], "alertas": [("lectura_id", "lecturas")],

@@ -9,11 +9,11 @@ zones.  A meter's zone is its owner's zone.  Means are exact (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.functions.exact import mean2, mean6
-from caudal.functions.periods import date_literal, in_range
+from caudal.functions.periods import date_literal, in_range, ts_literal
 from caudal.operators.access import visible_alerts
 from caudal.schema import Viewer
 from caudal.sources.tables import Tables
@@ -191,7 +191,7 @@ def zone_coverage(t: Tables) -> DataFrame:
     ).orderBy("nombre_zona", "zona_id")
 
 
-def zone_coverage_approx(t: Tables, lg_k: int = 12) -> DataFrame:
+def zone_coverage_approx(t: Tables, lg_k: int = 14) -> DataFrame:
     """Zone coverage from mergeable HLL sketches of the distinct ids.
 
     Sketches are built per meter and unioned up to owners and zones, so the
@@ -346,3 +346,20 @@ def meter_health(t: Tables, as_of, high_threshold: int = 1000) -> DataFrame:
         F.coalesce("lecturas_altas", F.lit(0)).cast("bigint").alias("lecturas_altas"),
         F.coalesce("alertas_pendientes", F.lit(0)).cast("bigint").alias("alertas_pendientes"),
     )
+
+
+def meter_reading_gaps(t: Tables, start, end, days: int = 30) -> DataFrame:
+    """Stretches of more than ``days`` days without a reading that finish after ``start``.
+
+    Readings up to ``end`` count.  Only the first and last reading of each meter and day
+    can border such a stretch, so the window sees at most one row a meter and day.
+    """
+    order = F.struct("fecha", "lectura_id")
+    daily = t.lecturas.where(F.col("medidor_id").isNotNull() & (F.col("fecha") <= ts_literal(end))).groupBy(
+        "medidor_id", F.to_date("fecha").alias("dia")).agg(F.min("fecha").alias("first"), F.max(order).alias("last"))
+    after = F.lead("first").over(Window.partitionBy("medidor_id").orderBy("dia"))
+    gaps = daily.select("medidor_id", F.col("last.lectura_id").alias("lectura_id"), F.col("last.fecha").alias("desde"),
+                        after.alias("hasta")).withColumn("fin", F.coalesce("hasta", ts_literal(end)))
+    found = gaps.where((F.col("fin") > ts_literal(start)) & (F.col("fin") - F.col("desde") > F.expr(f"interval '{int(days)}' day")))
+    return found.join(t.medidores.select("medidor_id", "serial"), "medidor_id", "left").select(
+        "medidor_id", "serial", "lectura_id", "desde", "hasta", F.expr("cast(extract(day from fin - desde) as bigint)").alias("dias"))

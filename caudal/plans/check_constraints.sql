@@ -10,6 +10,7 @@ SELECT DISTINCT * FROM (
     UNION ALL SELECT 'usuarios', user_id, 'not_null:nombre' FROM usuarios WHERE nombre IS NULL
     UNION ALL SELECT 'medidores', medidor_id, 'not_null:serial' FROM medidores WHERE serial IS NULL
     UNION ALL SELECT 'lecturas', lectura_id, 'not_null:fecha' FROM lecturas WHERE fecha IS NULL
+    UNION ALL SELECT 'alertas', alerta_id, 'not_null:fecha' FROM alertas WHERE fecha IS NULL
     UNION ALL SELECT 'lecturas', lectura_id, 'not_null:valor' FROM lecturas WHERE valor IS NULL
     UNION ALL SELECT 'alertas', alerta_id, 'not_null:tipo' FROM alertas WHERE tipo IS NULL
     UNION ALL SELECT 'reportes', reporte_id, 'not_null:tipo_reporte' FROM reportes WHERE tipo_reporte IS NULL

@@ -125,6 +125,12 @@ def run_upsert_meters(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> Dat
     return table.select("medidor_id", "serial", "ubicacion", "user_id", "activo", "updated_at")
 
 
+def run_insert_new_meters(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> DataFrame:
+    """Meters after a bulk load that adds unknown serials and leaves stored meters alone."""
+    t, run = _run(spark, root, "insert_new_meters", out_dir)
+    return stage(spark, mt.insert_new_meters(t, t.meter_requests, as_of), f"{run}/medidores")
+
+
 def run_check_constraints(spark, root) -> DataFrame:
     """Every row of the six stored tables breaking a declared rule."""
     return mt.check_constraints(Tables(spark, root))

@@ -10,15 +10,17 @@ grows across steps and a lost executor only repeats the current step.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caudal.functions.periods import to_datetime
 from caudal.operators import alerts as al
 from caudal.operators import dashboard as db
 from caudal.operators import ingest as ig
 from caudal.operators import maintenance as mt
 from caudal.operators import reports as rp
-from caudal.plans.dashboard import DASHBOARD_CLOCK
 from caudal.plans.ingest import store_readings
 from caudal.schema import CENTRAL_ADMIN
 from caudal.session import new_run_dir
@@ -72,6 +74,8 @@ def run_nightly_maintenance(spark: SparkSession, root: str, as_of=NIGHTLY_CLOCK,
     created = mt.register_meter_outcomes(t, t.meter_requests, as_of)
     keep("meters", "register_outcomes", created)
     append("meters", "medidores", conform("medidores", created.where(F.col("estado") == "creado"), as_of))
+    changed = keep("meters_update", "outcomes", mt.update_meter_outcomes(t, t.meter_requests))
+    keep("meters_update", "medidores", mt.update_meters(t, changed, as_of))
     off = keep("meters", "deactivate_outcomes", mt.deactivate_meter_outcomes(t, t.meter_requests))
     keep("meters_off", "medidores", mt.deactivate_meters(t, off, as_of))
     users = keep("users", "register_outcomes", mt.register_user_outcomes(t, t.user_requests))
@@ -90,12 +94,14 @@ def run_nightly_maintenance(spark: SparkSession, root: str, as_of=NIGHTLY_CLOCK,
     backfill = al.new_backfill_alerts(t)
     append("backfill", "alertas", conform("alertas", backfill.withColumn("created_at", F.lit(None)), as_of))
 
-    # 5. Reports and dashboard tables.
-    keep("reports", "consumption", rp.consumption_report(t, CENTRAL_ADMIN, "2024-01-01", "2024-12-31"))
+    # 5. Reports over the year before the clock, and dashboard tables.
+    last = to_datetime(as_of).date() - dt.timedelta(days=1)
+    period = (last.replace(day=1, month=1).isoformat(), last.isoformat())
+    keep("reports", "consumption", rp.consumption_report(t, CENTRAL_ADMIN, *period))
     keep("reports", "monthly_by_zone", rp.monthly_consumption_by_zone(t))
     keep("reports", "zone_coverage", rp.zone_coverage(t))
     keep("reports", "active_meters", rp.active_meter_stats(t))
-    keep("dashboard", "snapshot", db.dashboard_snapshot(t, CENTRAL_ADMIN, 30, DASHBOARD_CLOCK))
+    keep("dashboard", "snapshot", db.dashboard_snapshot(t, CENTRAL_ADMIN, 30, as_of))
     keep("dashboard", "fleet", db.fleet_summary(t))
     keep("checks", "constraints", mt.check_constraints(t))
     return spark.createDataFrame(log, "step string, table string, rows bigint, path string")

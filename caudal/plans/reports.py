@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from caudal.functions.periods import to_datetime
 from caudal.operators import reports as rp
+from caudal.operators.alerts import consumption_anomaly_by_zone
 from caudal.schema import CENTRAL_ADMIN, Viewer
 from caudal.session import new_run_dir
 from caudal.sources import exports
@@ -31,7 +32,10 @@ def _day(value) -> str:
 def consumption_run_log(t: Tables, viewer: Viewer, report: DataFrame, start, end, as_of,
                         zona_id=None, user_id=None) -> DataFrame:
     """The ``reportes`` row logging one consumption report run."""
-    params = [F.lit(_day(start)).alias("start_date"), F.lit(_day(end)).alias("end_date")]
+    given = {"start_date": ("del", start), "end_date": ("al", end)}
+    given = {k: (word, _day(v)) for k, (word, v) in given.items() if v is not None}
+    period = "".join(f" {word} {day}" for word, day in given.values())
+    params = [F.lit(day).alias(k) for k, (_, day) in given.items()]
     if zona_id is not None:
         params.append(F.lit(str(zona_id)).alias("zona_id"))
     if user_id is not None:
@@ -111,13 +115,8 @@ def run_log_report(spark: SparkSession, root: str, viewer: Viewer = CENTRAL_ADMI
     return t.reportes.unionByName(logged)
 
 
-def run_alert_report(spark: SparkSession, root: str, viewer: Viewer = CENTRAL_ADMIN,
-                     start=YEAR_START, end=YEAR_END, tipo: str | None = None, as_of=RUN_CLOCK,
-                     out_dir: str | None = None) -> DataFrame:
-    """Alert report run: rows, and a logged ``alertas`` run in ``reportes``."""
-    t = Tables(spark, root)
-    run = new_run_dir(spark, "alert_report", out_dir)
-    report = stage(spark, rp.alert_report(t, viewer, start, end, tipo), f"{run}/report")
+def alert_run_log(t: Tables, viewer: Viewer, report: DataFrame, start, end, tipo: str | None, as_of) -> DataFrame:
+    """The new ``reportes`` row of an alert report run."""
     params = [F.lit(_day(start)).alias("start_date"), F.lit(_day(end)).alias("end_date")]
     if tipo is not None:
         params.append(F.lit(tipo).alias("tipo"))
@@ -127,7 +126,42 @@ def run_alert_report(spark: SparkSession, root: str, viewer: Viewer = CENTRAL_AD
         F.format_string(f"Resumen de alertas del {_day(start)} al {_day(end)}. %d alertas encontradas.",
                         F.col("n")).alias("resumen"),
     )
-    write_parquet(report_log_rows(t.reportes, runs, as_of, single=True), f"{run}/reportes")
+    return report_log_rows(t.reportes, runs, as_of, single=True)
+
+
+def run_alert_report_json_export(spark: SparkSession, root: str, viewer: Viewer = CENTRAL_ADMIN,
+                                 start=YEAR_START, end=YEAR_END, tipo: str | None = None, as_of=RUN_CLOCK,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Alerts as JSON objects ``(rn, alerta)``; the header file holds the run row and summary."""
+    t = Tables(spark, root)
+    run = new_run_dir(spark, "alert_report_json", out_dir)
+    report = stage(spark, rp.alert_report(t, viewer, start, end, tipo), f"{run}/report")
+    log = stage(spark, alert_run_log(t, viewer, report, start, end, tipo, as_of), f"{run}/reportes")
+    exports.report_json_header(log, rp.alert_report_summary(report, start, end)).write.text(f"{run}/header")
+    rows = stage(spark, exports.alert_json_rows(report), f"{run}/rows")
+    rows.select("alerta").write.text(f"{run}/alertas")
+    return rows.orderBy("rn")
+
+
+def run_meter_reading_gaps(spark: SparkSession, root: str, start="2024-04-01", end="2024-09-30",
+                           days: int = 30) -> DataFrame:
+    """Stretches of more than ``days`` days without readings, per meter."""
+    return rp.meter_reading_gaps(Tables(spark, root), start, end, days)
+
+
+def run_consumption_anomaly_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Share of readings that raise each alert type, per zone and day."""
+    return consumption_anomaly_by_zone(Tables(spark, root))
+
+
+def run_alert_report(spark: SparkSession, root: str, viewer: Viewer = CENTRAL_ADMIN,
+                     start=YEAR_START, end=YEAR_END, tipo: str | None = None, as_of=RUN_CLOCK,
+                     out_dir: str | None = None) -> DataFrame:
+    """Alert report run: rows, and a logged ``alertas`` run in ``reportes``."""
+    t = Tables(spark, root)
+    run = new_run_dir(spark, "alert_report", out_dir)
+    report = stage(spark, rp.alert_report(t, viewer, start, end, tipo), f"{run}/report")
+    write_parquet(alert_run_log(t, viewer, report, start, end, tipo, as_of), f"{run}/reportes")
     return report.orderBy(F.col("fecha").desc(), F.col("alerta_id").desc())
 
 
@@ -145,14 +179,16 @@ def run_consumption_by_serial(spark: SparkSession, root: str, start="2024-03-01"
     t = Tables(spark, root)
     run = new_run_dir(spark, "consumption_by_serial", out_dir)
     stats = stage(spark, rp.consumption_by_serial(t, start, end, zona_id), f"{run}/stats")
-    params = [F.lit(_day(start)).alias("start_date"), F.lit(_day(end)).alias("end_date")]
+    given = {"start_date": ("del", start), "end_date": ("al", end)}
+    given = {k: (word, _day(v)) for k, (word, v) in given.items() if v is not None}
+    period = "".join(f" {word} {day}" for word, day in given.values())
+    params = [F.lit(day).alias(k) for k, (_, day) in given.items()]
     if zona_id is not None:
         params.append(F.lit(str(zona_id)).alias("zona_id"))
     runs = stats.agg(F.count(F.lit(1)).alias("n")).select(
         F.lit(viewer.user_id).cast("bigint").alias("user_id"), F.lit("consumo").alias("tipo_reporte"),
         F.to_json(F.struct(*params)).alias("parametros"),
-        F.format_string(f"Reporte de consumo del {_day(start)} al {_day(end)}. %d medidores analizados.",
-                        F.col("n")).alias("resumen"),
+        F.format_string(f"Reporte de consumo{period}. %d medidores analizados.", F.col("n")).alias("resumen"),
     )
     write_parquet(report_log_rows(t.reportes, runs, as_of, single=True), f"{run}/reportes")
     return stats.orderBy(F.col("nombre_zona").asc_nulls_last(), F.col("usuario_nombre").asc_nulls_last(),

@@ -7,6 +7,7 @@ tests, a private temporary folder is set.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import time
 import uuid
@@ -57,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     named = sc.getConf().get("spark.checkpoint.dir", None)
     if not named:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         named = tempfile.mkdtemp(prefix="caudal-checkpoint-")
     sc.setCheckpointDir(named)
     return sc.getCheckpointDir() or named

@@ -103,3 +103,13 @@ def report_json_header(log_row: DataFrame, summary: DataFrame) -> DataFrame:
     reporte = log_row.select(F.struct(*log_row.columns)).scalar()
     return summary.select(F.to_json(F.struct(
         reporte.alias("reporte"), F.struct(*summary.columns).alias("resumen"))).alias("json"))
+
+
+ALERT_KEYS = ("tipo", "mensaje", "fecha", "resuelta", "lectura_valor", "medidor_serial", "usuario_nombre", "nombre_zona")
+
+
+def alert_json_rows(report: DataFrame) -> DataFrame:
+    """Each alert as a JSON object ``alerta`` (nulls kept) with its 1-based position ``rn``, newest first."""
+    ranked = global_row_number(report, [F.col("fecha").desc(), F.col("alerta_id").desc()], "rn")
+    keys = [iso_millis("fecha").alias("fecha") if k == "fecha" else F.col(k) for k in ALERT_KEYS]
+    return ranked.select("rn", F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}).alias("alerta"))

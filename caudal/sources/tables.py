@@ -43,21 +43,15 @@ def scan_table(spark: SparkSession, root: str, name: str, path: str | None = Non
     """Load one table with its declared schema, failing when the file types differ.
 
     By default the schema Spark infers from the dataset's footer is checked
-    (cheap).  ``check_every_file`` merges the footers of every file in a
-    distributed job first, so a single file with other column types is refused
-    too.  ``extra_paths`` adds appended files written by earlier runs.
+    (cheap).  ``check_every_file`` compares each file's own footer, so a single file
+    with other or missing columns is refused too.  ``extra_paths`` adds appended files written by earlier runs.
     """
     declared = SCHEMAS[name]
     paths = [path or table_path(root, name), *extra_paths]
-    reader = spark.read
+    df = spark.read.parquet(*paths)
     if check_every_file:
-        reader = reader.option("mergeSchema", "true")
-    try:
-        df = reader.parquet(*paths)
-    except Exception as exc:
-        if check_every_file and "merge" in str(exc).lower():
-            raise SchemaMismatchError(f"{name}: files disagree on column types: {exc}") from exc
-        raise
+        for file in df.inputFiles():
+            check_schema(f"{name} ({file})", spark.read.parquet(file).schema, declared)
     check_schema(name, df.schema, declared)
     return df.select(*[f.name for f in declared.fields])
 
