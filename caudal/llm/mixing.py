@@ -11,13 +11,18 @@ from __future__ import annotations
 
 import heapq
 import json
+import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caudal.session import checkpoint_root
+
 PERIOD = 1000
 BLOCK_DOCS = 64
-SHARD_DOCS = 100_000
+SHARD_DOCS = 4096
+MAX_SHARD_BITS = 16
+MAX_RANGES = 100_000
 
 
 def slots_per_period(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
@@ -49,6 +54,46 @@ def period_schedule(slots: dict[str, int]) -> list[tuple[str, int, int]]:
     return out
 
 
+class _Mixture:
+    """The schedule of one table: where each row of a source goes.
+
+    The order within a source is that of a hash.  A source may hold a large share of all rows, so
+    each is numbered in shards, which are ranges of that hash.
+    """
+
+    def __init__(self, docs: DataFrame, weights: dict[str, float] | None, flatten: float, block_docs: int) -> None:
+        name = F.coalesce(F.col("source").cast("string"), F.lit(""))
+        if weights is not None:
+            name = F.when(name.isin(*weights), name).otherwise("")
+        kept = [c for c in docs.columns if c not in ("mix_slot", "mix_order")]
+        self.n = docs.select(F.count(F.lit(1))).first()[0]
+        bits = min(MAX_SHARD_BITS, max(4, math.ceil(math.log2(max(1, self.n / SHARD_DOCS)))))
+        self.rows = docs.select(F.struct(*kept).alias("row"), name.alias("_source"), F.xxhash64("doc_id").alias("_hash")).withColumn(
+            "_shard", F.shiftright("_hash", 64 - bits))
+        shards = self.rows.groupBy("_source", "_shard").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+        sizes = {r["_source"]: r["n"] for r in shards.groupBy("_source").agg(F.sum("_n").alias("n")).collect()}
+        if weights is None:
+            share = {s: float(k) ** flatten for s, k in sizes.items()}
+        else:
+            share = {s: weights.get(s, min(weights.values())) for s in sizes}
+        slots = slots_per_period(share) if sizes else {}
+        table = json.dumps([{"_source": s, "_turn": i, "_slot": t, "_turns": slots[s]} for s, i, t in period_schedule(slots)])
+        self.schedule = docs.sparkSession.range(1).select(F.inline(F.from_json(
+            F.lit(table), "array<struct<_source string, _turn bigint, _slot bigint, _turns bigint>>")))
+        self.period, self.block_docs = sum(slots.values()), block_docs
+        before = Window.partitionBy("_source").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
+        self.first = shards.select("_source", "_shard", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+
+    def placed(self, rows: DataFrame, number: Column) -> DataFrame:
+        """``rows`` with ``mix_slot`` and ``mix_order`` of the row that has this number (from 0) in its source."""
+        turns = self.schedule.select("_source", "_turns").distinct()
+        numbered = (rows.withColumn("_i", number).join(F.broadcast(turns), "_source")
+                    .withColumn("_block", F.expr(f"_i div {self.block_docs}")).withColumn("_turn", F.expr("_block % _turns")))
+        slot = F.expr(f"(_block div _turns) * {self.period} + _slot")
+        return numbered.join(F.broadcast(self.schedule.drop("_turns")), ["_source", "_turn"]).select(
+            *rows.columns, "_i", slot.alias("mix_slot"), (slot * self.block_docs + F.col("_i") % self.block_docs).alias("mix_order"))
+
+
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.5,
                 block_docs: int = BLOCK_DOCS) -> DataFrame:
     """``docs`` with the columns ``mix_slot`` and ``mix_order``; sorting by ``mix_order`` gives the mixture.
@@ -59,41 +104,36 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
     shuffle by a hash of doc_id.  Null sources count as one source, as do sources that ``weights`` leaves out
     (their weight is the smallest given).  Columns of ``docs`` with these two names are replaced.
     """
-    name = F.coalesce(F.col("source").cast("string"), F.lit(""))
-    if weights is not None:
-        name = F.when(name.isin(*weights), name).otherwise("")
-    kept = [c for c in docs.columns if c not in ("mix_slot", "mix_order")]
-    # A source may hold a large share of all rows, so each is numbered in shards.
-    n = docs.select(F.count(F.lit(1))).first()[0]
-    rows = docs.select(F.struct(*kept).alias("row"), name.alias("_source"), F.xxhash64("doc_id").alias("_hash")).withColumn(
-        "_shard", F.pmod(F.xxhash64("_hash"), F.lit(max(16, n // SHARD_DOCS))))
-    shards = rows.groupBy("_source", "_shard").agg(F.count(F.lit(1)).alias("_n"))
-    sizes = {r["_source"]: r["n"] for r in shards.groupBy("_source").agg(F.sum("_n").alias("n")).collect()}
-    if not sizes:
-        return docs.select(*kept, F.lit(0).cast("bigint").alias("mix_slot"), F.lit(0).cast("bigint").alias("mix_order"))
-    if weights is None:
-        share = {s: float(k) ** flatten for s, k in sizes.items()}
-    else:
-        share = {s: weights.get(s, min(weights.values())) for s in sizes}
-    slots = slots_per_period(share)
-    table = json.dumps([{"_source": s, "_turn": i, "_slot": t, "_turns": slots[s]} for s, i, t in period_schedule(slots)])
-    schedule = docs.sparkSession.range(1).select(F.inline(F.from_json(
-        F.lit(table), "array<struct<_source string, _turn bigint, _slot bigint, _turns bigint>>")))
-    turns = schedule.select("_source", "_turns").distinct()
-
-    before = Window.partitionBy("_source").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
-    first = shards.select("_source", "_shard", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    checkpoint_root(docs.sparkSession)
+    mixture = _Mixture(docs, weights, flatten, block_docs)
     within = Window.partitionBy("_source", "_shard").orderBy("_hash", "row.doc_id")
-    numbered = (rows.withColumn("_i", F.row_number().over(within) - 1)
-                .join(F.broadcast(first.join(F.broadcast(turns), "_source")), ["_source", "_shard"])
-                .withColumn("_i", F.col("_first") + F.col("_i"))
-                .withColumn("_block", F.expr(f"_i div {block_docs}"))
-                .withColumn("_turn", F.expr("_block % _turns")))
-    slot = F.expr(f"(_block div _turns) * {sum(slots.values())} + _slot")
-    return numbered.join(F.broadcast(schedule.drop("_turns")), ["_source", "_turn"]).select(
-        "row.*", slot.alias("mix_slot"), (slot * block_docs + F.col("_i") % block_docs).alias("mix_order"))
-
-
-def mixed_documents(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """``docs`` in the order of the mixture; written files keep it."""
-    return mix_sources(docs, weights).orderBy("mix_order").select(docs.columns)
+    rows = mixture.rows.withColumn("_at", F.row_number().over(within) - 1).join(F.broadcast(mixture.first), ["_source", "_shard"])
+    return mixture.placed(rows, F.col("_first") + F.col("_at")).select("row.*", "mix_slot", "mix_order")
+
+
+def mixed_documents(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.5,
+                    block_docs: int = BLOCK_DOCS) -> DataFrame:
+    """``docs`` in the order that ``mix_sources`` gives; written files keep it.
+
+    Whole documents are shuffled once.  A first pass over hashes alone finds which hashes of each source fall
+    into each range of the mixture, so that every document can be sent straight to its range and numbered there.
+    Rows that repeat a doc_id stay in one range.
+    """
+    checkpoint_root(docs.sparkSession)
+    mixture = _Mixture(docs, weights, flatten, block_docs)
+    by_hash = Window.partitionBy("_source", "_shard").orderBy("_hash")
+    hashes = mixture.rows.select("_source", "_shard", "_hash").withColumn("_at", F.rank().over(by_hash) - 1)
+    places = mixture.placed(hashes.join(F.broadcast(mixture.first), ["_source", "_shard"]), F.col("_first") + F.col("_at"))
+    width = max(block_docs, mixture.n // MAX_RANGES)
+    ranges = places.groupBy("_source", "_shard", F.expr(f"mix_order div {width}").alias("_range")).agg(
+        F.min("_hash").alias("_from"), F.min("_i").alias("_first"))
+    ranges = ranges.groupBy("_source", "_shard").agg(
+        F.array_sort(F.collect_list(F.struct("_from", "_range", "_first"))).alias("_ranges")).checkpoint()
+
+    sent = mixture.rows.join(F.broadcast(ranges), ["_source", "_shard"]).withColumn(
+        "_to", F.expr("element_at(filter(_ranges, r -> r._from <= _hash), -1)")).select(
+        "row", "_source", "_shard", "_hash", "_to._range", "_to._first").repartitionByRange("_range")
+    within = Window.partitionBy("_range", "_source", "_shard").orderBy("_hash", "row.doc_id")
+    numbered = sent.withColumn("_at", F.row_number().over(within) - 1)
+    return mixture.placed(numbered, F.col("_first") + F.col("_at")).sortWithinPartitions("mix_order").select(
+        *[F.col("row")[c].alias(c) for c in docs.columns])
