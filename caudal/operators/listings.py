@@ -42,7 +42,8 @@ def _names(t: Tables) -> DataFrame:
 
 def _with_meter_and_owner(df: DataFrame, t: Tables) -> DataFrame:
     """Left-join ``medidor_serial``, ``owner_id`` and ``usuario_nombre`` by ``medidor_id``."""
-    return df.join(_serials(t), "medidor_id", "left").join(_names(t), "owner_id", "left")
+    owned = _serials(t).join(_names(t), "owner_id", "left")  # meters are few; ``df`` is joined, and shuffled, once
+    return df.join(owned, "medidor_id", "left")
 
 
 def _top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:

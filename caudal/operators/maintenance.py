@@ -198,6 +198,16 @@ def patch_rows(table: DataFrame, key: str, patches: DataFrame, fields: dict[str,
     return j.select(*cols)
 
 
+def deactivations_as_patches(requests: DataFrame) -> DataFrame:
+    """``requests`` with each deactivation as a patch of ``activo``, so that one pass applies both in ``seq`` order."""
+    off = F.col("accion") == "desactivar"
+    return requests.withColumns({
+        "set_fields": F.when(off, F.array(F.lit("activo"))).otherwise(F.col("set_fields")),
+        "activo": F.when(off, F.lit(False)).otherwise(F.col("activo")),
+        "accion": F.when(off, F.lit("actualizar")).otherwise(F.col("accion")),
+    })
+
+
 def patch_meters(t: Tables, requests: DataFrame, as_of) -> DataFrame:
     """Meter update requests applied without business checks: latest request per column wins."""
     patches = _requests(requests, "actualizar")
@@ -335,8 +345,12 @@ def check_constraints(t: Tables) -> DataFrame:
         df = t.table(table)
         dup = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         parts.append(rows(dup, table, key, F.lit("pk_duplicate")))
-        for c in NOT_NULL.get(table, []):
-            parts.append(rows(df.where(F.col(c).isNull()), table, key, F.lit(f"not_null:{c}")))
+        # All rules that a row breaks by itself take one scan.
+        broken = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in NOT_NULL.get(table, [])]
+        broken += [F.when(F.char_length(c) > n, F.lit(f"length:{c}")) for c, n in MAX_LENGTH.get(table, {}).items()]
+        if table == "lecturas":
+            broken.append(F.when(F.col("valor") < 0, F.lit("check:valor")))
+        parts.append(rows(df, table, key, F.explode(F.array_compact(F.array(*broken)))))
         for c in UNIQUE.get(table, []):
             shared = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n")) \
                 .where(F.col("_n") > 1).select(c)
@@ -349,10 +363,6 @@ def check_constraints(t: Tables) -> DataFrame:
             missing = values.join(t.table(parent).select(F.col(pk).alias(c)), c, "left_anti")
             orphans = df.join(checked_broadcast(missing, ORPHAN_BROADCAST_ROWS), c, "left_semi")
             parts.append(rows(orphans, table, key, F.lit(f"fk:{c}")))
-        for c, n in MAX_LENGTH.get(table, {}).items():
-            parts.append(rows(df.where(F.char_length(c) > n), table, key, F.lit(f"length:{c}")))
-        if table == "lecturas":
-            parts.append(rows(df.where(F.col("valor") < 0), table, key, F.lit("check:valor")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -178,7 +178,7 @@ def run_typed_table_scan(spark: SparkSession, root: str, name: str = "lecturas")
 def run_paginate(spark: SparkSession, root: str, limit: int = 20) -> DataFrame:
     """Page metadata of the newest-first reading listing."""
     t = Tables(spark, root)
-    return paginate(t.lecturas, [F.col("fecha").desc(), F.col("lectura_id").desc()], "lectura_id", limit)
+    return paginate(t.lecturas.select("fecha", "lectura_id"), [F.col("fecha").desc(), F.col("lectura_id").desc()], "lectura_id", limit)
 
 
 def run_scope_to_viewer(spark: SparkSession, root: str, viewer: Viewer = FIELD_READER) -> DataFrame:

@@ -11,6 +11,7 @@ grows across steps and a lost executor only repeats the current step.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +30,24 @@ from caudal.sources.sinks import conform, stage
 from caudal.sources.tables import Tables
 
 NIGHTLY_CLOCK = "2025-01-01 00:00:00"
+# Inputs whose rows must take effect once, with the key that names a row.
+APPLIED_ONCE = {"sync_payloads": "batch_id", "meter_requests": "seq", "user_requests": "seq", "alert_requests": "seq"}
 
 
 def run_nightly_maintenance(spark: SparkSession, root: str, as_of=NIGHTLY_CLOCK,
-                            out_dir: str | None = None) -> DataFrame:
-    """Run every maintenance step and return ``(step, table, rows, path)`` for what was written."""
+                            out_dir: str | None = None, earlier_runs: Sequence[str] = ()) -> DataFrame:
+    """Run every maintenance step and return ``(step, table, rows, path)`` for what was written.
+
+    Each run lists the payloads and change requests that it applied under ``processed``.  Runs
+    named in ``earlier_runs`` (their folders) are not repeated: what they applied is left out.
+    """
     run = new_run_dir(spark, "nightly", out_dir)
     t = Tables(spark, root)
     log: list[tuple[str, str, int, str]] = []
+    if earlier_runs:
+        for name, key in APPLIED_ONCE.items():
+            applied = spark.read.parquet(*[f"{r.rstrip('/')}/processed/{name}" for r in earlier_runs])
+            t = t.override(name, t.table(name).join(applied, key, "left_anti").select(t.table(name).columns))
 
     def append(step: str, name: str, rows: DataFrame) -> None:
         """Write only the new rows of a stored table; the table continues as stored + new."""
@@ -74,16 +85,14 @@ def run_nightly_maintenance(spark: SparkSession, root: str, as_of=NIGHTLY_CLOCK,
     created = mt.register_meter_outcomes(t, t.meter_requests, as_of)
     keep("meters", "register_outcomes", created)
     append("meters", "medidores", conform("medidores", created.where(F.col("estado") == "creado"), as_of))
-    changed = keep("meters_update", "outcomes", mt.update_meter_outcomes(t, t.meter_requests))
+    changed = keep("meters_update", "outcomes", mt.update_meter_outcomes(t, mt.deactivations_as_patches(t.meter_requests)))
     keep("meters_update", "medidores", mt.update_meters(t, changed, as_of))
-    off = keep("meters", "deactivate_outcomes", mt.deactivate_meter_outcomes(t, t.meter_requests))
-    keep("meters_off", "medidores", mt.deactivate_meters(t, off, as_of))
     users = keep("users", "register_outcomes", mt.register_user_outcomes(t, t.user_requests))
     append("users", "usuarios", conform("usuarios", users.where(F.col("estado") == "creado"), as_of))
     upd = keep("users_update", "outcomes", mt.update_user_outcomes(t, t.user_requests))
-    keep("users_update", "usuarios", mt.update_users(t, upd, as_of))
     uoff = keep("users_off", "outcomes", mt.deactivate_user_outcomes(t, t.user_requests))
-    keep("users_off", "usuarios", mt.deactivate_users(t, uoff, as_of))
+    off = mt.deactivations_as_patches(t.user_requests.where("accion = 'desactivar'")).join(uoff.select("seq", "estado"), "seq")
+    keep("users_update", "usuarios", mt.update_users(t, upd.unionByName(off, allowMissingColumns=True), as_of))
     res = keep("alerts_resolve", "outcomes", mt.resolve_outcomes(t, t.alert_requests))
     keep("alerts_resolve", "alertas", mt.resolve_alerts(t, res))
     manual = keep("alerts_manual", "outcomes", mt.manual_alert_outcomes(t, t.alert_requests, as_of))
@@ -104,4 +113,6 @@ def run_nightly_maintenance(spark: SparkSession, root: str, as_of=NIGHTLY_CLOCK,
     keep("dashboard", "snapshot", db.dashboard_snapshot(t, CENTRAL_ADMIN, 30, as_of))
     keep("dashboard", "fleet", db.fleet_summary(t))
     keep("checks", "constraints", mt.check_constraints(t))
+    for name, key in APPLIED_ONCE.items():
+        keep("processed", name, t.table(name).select(key).distinct())
     return spark.createDataFrame(log, "step string, table string, rows bigint, path string")

@@ -62,6 +62,48 @@ def test_nightly_run_is_consistent(spark, data_dir, tmp_path):
     assert ("checks", "constraints") in steps and ("dashboard", "snapshot") in steps
 
 
+def test_a_second_night_repeats_nothing(spark, data_dir, tmp_path):
+    root = str(data_dir / "sf0.001")
+    first = nightly.run_nightly_maintenance(spark, root, out_dir=str(tmp_path)).collect()
+    run = next(r.path for r in first if r.step == "processed").rsplit("/processed/", 1)[0]
+    second = nightly.run_nightly_maintenance(spark, root, out_dir=str(tmp_path), earlier_runs=[run]).collect()
+    added = {(r.step, r.table): r.rows for r in second if r.step != "backfill" and r.table.endswith("appended")}
+    assert added and not any(added.values())
+    assert not any(r.rows for r in second if r.table.endswith("outcomes") or r.step == "processed")
+
+
+def test_nightly_changes_follow_request_order(spark, data_dir, tmp_path):
+    """Active flags after the run equal those of a fold over the accepted requests, one at a time."""
+    root = str(data_dir / "sf0.01")
+    t = Tables(spark, root)
+    paths = {(r.step, r.table): r.path for r in nightly.run_nightly_maintenance(spark, root, out_dir=str(tmp_path)).collect()}
+    users = {r.user_id: r.activo for r in t.usuarios.collect()}
+    for r in sorted(t.user_requests.where("accion in ('actualizar', 'desactivar')").collect(), key=lambda r: r.seq):
+        if r.user_id in users and r.submitter_role == "admin":
+            if r.accion == "desactivar" and r.user_id != r.submitter_id:
+                users[r.user_id] = False
+            elif r.accion == "actualizar" and "activo" in (r.set_fields or ()):
+                users[r.user_id] = r.activo
+    got = {r.user_id: r.activo for r in spark.read.parquet(paths["users_update", "usuarios"]).collect()}
+    assert {u: got[u] for u in users} == users
+
+    meters = {r.medidor_id: [r.user_id, r.activo] for r in t.medidores.collect()}
+    accepted = {r.seq for r in spark.read.parquet(paths["meters_update", "outcomes"]).where("estado = 'ok'").collect()}
+    for r in sorted(t.meter_requests.collect(), key=lambda r: r.seq):
+        if r.accion == "desactivar" and r.medidor_id in meters:
+            allowed = r.submitter_role == "admin" or meters[r.medidor_id][0] == r.submitter_id is not None
+            assert (r.seq in accepted) == allowed
+            if allowed:
+                meters[r.medidor_id][1] = False
+        elif r.accion == "actualizar" and r.seq in accepted:
+            if "activo" in r.set_fields:
+                meters[r.medidor_id][1] = r.activo
+            if "user_id" in r.set_fields and r.submitter_role == "admin":
+                meters[r.medidor_id][0] = r.user_id
+    got = {r.medidor_id: r.activo for r in spark.read.parquet(paths["meters_update", "medidores"]).collect()}
+    assert {m: got[m] for m in meters} == {m: on for m, (_, on) in meters.items()}
+
+
 def test_rerunning_a_delivery_adds_nothing(spark, data_dir, tmp_path):
     from pathlib import Path
 
