@@ -247,22 +247,34 @@ def _accept(shared):
     return run
 
 
+def _known(shared):
+    """The label of each text that has letters, and the nats a character that its best language needs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _runs(batch):
+                best, _, nats, _ = shared.value.judge(part.column("text").fill_null("").to_pylist())
+                yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(nats)], ["lang", "cross_entropy"]).filter(
+                    pa.array(best >= 0))
+
+    return run
+
+
 _FIELDS = "doc_id bigint, lang_pred string, score double, cross_entropy double, rejected boolean"
 
 
-def train_language_model(labelled: DataFrame, max_grams: int = 200_000, calibration_docs: int = 4000,
-                         slack: float = 1.8) -> LanguageModel | None:
+def train_language_model(labelled: DataFrame, max_grams: int = 200_000, slack: float = 1.8) -> LanguageModel | None:
     """Fit a model from every row of ``labelled(doc_id, text, lang)`` with a text and a language.
 
     Spark counts four-character sequences over all rows; of each language the ``max_grams``
-    most frequent are kept, which bounds the model that is sent to the executors.  Rejection is calibrated
-    on up to ``calibration_docs`` rows (those with the smallest hash of doc_id): the
-    limit is ``slack`` times the 99.9th percentile of their cross-entropy.  None without any row.
+    most frequent are kept, which bounds the model that is sent to the executors.  Then all rows are scored:
+    the limit of a language is ``slack`` times the 99.9th percentile of the cross-entropy of the rows labelled with it.
+    None without any row.
     """
     spark = prepared(labelled.sparkSession)
-    rows = labelled.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                           "lang").where("text is not null and lang is not null")
-    counts = rows.select("text", "lang").mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy(
+    rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where(
+        "text is not null and lang is not null")
+    counts = rows.mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy(
         "lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     found = counts.withColumn("rank", rank).where(F.col("rank") <= max_grams).select("lang", "gram", "n").toArrow()
@@ -271,11 +283,10 @@ def train_language_model(labelled: DataFrame, max_grams: int = 200_000, calibrat
     lang = np.array(found["lang"].to_pylist(), object)
     gram, n = found["gram"].to_numpy().view(_U), found["n"].to_numpy()
     model = LanguageModel({name: (gram[lang == name], n[lang == name]) for name in set(lang.tolist())})
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(calibration_docs)
-    known = identify_language(sample, model).where("lang_pred <> 'und'").groupBy("lang_pred").agg(
-        F.percentile("cross_entropy", 0.999).alias("high"))
-    high = {r.lang_pred: r.high for r in known.collect()}
-    model.limits = np.array([slack * high.get(name, max(high.values(), default=np.inf)) for name in model.languages])
+    known = rows.mapInArrow(_known(spark.sparkContext.broadcast(model)), "lang string, cross_entropy double").groupBy("lang").agg(
+        F.percentile_approx("cross_entropy", 0.999).alias("high"))
+    high = {r.lang: r.high for r in known.collect()}
+    model.limits = np.array([slack * high.get(name, np.inf) for name in model.languages])
     return model
 
 
