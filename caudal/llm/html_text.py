@@ -37,28 +37,45 @@ BOILERPLATE = frozenset("""ad ads advert advertisement advertising adverts banne
     complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter
     notice pager pagination popup promo promoted recommended related replies reply search share sharing sidebar signup
     social sponsor sponsored subscribe toolbar widget""".split())
+# What follows one of these words in a name is a feature of the layout: has-sidebar, no-comments.
+FEATURES = re.compile(r"\b(?:has|with|without|no)\b.*")
 PAGES_PER_GROUP = 2000
 
 
+def _name_words(value: str) -> set[str]:
+    """Lower-case words of the names in a class, id or role."""
+    out: set[str] = set()
+    for name in value.split():
+        spaced = re.sub(r"[^a-z]+", " ", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+        out.update(FEATURES.sub("", spaced).split())
+    return out
+
+
 def _role(name: str, attributes: str, inside_main: bool) -> str:
-    """``aside``, ``main`` or nothing."""
+    """``aside`` (by its tag), ``named`` (an aside by its names), ``main`` or nothing."""
     if name in ASIDE or name in RAW or name == "header" and not inside_main:
         return "aside"
     for m in NAMES.finditer(attributes):
-        found = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", m[1] or m[2] or m[3] or "").lower()))
+        found = _name_words(m[1] or m[2] or m[3] or "")
         if found & BOILERPLATE and name not in ("body", "html"):
-            return "aside"
+            return "named"
         if "main" in found:
             return "main"
     return "main" if name in MAIN else ""
 
 
-def page_blocks(html: str) -> list[tuple[str, bool]]:
-    """Text blocks outside boilerplate elements in page order, and whether markup says main text."""
+def page_blocks(html: str, kept: int = -1) -> list[tuple[str, bool]]:
+    """Text blocks outside boilerplate elements in page order, and whether markup says main text.
+
+    The names of the elements around the page's longest ``article`` or ``main`` do not remove it: if they would,
+    the page is read again with ``kept``, the place of its tag.
+    """
     out: list[tuple[str, bool]] = []
     parts: list[str] = []
-    stack: list[tuple[str, str]] = []
-    asides = mains = at = 0
+    # Name, role, and what the counters below were before the element.
+    stack: list[tuple[str, str, int, int, int, tuple[int, int]]] = []
+    asides = mains = tags = at = 0
+    length, longest = 0, (0, -1, False)  # characters so far; of the longest main element: characters, place, hidden
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -66,10 +83,19 @@ def page_blocks(html: str) -> list[tuple[str, bool]]:
         if text:
             out.append((text, mains > 0))
 
+    def leave() -> str:
+        nonlocal asides, mains, tags, longest
+        name, role, asides, mains, tags, (place, before) = stack.pop()
+        if name in MAIN and role == "main" and not tags and length - before >= longest[0]:
+            longest = length - before, place, asides > 0
+        return name
+
     pos = 0
     while m := TAG.search(html, pos):
-        if not asides and m.start() > at:
-            parts.append(html[at : m.start()])
+        if m.start() > at and not tags:
+            length += len(html[at : m.start()].strip())
+            if not asides:
+                parts.append(html[at : m.start()])
         at = pos = m.end()
         name = (m[2] or "").lower()
         if not name:
@@ -79,28 +105,29 @@ def page_blocks(html: str) -> list[tuple[str, bool]]:
         elif name in ("br", "td", "th", "img"):
             parts.append(" ")
         if m[1]:
-            if any(name == open_ for open_, _ in stack):
-                while True:
-                    open_, role = stack.pop()
-                    asides -= role == "aside"
-                    mains -= role == "main"
-                    if open_ == name:
-                        break
+            if any(name == e[0] for e in stack):
+                while leave() != name:
+                    pass
         elif name not in VOID and not m[3].endswith("/"):
             if name in RAW:
                 close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, pos)
                 at = pos = close.end() if close else len(html)
                 continue
             if name == "p" and stack and stack[-1][0] == "p":
-                stack.pop()
+                leave()
             role = _role(name, m[3], mains > 0)
-            asides += role == "aside"
+            stack.append((name, role, asides, mains, tags, (m.start(), length)))
+            asides = 0 if m.start() == kept else asides + (role in ("aside", "named"))
             mains += role == "main"
-            stack.append((name, role))
+            tags += role == "aside"
     if not asides:
         parts.append(html[at:])
+    if not tags:
+        length += len(html[at:].strip())
     end_block()
-    return out
+    while stack:
+        leave()
+    return page_blocks(html, longest[1]) if longest[2] and kept < 0 else out
 
 
 def shared_runs(hashes: np.ndarray, page: np.ndarray, min_words: int, min_pages: int) -> np.ndarray:
