@@ -172,12 +172,12 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _keep_unique(min_words: int, min_pages: int):
     def run(table: pa.Table) -> pa.Table:
         blocks, main = table["blocks"].to_pylist(), table["main"].to_pylist()
-        # A page whose main text is marked needs no comparison; equal pages count once.
-        open_pages = [i for i, m in enumerate(main) if m and not any(m)]
+        # Marked blocks stay, whatever they repeat; equal pages count once.
         texts, owner, kinds = [], [], {}
-        for i in open_pages:
-            texts += blocks[i]
-            owner += [kinds.setdefault("\n".join(blocks[i]), len(kinds))] * len(blocks[i])
+        for all_, m in zip(blocks, main, strict=True):
+            unmarked = [t for t, inside in zip(all_, m, strict=True) if not inside]
+            texts += unmarked
+            owner += [kinds.setdefault("\n".join(all_), len(kinds))] * len(unmarked)
         share = np.zeros(len(texts))
         if texts:
             hashes, row = [], []
@@ -188,13 +188,9 @@ def _keep_unique(min_words: int, min_pages: int):
             row = np.concatenate(row)
             covered = shared_runs(np.concatenate(hashes), np.array(owner)[row], min_words, min_pages)
             share = np.bincount(row, covered, len(texts)) / np.maximum(np.bincount(row, minlength=len(texts)), 1)
-        out, at = [], 0
-        for texts_, m in zip(blocks, main, strict=True):
-            if any(m):
-                out.append("\n\n".join(t for t, inside in zip(texts_, m, strict=True) if inside))
-            else:
-                out.append("\n\n".join(t for t, s in zip(texts_, share[at : at + len(texts_)], strict=True) if s < 0.5))
-                at += len(texts_)
+        unique = iter(share < 0.5)
+        out = ["\n\n".join(t for t, inside in zip(all_, m, strict=True) if inside or next(unique))
+               for all_, m in zip(blocks, main, strict=True)]
         return pa.table({"page_id": table["page_id"], "url": table["url"], "text": pa.array(out, pa.string()),
                          "n_chars": pa.array([len(t) for t in out], pa.int64())})
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from caudal.llm.html_text import page_blocks
+from caudal.llm.html_text import main_text, page_blocks
 
 
 @pytest.mark.parametrize("html", [
@@ -18,3 +18,11 @@ def test_names_around_an_article_do_not_remove_it(html):
 
 def test_names_of_boilerplate_remove_it():
     assert page_blocks('<p class="notice">x</p><div class="ad no-border">y</div><nav><article>z</article></nav>text') == [("text", False)]
+
+
+def test_a_teaser_does_not_replace_the_body(spark):
+    menu, teaser = "<div>Home News Sport Weather Travel Money Contact</div>", "<article>Read this too</article>"
+    bodies = [" ".join(f"p{i}w{j}" for j in range(30)) for i in range(5)]
+    pages = [(i, f"http://h.example/{i}", f"{menu}<div>{b}</div>{teaser}") for i, b in enumerate(bodies)]
+    rows = main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {i: f"{b}\n\nRead this too" for i, b in enumerate(bodies)}
