@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caudal.llm.steps import prepared
-from caudal.llm.textvec import text_chunks, words
+from caudal.llm.textvec import Words, text_chunks, windows, words
 from caudal.operators.ranking import checked_broadcast
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
@@ -130,6 +130,14 @@ def page_blocks(html: str, kept: int = -1) -> list[tuple[str, bool]]:
     return page_blocks(html, longest[1]) if longest[2] and kept < 0 else out
 
 
+def _cover(n: int, starts: np.ndarray, width: int) -> np.ndarray:
+    """Which of ``n`` words lie in a run of ``width`` words from one of ``starts``."""
+    edges = np.zeros(n + 1, np.int64)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, starts + width, -1)
+    return np.cumsum(edges[:-1]) > 0
+
+
 def shared_runs(hashes: np.ndarray, page: np.ndarray, min_words: int, min_pages: int) -> np.ndarray:
     """Words covered by a run of ``min_words`` words found on ``min_pages`` distinct pages.
 
@@ -155,10 +163,7 @@ def shared_runs(hashes: np.ndarray, page: np.ndarray, min_words: int, min_pages:
     new[1:] = (rank[suffixes[1:]] != rank[suffixes[:-1]]) | (page[suffixes[1:]] != page[suffixes[:-1]])
     group = np.cumsum(np.concatenate([[True], rank[suffixes[1:]] != rank[suffixes[:-1]]])) - 1
     often = suffixes[np.bincount(group, new)[group] >= min_pages]
-    edges = np.zeros(n + 1, np.int64)
-    np.add.at(edges, often, 1)
-    np.add.at(edges, often + min_words, -1)
-    return np.cumsum(edges[:-1]) > 0
+    return _cover(n, often, min_words)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,25 +174,52 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "main", pa.array([[m for _, m in p] for p in pages], pa.list_(pa.bool_())))
 
 
+def _unmarked(blocks: list[list[str]], main: list[list[bool]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The page of each block that markup does not protect; the words of these blocks as hashes, and their blocks."""
+    texts, page = [], []
+    for i, (all_, m) in enumerate(zip(blocks, main, strict=True)):
+        found = [t for t, inside in zip(all_, m, strict=True) if not inside]
+        texts += found
+        page += [i] * len(found)
+    hashes, row = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for chunk in text_chunks(pa.array(texts, pa.string())):
+        w = words(chunk)
+        hashes.append(w.hash)
+        row.append(w.row + chunk.first)
+    return np.array(page, np.int64), np.concatenate(hashes), np.concatenate(row)
+
+
+def _stretches(hashes: np.ndarray, page: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of each run of ``min_words`` words inside a page."""
+    at, found = windows(Words(page, page, page, hashes), min_words)
+    return at, found.view(np.int64)
+
+
+def _page_stretches(min_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for first in range(0, whole.num_rows, 100):
+                batch = whole.slice(first, 100)
+                page, hashes, row = _unmarked(batch.column("blocks").to_pylist(), batch.column("main").to_pylist())
+                at, found = _stretches(hashes, page[row], min_words)
+                keys = batch.select(["host", "part", "kind"]).take(pa.array(page[row][at]))
+                yield keys.append_column("stretch", pa.array(found))
+
+    return run
+
+
 def _keep_unique(min_words: int, min_pages: int):
-    def run(table: pa.Table) -> pa.Table:
+    def run(table: pa.Table, shared: pa.Table) -> pa.Table:
         blocks, main = table["blocks"].to_pylist(), table["main"].to_pylist()
         # Marked blocks stay, whatever they repeat; equal pages count once.
-        texts, owner, kinds = [], [], {}
-        for all_, m in zip(blocks, main, strict=True):
-            unmarked = [t for t, inside in zip(all_, m, strict=True) if not inside]
-            texts += unmarked
-            owner += [kinds.setdefault("\n".join(all_), len(kinds))] * len(unmarked)
-        share = np.zeros(len(texts))
-        if texts:
-            hashes, row = [], []
-            for chunk in text_chunks(pa.array(texts, pa.string())):
-                w = words(chunk)
-                hashes.append(w.hash)
-                row.append(w.row + chunk.first)
-            row = np.concatenate(row)
-            covered = shared_runs(np.concatenate(hashes), np.array(owner)[row], min_words, min_pages)
-            share = np.bincount(row, covered, len(texts)) / np.maximum(np.bincount(row, minlength=len(texts)), 1)
+        kinds: dict[str, int] = {}
+        kind = np.array([kinds.setdefault("\n".join(b), len(kinds)) for b in blocks], np.int64)
+        page, hashes, row = _unmarked(blocks, main)
+        covered = shared_runs(hashes, kind[page[row]], min_words, min_pages)
+        if shared.num_rows:
+            at, found = _stretches(hashes, page[row], min_words)
+            covered |= _cover(len(hashes), at[np.isin(found, shared["stretch"].to_numpy())], min_words)
+        share = np.bincount(row, covered, len(page)) / np.maximum(np.bincount(row, minlength=len(page)), 1)
         unique = iter(share < 0.5)
         out = ["\n\n".join(t for t, inside in zip(all_, m, strict=True) if inside or next(unique))
                for all_, m in zip(blocks, main, strict=True)]
@@ -203,15 +235,25 @@ def main_text(pages: DataFrame, min_words: int = 6, min_pages: int = 3,
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by an empty line.  Null pages have an empty text.  A host with more than ``pages_per_group`` pages is
-    compared in groups of about that many, drawn by a hash of page_id; pages without a host are one host.
+    compared in groups of about that many, drawn by a hash of page_id; what pages of different groups share is
+    counted over the whole host before.  Pages without a host are one host.
     """
     prepared(pages.sparkSession)
-    rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"),
-                        F.col("html").cast("string").alias("html"))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)", 1)), F.lit(""))
-    sizes = rows.groupBy(host.alias("host")).agg(F.ceil(F.count(F.lit(1)) / pages_per_group).alias("groups")).where("groups > 1")
-    parsed = rows.mapInArrow(_parse, "page_id bigint, url string, blocks array<string>, main array<boolean>")
-    grouped = parsed.withColumn("host", host).join(checked_broadcast(sizes, 1_000_000), "host", "left").withColumn(
-        "part", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1))))
-    return grouped.select("host", "part", "page_id", "url", "blocks", "main").groupBy("host", "part").applyInArrow(
+    rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"),
+                        F.col("html").cast("string").alias("html")).withColumn("host", host)
+    large = checked_broadcast(rows.groupBy("host").agg(
+        F.ceil(F.count(F.lit(1)) / pages_per_group).alias("groups")).where("groups > 1"), 1_000_000)
+
+    def parsed(how: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1)))
+        return rows.join(large, "host", how).select("host", part.alias("part"), "page_id", "url", "html").mapInArrow(
+            _parse, "host string, part bigint, page_id bigint, url string, blocks array<string>, main array<boolean>")
+
+    stretches = parsed("inner").withColumn("kind", F.xxhash64("blocks")).mapInArrow(
+        _page_stretches(min_words), "host string, part bigint, kind bigint, stretch bigint")
+    shared = stretches.groupBy("host", "stretch").agg(
+        F.count_distinct("kind").alias("pages"), F.collect_set("part").alias("parts")).where(
+        F.col("pages") >= min_pages).select("host", F.explode("parts").alias("part"), "stretch")
+    return parsed("left").groupBy("host", "part").cogroup(shared.groupBy("host", "part")).applyInArrow(
         _keep_unique(min_words, min_pages), "page_id bigint, url string, text string, n_chars bigint")

@@ -26,3 +26,12 @@ def test_a_teaser_does_not_replace_the_body(spark):
     pages = [(i, f"http://h.example/{i}", f"{menu}<div>{b}</div>{teaser}") for i, b in enumerate(bodies)]
     rows = main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in rows} == {i: f"{b}\n\nRead this too" for i, b in enumerate(bodies)}
+
+
+def test_groups_of_a_large_host_share_their_boilerplate(spark):
+    bodies = [" ".join(f"p{i}w{j}" for j in range(30)) for i in range(60)]
+    note = "<div>Printed with kind permission of the daily example</div>"
+    pages = [(i, f"http://h.example/{i}", f"<div>{b}</div>{note if i % 20 == 0 else ''}") for i, b in enumerate(bodies)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    for size in (2000, 3):
+        assert {r.page_id: r.text for r in main_text(frame, pages_per_group=size).collect()} == dict(enumerate(bodies))
