@@ -1,10 +1,10 @@
 """Interleave sources in proportion to target weights.
 
-Documents of a source form blocks.  A source of weight ``w`` owes its block ``i`` (from 0)
-in the slots from ``floor(i / w)`` to before ``ceil((i + 1) / w)``.  Giving each slot to
-the released block with the earliest deadline keeps every source less than one block from its target
-share at any point (Pfair scheduling).  Weights are rounded to whole slots of a period, after which
-the schedule repeats, so one period serves any number of blocks.
+Documents of a source form blocks, and each block gets a slot.  Sources are joined in pairs, lightest first, to a
+binary tree.  At each node the first branch has ``round(t * w)`` of the node's first ``t`` slots, where ``w`` is its
+share of the node's weight, and the other branch has the rest.  So a source's place follows from its block's
+number alone, and its distance from the target share does not grow with the input: at most one block with up to
+three sources, always less than two.
 """
 
 from __future__ import annotations
@@ -18,40 +18,43 @@ from pyspark.sql import functions as F
 
 from caudal.session import checkpoint_root
 
-PERIOD = 1000
+WEIGHT_UNITS = 10**15
+LEAST_UNITS = 10**6
 BLOCK_DOCS = 64
 SHARD_DOCS = 4096
 MAX_SHARD_BITS = 16
 MAX_RANGES = 100_000
 
 
-def slots_per_period(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole slots for each source, at least one, by largest remainder; the period grows with many sources."""
-    names = sorted(weights)
-    period = max(period, 4 * len(names))
-    total = sum(weights.values())
-    exact = {s: weights[s] / total * (period - len(names)) for s in names}
-    out = {s: 1 + int(exact[s]) for s in names}
-    for s in sorted(names, key=lambda s: int(exact[s]) - exact[s])[: period - sum(out.values())]:
-        out[s] += 1
-    return out
-
-
-def period_schedule(slots: dict[str, int]) -> list[tuple[str, int, int]]:
-    """(source, block, slot) of one period: earliest deadline first among released blocks."""
-    period = sum(slots.values())
-    waiting = [(0, s, 0) for s in sorted(slots)]
-    ready: list[tuple[int, str, int]] = []
-    out = []
-    for now in range(period):
-        while waiting and waiting[0][0] <= now:
-            _, s, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(i + 1) * period // slots[s]), s, i))
-        _, s, i = heapq.heappop(ready)
-        out.append((s, i, now))
-        if i + 1 < slots[s]:
-            heapq.heappush(waiting, ((i + 1) * period // slots[s], s, i + 1))
-    return out
+def slot_paths(weights: dict[str, float]) -> dict[str, list[tuple[int, int, int]]]:
+    """For each source the nodes from its leaf up: own weight, the parent's, and 1 for a first branch or 0.
+
+    Weights are whole units, so that slots never collide; a source without weight gets a few, as its rows stay too.
+    """
+    total = sum(weights.values()) or 1
+    nodes = [(max(LEAST_UNITS, round(w / total * WEIGHT_UNITS)), i, [s]) for i, (s, w) in enumerate(sorted(weights.items()))]
+    heapq.heapify(nodes)
+    paths: dict[str, list[tuple[int, int, int]]] = {s: [] for s in weights}
+    while len(nodes) > 1:
+        light, heavy = heapq.heappop(nodes), heapq.heappop(nodes)
+        whole = light[0] + heavy[0]
+        for first, (own, _, names) in enumerate((light, heavy)):
+            for s in names:
+                paths[s].append((own, whole, first))
+        heapq.heappush(nodes, (whole, heavy[1], light[2] + heavy[2]))
+    return paths
+
+
+def slot_of(block: int, path: list[tuple[int, int, int]]) -> int:
+    """The slot of a source's block (both from 0)."""
+    for own, whole, first in path:
+        block = ((2 * block + 1) * whole - first) // (2 * own)
+    return block
+
+
+# ``slot_of`` in SQL; whole rounds of a node are taken out first, which keeps the product within 38 digits.
+SLOT = """aggregate(_path, _block, (t, e) -> (t div e.own) * e.whole + (cast(2 * (t % e.own) + 1 as decimal(17, 0))
+    * cast(e.whole as decimal(17, 0)) - e.first) div (2 * e.own))"""
 
 
 class _Mixture:
@@ -76,22 +79,20 @@ class _Mixture:
             share = {s: float(k) ** flatten for s, k in sizes.items()}
         else:
             share = {s: weights.get(s, min(weights.values())) for s in sizes}
-        slots = slots_per_period(share) if sizes else {}
-        table = json.dumps([{"_source": s, "_turn": i, "_slot": t, "_turns": slots[s]} for s, i, t in period_schedule(slots)])
-        self.schedule = docs.sparkSession.range(1).select(F.inline(F.from_json(
-            F.lit(table), "array<struct<_source string, _turn bigint, _slot bigint, _turns bigint>>")))
-        self.period, self.block_docs = sum(slots.values()), block_docs
+        table = json.dumps([{"_source": s, "_path": [{"own": o, "whole": w, "first": f} for o, w, f in path]}
+                            for s, path in slot_paths(share).items()])
+        self.paths = docs.sparkSession.range(1).select(F.inline(F.from_json(
+            F.lit(table), "array<struct<_source string, _path array<struct<own bigint, whole bigint, first int>>>>")))
+        self.block_docs = block_docs
         before = Window.partitionBy("_source").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
         self.first = shards.select("_source", "_shard", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
 
     def placed(self, rows: DataFrame, number: Column) -> DataFrame:
         """``rows`` with ``mix_slot`` and ``mix_order`` of the row that has this number (from 0) in its source."""
-        turns = self.schedule.select("_source", "_turns").distinct()
-        numbered = (rows.withColumn("_i", number).join(F.broadcast(turns), "_source")
-                    .withColumn("_block", F.expr(f"_i div {self.block_docs}")).withColumn("_turn", F.expr("_block % _turns")))
-        slot = F.expr(f"(_block div _turns) * {self.period} + _slot")
-        return numbered.join(F.broadcast(self.schedule.drop("_turns")), ["_source", "_turn"]).select(
-            *rows.columns, "_i", slot.alias("mix_slot"), (slot * self.block_docs + F.col("_i") % self.block_docs).alias("mix_order"))
+        numbered = rows.withColumn("_i", number).join(F.broadcast(self.paths), "_source").withColumn(
+            "_block", F.expr(f"_i div {self.block_docs}")).withColumn("mix_slot", F.expr(SLOT))
+        order = F.col("mix_slot") * self.block_docs + F.col("_i") % self.block_docs
+        return numbered.select(*rows.columns, "_i", "mix_slot", order.alias("mix_order"))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.5,
