@@ -11,9 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caudal.llm.clustering import centroid_clusters
 from caudal.llm.decontamination import benchmark_overlaps
+from caudal.llm.divergence import source_divergence
 from caudal.llm.html_text import main_text
 from caudal.llm.language import identify_language, train_language_model
+from caudal.llm.licenses import scan_licenses
 from caudal.llm.mixing import mix_sources
 from caudal.llm.near_duplicates import near_duplicate_groups
 from caudal.llm.quality import judge_quality, train_line_labeller
@@ -103,3 +106,18 @@ def run_token_files(spark: SparkSession, root: str, tokenizer: str | None = None
     """Encode every document, write the ids to token files and read the files back."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     return read_token_files(write_token_files(_table(spark, root, "documents"), tokenizer))
+
+
+def run_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every usable embedding, with its distance and the sums of its cluster."""
+    return centroid_clusters(_table(spark, root, "embeddings"))
+
+
+def run_source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ from each other and from the language."""
+    return source_divergence(_table(spark, root, "documents"))
+
+
+def run_license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses that every document names."""
+    return scan_licenses(_table(spark, root, "documents"))
