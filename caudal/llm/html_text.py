@@ -12,6 +12,7 @@ blocks that such stretches cover go, unique runs stay.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -24,7 +25,9 @@ from caudal.llm.steps import prepared
 from caudal.llm.textvec import Words, text_chunks, windows, words
 from caudal.operators.ranking import checked_broadcast
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# A tag ends at its ">"; one that lacks it ends before the next "<", so that a broken page is read in one pass.
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/><]*)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-zA-Z][^<>]*+|<[!?][^>]*+(?:>|\Z)",
+                 re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 RAW = frozenset("script style textarea title noscript template iframe svg math".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -32,6 +35,8 @@ BLOCKS = frozenset("""address article aside blockquote body dd details div dl dt
     h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody tfoot thead tr ul""".split())
 ASIDE = frozenset("nav footer aside form button select dialog menu head".split())
 MAIN = frozenset(("article", "main"))
+# Elements that a head may hold; any other begins the body, whether or not the head was closed.
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Words in class, id or role that mark an element as not part of the article.
 BOILERPLATE = frozenset("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter
@@ -74,6 +79,7 @@ def page_blocks(html: str, kept: int = -1) -> list[tuple[str, bool]]:
     parts: list[str] = []
     # Name, role, and what the counters below were before the element.
     stack: list[tuple[str, str, int, int, int, tuple[int, int]]] = []
+    open_names: Counter[str] = Counter()
     asides = mains = tags = at = 0
     length, longest = 0, (0, -1, False)  # characters so far; of the longest main element: characters, place, hidden
 
@@ -86,6 +92,7 @@ def page_blocks(html: str, kept: int = -1) -> list[tuple[str, bool]]:
     def leave() -> str:
         nonlocal asides, mains, tags, longest
         name, role, asides, mains, tags, (place, before) = stack.pop()
+        open_names[name] -= 1
         if name in MAIN and role == "main" and not tags and length - before >= longest[0]:
             longest = length - before, place, asides > 0
         return name
@@ -100,12 +107,14 @@ def page_blocks(html: str, kept: int = -1) -> list[tuple[str, bool]]:
         name = (m[2] or "").lower()
         if not name:
             continue
+        if not m[1] and name not in HEAD and stack and stack[-1][0] == "head":
+            leave()
         if name in BLOCKS:
             end_block()
         elif name in ("br", "td", "th", "img"):
             parts.append(" ")
         if m[1]:
-            if any(name == e[0] for e in stack):
+            if open_names[name] > 0:
                 while leave() != name:
                     pass
         elif name not in VOID and not m[3].endswith("/"):
@@ -117,6 +126,7 @@ def page_blocks(html: str, kept: int = -1) -> list[tuple[str, bool]]:
                 leave()
             role = _role(name, m[3], mains > 0)
             stack.append((name, role, asides, mains, tags, (m.start(), length)))
+            open_names[name] += 1
             asides = 0 if m.start() == kept else asides + (role in ("aside", "named"))
             mains += role == "main"
             tags += role == "aside"

@@ -41,6 +41,14 @@ def _letters() -> np.ndarray:
     return table
 
 
+@lru_cache(maxsize=1)
+def _alphabetic() -> np.ndarray:
+    """Which characters are letters; a text of marks alone, such as those of emoji, has none."""
+    table = np.zeros(ALPHABET, bool)
+    table[[i for i in range(ALPHABET - 1) if unicodedata.category(chr(i))[0] == "L"] + [_RARE]] = True
+    return table
+
+
 def _characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Characters of all texts after three edge marks each, runs of other characters as one space; their rows."""
     edge = "\0" * (ORDER - 1)
@@ -65,7 +73,7 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         gram |= char[ORDER - 1 - i : len(char) - i] << _U(16 * i)
     char, row = char[ORDER - 1 :], row[ORDER - 1 :]
     real = char != _EDGE
-    return gram[real], row[real], np.bincount(row[real & (char != _SPACE)], minlength=len(texts))
+    return gram[real], row[real], np.bincount(row[_alphabetic()[char]], minlength=len(texts))
 
 
 def _runs(batch: pa.RecordBatch, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

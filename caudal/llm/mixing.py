@@ -1,10 +1,13 @@
 """Interleave sources in proportion to target weights.
 
-Documents of a source form blocks, and each block gets a slot.  Sources are joined in pairs, lightest first, to a
-binary tree.  At each node the first branch has ``round(t * w)`` of the node's first ``t`` slots, where ``w`` is its
-share of the node's weight, and the other branch has the rest.  So a source's place follows from its block's
-number alone, and its distance from the target share does not grow with the input: at most one block with up to
-three sources, always less than two.
+Documents of a source form blocks, and the mixture has a slot for each block.  A source
+with the share ``w`` should have had ``w * t`` of the first ``t`` slots.  So its block ``i``
+is released at slot ``floor(i / w)`` and due by slot ``ceil((i + 1) / w)``, and each slot
+goes to the released block that is due first.  This keeps every source less than one
+block from its target at every slot.
+
+The schedule is made for at most ``MAX_BLOCKS`` blocks and a last one for each source: larger
+tables have larger blocks.  Everything that depends on the number of documents is done by Spark.
 """
 
 from __future__ import annotations
@@ -18,43 +21,49 @@ from pyspark.sql import functions as F
 
 from caudal.session import checkpoint_root
 
-WEIGHT_UNITS = 10**15
-LEAST_UNITS = 10**6
+WEIGHT_UNITS = 10**12
 BLOCK_DOCS = 64
+MAX_BLOCKS = 100_000
 SHARD_DOCS = 4096
 MAX_SHARD_BITS = 16
 MAX_RANGES = 100_000
 
 
-def slot_paths(weights: dict[str, float]) -> dict[str, list[tuple[int, int, int]]]:
-    """For each source the nodes from its leaf up: own weight, the parent's, and 1 for a first branch or 0.
+def schedule(weights: dict[str, float], blocks: dict[str, int]) -> dict[str, list[int]]:
+    """The slots of each source's blocks, all slots from 0 on.
 
-    Weights are whole units, so that slots never collide; a source without weight gets a few, as its rows stay too.
+    When a source has no more blocks, the others share the slots anew by their weights.
+    Weights count in whole units; a source without weight gets one, as its rows stay too.
     """
     total = sum(weights.values()) or 1
-    nodes = [(max(LEAST_UNITS, round(w / total * WEIGHT_UNITS)), i, [s]) for i, (s, w) in enumerate(sorted(weights.items()))]
-    heapq.heapify(nodes)
-    paths: dict[str, list[tuple[int, int, int]]] = {s: [] for s in weights}
-    while len(nodes) > 1:
-        light, heavy = heapq.heappop(nodes), heapq.heappop(nodes)
-        whole = light[0] + heavy[0]
-        for first, (own, _, names) in enumerate((light, heavy)):
-            for s in names:
-                paths[s].append((own, whole, first))
-        heapq.heappush(nodes, (whole, heavy[1], light[2] + heavy[2]))
-    return paths
-
-
-def slot_of(block: int, path: list[tuple[int, int, int]]) -> int:
-    """The slot of a source's block (both from 0)."""
-    for own, whole, first in path:
-        block = ((2 * block + 1) * whole - first) // (2 * own)
-    return block
-
-
-# ``slot_of`` in SQL; whole rounds of a node are taken out first, which keeps the product within 38 digits.
-SLOT = """aggregate(_path, _block, (t, e) -> (t div e.own) * e.whole + (cast(2 * (t % e.own) + 1 as decimal(17, 0))
-    * cast(e.whole as decimal(17, 0)) - e.first) div (2 * e.own))"""
+    units = {s: max(1, round(weights[s] / total * WEIGHT_UNITS)) for s in blocks}
+    left = {s: n for s, n in blocks.items() if n}
+    slots: dict[str, list[int]] = {s: [] for s in blocks}
+    start = 0
+    while left:
+        start = _phase(start, {s: units[s] for s in left}, left, slots)
+        left = {s: blocks[s] - len(slots[s]) for s in left if blocks[s] > len(slots[s])}
+    return slots
+
+
+def _phase(start: int, units: dict[str, int], left: dict[str, int], slots: dict[str, list[int]]) -> int:
+    """Give slots from ``start`` on until a source has no more blocks; returns the next slot."""
+    whole = sum(units.values())
+    given = dict.fromkeys(units, 0)
+    waiting = [(0, s) for s in units]  # (release, source), a heap
+    due: list[tuple[int, str]] = []  # (deadline, source) of released blocks, a heap
+    slot = 0
+    while True:
+        while waiting and waiting[0][0] <= slot:
+            _, s = heapq.heappop(waiting)
+            heapq.heappush(due, (-(-(given[s] + 1) * whole // units[s]), s))
+        _, s = heapq.heappop(due)
+        slots[s].append(start + slot)
+        given[s] += 1
+        slot += 1
+        if given[s] == left[s]:
+            return start + slot
+        heapq.heappush(waiting, (given[s] * whole // units[s], s))
 
 
 class _Mixture:
@@ -64,14 +73,15 @@ class _Mixture:
     each is numbered in shards, which are ranges of that hash.
     """
 
-    def __init__(self, docs: DataFrame, weights: dict[str, float] | None, flatten: float, block_docs: int) -> None:
+    def __init__(self, docs: DataFrame, columns: list[str], weights: dict[str, float] | None, flatten: float,
+                 block_docs: int) -> None:
         name = F.coalesce(F.col("source").cast("string"), F.lit(""))
         if weights is not None:
             name = F.when(name.isin(*weights), name).otherwise("")
-        kept = [c for c in docs.columns if c not in ("mix_slot", "mix_order")]
         self.n = docs.select(F.count(F.lit(1))).first()[0]
+        self.block_docs = max(block_docs, -(-self.n // MAX_BLOCKS))
         bits = min(MAX_SHARD_BITS, max(4, math.ceil(math.log2(max(1, self.n / SHARD_DOCS)))))
-        self.rows = docs.select(F.struct(*kept).alias("row"), name.alias("_source"), F.xxhash64("doc_id").alias("_hash")).withColumn(
+        self.rows = docs.select(F.struct(*columns).alias("row"), name.alias("_source"), F.xxhash64("doc_id").alias("_hash")).withColumn(
             "_shard", F.shiftright("_hash", 64 - bits))
         shards = self.rows.groupBy("_source", "_shard").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
         sizes = {r["_source"]: r["n"] for r in shards.groupBy("_source").agg(F.sum("_n").alias("n")).collect()}
@@ -79,18 +89,17 @@ class _Mixture:
             share = {s: float(k) ** flatten for s, k in sizes.items()}
         else:
             share = {s: weights.get(s, min(weights.values())) for s in sizes}
-        table = json.dumps([{"_source": s, "_path": [{"own": o, "whole": w, "first": f} for o, w, f in path]}
-                            for s, path in slot_paths(share).items()])
-        self.paths = docs.sparkSession.range(1).select(F.inline(F.from_json(
-            F.lit(table), "array<struct<_source string, _path array<struct<own bigint, whole bigint, first int>>>>")))
-        self.block_docs = block_docs
+        slots = schedule(share, {s: -(-k // self.block_docs) for s, k in sizes.items()})
+        table = json.dumps([{"_source": s, "_slots": found} for s, found in slots.items()])
+        self.slots = docs.sparkSession.range(1).select(
+            F.inline(F.from_json(F.lit(table), "array<struct<_source string, _slots array<int>>>")))
         before = Window.partitionBy("_source").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
         self.first = shards.select("_source", "_shard", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
 
     def placed(self, rows: DataFrame, number: Column) -> DataFrame:
         """``rows`` with ``mix_slot`` and ``mix_order`` of the row that has this number (from 0) in its source."""
-        numbered = rows.withColumn("_i", number).join(F.broadcast(self.paths), "_source").withColumn(
-            "_block", F.expr(f"_i div {self.block_docs}")).withColumn("mix_slot", F.expr(SLOT))
+        slot = F.element_at("_slots", (F.expr(f"_i div {self.block_docs}") + 1).cast("int")).cast("long")
+        numbered = rows.withColumn("_i", number).join(F.broadcast(self.slots), "_source").withColumn("mix_slot", slot)
         order = F.col("mix_slot") * self.block_docs + F.col("_i") % self.block_docs
         return numbered.select(*rows.columns, "_i", "mix_slot", order.alias("mix_order"))
 
@@ -101,12 +110,14 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
 
     ``docs`` needs ``doc_id`` and ``source``.  ``weights`` names every source's share; without it, a source weighs
     its number of documents to the power ``flatten``.  Every row is kept once: when a source has run out,
-    its slots stay empty and the others go on in their proportions.  Within a source the order is a fixed
-    shuffle by a hash of doc_id.  Null sources count as one source, as do sources that ``weights`` leaves out
-    (their weight is the smallest given).  Columns of ``docs`` with these two names are replaced.
+    the others go on in their proportions.  Blocks hold ``block_docs`` documents, or more where the table has over
+    ``MAX_BLOCKS`` of them.  Within a source the order is a fixed shuffle by a hash of doc_id.  Null sources
+    count as one source, as do sources that ``weights`` leaves out (their weight is the smallest given).  Columns of
+    ``docs`` with these two names are replaced.  Repeated rows and null ids are placed like others; an empty table
+    gives none.
     """
     checkpoint_root(docs.sparkSession)
-    mixture = _Mixture(docs, weights, flatten, block_docs)
+    mixture = _Mixture(docs, [c for c in docs.columns if c not in ("mix_slot", "mix_order")], weights, flatten, block_docs)
     within = Window.partitionBy("_source", "_shard").orderBy("_hash", "row.doc_id")
     rows = mixture.rows.withColumn("_at", F.row_number().over(within) - 1).join(F.broadcast(mixture.first), ["_source", "_shard"])
     return mixture.placed(rows, F.col("_first") + F.col("_at")).select("row.*", "mix_slot", "mix_order")
@@ -121,11 +132,11 @@ def mixed_documents(docs: DataFrame, weights: dict[str, float] | None = None, fl
     Rows that repeat a doc_id stay in one range.
     """
     checkpoint_root(docs.sparkSession)
-    mixture = _Mixture(docs, weights, flatten, block_docs)
+    mixture = _Mixture(docs, docs.columns, weights, flatten, block_docs)
     by_hash = Window.partitionBy("_source", "_shard").orderBy("_hash")
     hashes = mixture.rows.select("_source", "_shard", "_hash").withColumn("_at", F.rank().over(by_hash) - 1)
     places = mixture.placed(hashes.join(F.broadcast(mixture.first), ["_source", "_shard"]), F.col("_first") + F.col("_at"))
-    width = max(block_docs, mixture.n // MAX_RANGES)
+    width = max(mixture.block_docs, mixture.n // MAX_RANGES)
     ranges = places.groupBy("_source", "_shard", F.expr(f"mix_order div {width}").alias("_range")).agg(
         F.min("_hash").alias("_from"), F.min("_i").alias("_first"))
     ranges = ranges.groupBy("_source", "_shard").agg(

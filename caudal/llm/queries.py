@@ -60,7 +60,7 @@ def run_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     labels = _table(spark, root, "labels").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(8000)
-    labelled = docs.join(F.broadcast(sample), "doc_id").select(
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
         "doc_id", "text", *[((F.col("toxic") == 1) & F.lower("text").rlike(rf"\b({terms})\b")).cast("int").alias(name)
                             for name, terms in (("insult", INSULTS), ("contempt", CONTEMPT))], "toxic")
     chain = train_toxicity_chain(labelled, ["insult", "contempt", "toxic"])

@@ -1,5 +1,7 @@
 """Main text of pages made up for the tests."""
 
+import time
+
 import pytest
 
 from caudal.llm.html_text import main_text, page_blocks
@@ -35,3 +37,21 @@ def test_groups_of_a_large_host_share_their_boilerplate(spark):
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     for size in (2000, 3):
         assert {r.page_id: r.text for r in main_text(frame, pages_per_group=size).collect()} == dict(enumerate(bodies))
+
+
+@pytest.mark.parametrize("html", [
+    "<html><head><title>t</title><body><article>The story</article>",
+    "<head><meta charset=utf-8><link rel=x><article>The story",
+    "<head><title>t</title></head><main>The story<a href='x</main>",
+])
+def test_unclosed_elements_keep_the_story(html):
+    assert page_blocks(html) == [("The story", True)]
+
+
+@pytest.mark.parametrize("html", [
+    "<a " * 100_000, "<a \"'" * 60_000, "<!x" * 100_000, "<div>" * 60_000 + "</p>" * 60_000, "<div title=\"" + "<p>" * 80_000,
+])
+def test_broken_pages_take_no_longer_than_others(html):
+    started = time.process_time()
+    page_blocks(html)
+    assert time.process_time() - started < 5
