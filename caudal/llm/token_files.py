@@ -38,7 +38,8 @@ from caudal.session import new_run_dir
 CHUNK_IDS = 1 << 16
 MAGIC = b"IDPLANE1"
 TAIL = struct.Struct("<5Q8s")
-MAX_WORDS, MAX_PIECES = 250_000, 1_000_000
+# What a worker remembers, some 20 MB at most: this many words and pieces of up to LONGEST characters.
+REMEMBERED, LONGEST = 50_000, 40
 _MARKS = ".,;:!?&%$#*()|"
 _CASED = frozenset("Σİ")  # Python lowers these by context or to two characters
 _PROBES = ("A plain test.", "don't | mix&&& 12 it's", "Él niño, über, ça!", "x-y <a>b</a> 3.5%% ..!", "a\tb\r\nc  d")
@@ -68,7 +69,7 @@ class Encoder:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker on each core
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {"": b""}
+        self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         self.wordwise = False
         if self.tokenizer.pre_tokenizer and self.tokenizer.normalizer:
@@ -90,13 +91,12 @@ class Encoder:
             return b"".join([known[w] for w in words])
         except KeyError:
             pass
-        if len(known) > MAX_WORDS:
-            known.clear()
-            known[""] = b""
+        found = []
         for w in words:
-            if w not in known:
-                known[w] = self._word(w)
-        return b"".join([known[w] for w in words])
+            if (ids := known.get(w)) is None:
+                ids = _remember(known, w, self._word(w))
+            found.append(ids)
+        return b"".join(found)
 
     def _word(self, word: str) -> bytes:
         core = word.rstrip(_MARKS)
@@ -107,12 +107,20 @@ class Encoder:
 
     def _piece(self, piece: str) -> bytes:
         if (found := self.pieces.get(piece)) is None:
-            if len(self.pieces) > MAX_PIECES:
-                self.pieces.clear()
-            found = self.pieces[piece] = np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
+            found = _remember(self.pieces, piece, ids)
         return found
 
 
+def _remember(known: dict[str, bytes], text: str, ids: bytes) -> bytes:
+    """Keep the ids of a short text; a full memory starts anew, as frequent texts soon return."""
+    if len(text) <= LONGEST:
+        if len(known) >= REMEMBERED:
+            known.clear()
+        known[text] = ids
+    return ids
+
+
 _encoders: dict[str, Encoder] = {}
 
 
