@@ -9,6 +9,9 @@ applied in a fixed order and the first failure is the outcome.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,8 @@ from caudal.schema import PRIMARY_KEYS, ROLE_READER, SCHEMAS
 from caudal.sources.tables import Tables
 
 OK = "ok"
+# Up to this many changed keys are sent to the table's rows; more are shuffled with them.
+FEW_KEYS = 1_000_000
 
 
 def _requests(df: DataFrame, accion: str) -> DataFrame:
@@ -30,7 +35,7 @@ def _requests(df: DataFrame, accion: str) -> DataFrame:
 
 def mark_synced(t: Tables, acks: DataFrame, as_of) -> DataFrame:
     """Readings acknowledged by a device become synced with ``updated_at`` = as_of (idempotent)."""
-    acked = acks.select("lectura_id").distinct().withColumn("_ack", F.lit(True))
+    acked = checked_broadcast(acks.select("lectura_id").distinct().withColumn("_ack", F.lit(True)), FEW_KEYS)
     j = t.lecturas.join(acked, "lectura_id", "left")
     hit = F.col("_ack").isNotNull()
     cols = [F.when(hit, F.lit(True)).otherwise(F.col("sincronizado")).alias("sincronizado")
@@ -64,7 +69,8 @@ def resolve_outcomes(t: Tables, requests: DataFrame) -> DataFrame:
 
 def resolve_alerts(t: Tables, outcomes: DataFrame) -> DataFrame:
     """``alertas`` with ``resuelta`` true for alerts that have at least one allowed request."""
-    ok = outcomes.where(F.col("estado") == OK).select("alerta_id").distinct().withColumn("_ok", F.lit(True))
+    ok = checked_broadcast(
+        outcomes.where(F.col("estado") == OK).select("alerta_id").distinct().withColumn("_ok", F.lit(True)), FEW_KEYS)
     j = t.alertas.join(ok, "alerta_id", "left")
     return j.select(*[F.when(F.col("_ok").isNotNull(), F.lit(True)).otherwise(F.col("resuelta")).alias("resuelta")
                       if c == "resuelta" else F.col(c) for c in t.alertas.columns])
@@ -453,12 +459,26 @@ def _meter_patch_round(req: DataFrame, meters: DataFrame, ok: DataFrame) -> Data
     j = req.join(owner_now, "seq", "left").join(taken, "seq", "left")
     estado = (F.when(~F.col("_found"), F.lit("not_found"))
               .when(~(is_admin_role("submitter_role") | owns("_owner_now", "submitter_id")), F.lit("forbidden"))
-              .when(F.size("set_fields") == 0, F.lit("empty_patch"))
+              .when(~F.col("_sets_any"), F.lit("empty_patch"))
               .when(F.col("_taken").isNotNull(), F.lit("serial_taken"))
               .otherwise(F.lit(OK)))
     return j.select("seq", estado.alias("estado"), (estado == OK).alias("ok"))
 
 
+def meter_patch_fields() -> dict[str, Column]:
+    """Which of the named fields a meter patch sets: serial and location unless null or empty
+    (spaces are text), activo, and the owner for admins only."""
+    def named(field: str) -> Column:
+        return F.coalesce(F.array_contains("set_fields", field), F.lit(False))
+
+    return {
+        "serial": named("serial") & ~is_empty("serial"),
+        "ubicacion": named("ubicacion") & ~is_empty("ubicacion"),
+        "user_id": named("user_id") & F.coalesce(is_admin_role("submitter_role"), F.lit(False)),
+        "activo": named("activo"),
+    }
+
+
 def update_meter_outcomes(t: Tables, requests: DataFrame) -> DataFrame:
     """Meter patches applied one at a time in ``seq`` order; the outcome of every request.
 
@@ -474,13 +494,14 @@ def update_meter_outcomes(t: Tables, requests: DataFrame) -> DataFrame:
     from caudal.session import checkpoint_root
 
     checkpoint_root(spark)
+    fields = meter_patch_fields()
     meters = t.medidores.select("medidor_id", "serial", "user_id")
     req = (_requests(requests, "actualizar")
            .join(meters.select("medidor_id", F.lit(True).alias("_found")), "medidor_id", "left")
            .select("seq", "medidor_id", "submitter_id", "submitter_role", "serial", "ubicacion", "user_id",
                    "activo", "set_fields", F.coalesce("_found", F.lit(False)).alias("_found"))
-           .withColumn("_sets_serial", F.array_contains("set_fields", "serial") & ~is_blank("serial"))
-           .withColumn("_sets_owner", F.array_contains("set_fields", "user_id") & is_admin_role("submitter_role"))
+           .withColumns({"_sets_serial": fields["serial"], "_sets_owner": fields["user_id"],
+                         "_sets_any": reduce(or_, fields.values())})
            .checkpoint(eager=True))
     statuses = req.select("seq", F.lit(OK).alias("estado"), F.col("_found").alias("ok")).checkpoint(eager=True)
     while True:
@@ -495,15 +516,9 @@ def update_meter_outcomes(t: Tables, requests: DataFrame) -> DataFrame:
 
 
 def update_meters(t: Tables, outcomes: DataFrame, as_of) -> DataFrame:
-    """Apply allowed meter patches: non-blank serial and location, activo, and owner (admins only)."""
+    """Apply the allowed meter patches."""
     ok = outcomes.where(F.col("estado") == OK)
-    fields = {
-        "serial": F.array_contains("set_fields", "serial") & ~is_blank("serial"),
-        "ubicacion": F.array_contains("set_fields", "ubicacion") & ~is_blank("ubicacion"),
-        "user_id": F.array_contains("set_fields", "user_id") & is_admin_role("submitter_role"),
-        "activo": F.array_contains("set_fields", "activo"),
-    }
-    return patch_rows(t.medidores, "medidor_id", ok, fields, as_of, touched=ok)
+    return patch_rows(t.medidores, "medidor_id", ok, meter_patch_fields(), as_of, touched=ok)
 
 
 def duplicate_readings(t: Tables) -> DataFrame:

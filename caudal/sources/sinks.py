@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,3 +103,14 @@ def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once and continue from the written copy (cuts lineage, no recompute)."""
     write_parquet(df, path)
     return spark.read.parquet(path)
+
+
+def read_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet dataset at ``path``; None only where nothing was written yet."""
+    try:
+        df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+    return df

@@ -9,6 +9,8 @@ and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -57,28 +59,54 @@ def scan_table(spark: SparkSession, root: str, name: str, path: str | None = Non
 
 
 class Tables:
-    """Lazy, cached typed scans of every table under one folder."""
+    """Lazy, cached typed scans of every table under one folder.
+
+    ``appended`` names files written by earlier runs that add to a table; ``files`` names all files
+    and folders that form a table, instead of the one under the folder.
+    """
 
-    def __init__(self, spark: SparkSession, root, appended: dict[str, tuple[str, ...]] | None = None):
+    def __init__(self, spark: SparkSession, root, appended: Mapping[str, Sequence[str]] | None = None,
+                 files: Mapping[str, Sequence[str]] | None = None):
         self.spark = spark
         self.root = str(root)
-        self.appended = dict(appended or {})
+        self._files = {name: list(paths) for name, paths in (files or {}).items()}
+        for name, paths in (appended or {}).items():
+            self._files[name] = [*self.files(name), *paths]
         self._cache: dict[str, DataFrame] = {}
 
+    def files(self, name: str) -> list[str]:
+        """The files and folders that form ``name``."""
+        return self._files.get(name) or [table_path(self.root, name)]
+
     def table(self, name: str) -> DataFrame:
-        """The stored files of ``name`` plus any appended files given for it."""
+        """The rows of ``name``."""
         if name not in self._cache:
-            self._cache[name] = scan_table(self.spark, self.root, name,
-                                           extra_paths=tuple(self.appended.get(name, ())))
+            first, *more = self.files(name)
+            self._cache[name] = scan_table(self.spark, self.root, name, path=first, extra_paths=tuple(more))
         return self._cache[name]
 
+    def _copy(self) -> "Tables":
+        other = Tables(self.spark, self.root, files=self._files)
+        other._cache = dict(self._cache)
+        return other
+
     def override(self, name: str, df: DataFrame) -> "Tables":
         """A copy whose ``name`` table is ``df`` (for jobs that chain table versions)."""
-        other = Tables(self.spark, self.root, self.appended)
-        other._cache = dict(self._cache)
+        other = self._copy()
         other._cache[name] = df
         return other
 
+    def stored_as(self, name: str, files: Sequence[str]) -> "Tables":
+        """A copy whose ``name`` table is formed by ``files``."""
+        other = self._copy()
+        other._files[name] = list(files)
+        other._cache.pop(name, None)
+        return other
+
+    def plus(self, name: str, path: str) -> "Tables":
+        """A copy whose ``name`` table also has the rows written to ``path``."""
+        return self.stored_as(name, [*self.files(name), path])
+
     zonas = property(lambda self: self.table("zonasrurales"))
     usuarios = property(lambda self: self.table("usuarios"))
     medidores = property(lambda self: self.table("medidores"))

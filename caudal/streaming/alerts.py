@@ -1,103 +1,38 @@
-"""Continuous alerting: judge readings as they arrive, keeping each meter's five latest as state.
+"""Continuous alerting: judge readings as they arrive.
 
-The arrival-time baseline ("the five greatest (fecha, lectura_id) stored so
-far") is not a window frame, and row frames are refused on streams, so each
-meter keeps its current top five as keyed state
-(``applyInPandasWithState``).  The state never expires: the baseline has no
-age limit and late, back-dated readings are judged, never dropped, so no
-watermark is used.  Within a micro-batch a meter's rows are folded in
-``lectura_id`` (arrival) order, so the output does not depend on batch sizes.
-The file sink and the checkpoint make restarts exactly-once.
+The arrival-time baseline of a reading is the meter's five greatest (fecha, lectura_id)
+stored so far.  Each micro-batch is judged by the rules of the batch job.  It keeps the five newest
+of its own readings of each meter; those of all earlier micro-batches together hold each
+meter's current five, so the stored history is never read again.  There is no lateness limit:
+back-dated readings are judged like others, and the kept readings never expire.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql import functions as F
 
-from caudal.operators.alerts import (
-    BASELINE_SIZE,
-    CHANGE_MIN_ROWS,
-    HIGH_MESSAGE,
-    HIGH_THRESHOLD,
-    SUDDEN_MESSAGE,
-    ZERO_MESSAGE,
-    ZERO_MIN_MEAN,
-)
-from caudal.schema import ALERT_HIGH, ALERT_SUDDEN, ALERT_ZERO
-from caudal.session import ship_package
+from caudal.operators.alerts import alerts_for_new_readings, newest_readings
+from caudal.sources.sinks import read_written
 
-ALERT_OUTPUT = StructType([
-    StructField("lectura_id", LongType()),
-    StructField("tipo", StringType()),
-    StructField("mensaje", StringType()),
-    StructField("fecha", TimestampNTZType()),
-    StructField("resuelta", BooleanType()),
-])
-# Top rows of a meter: (fecha in microseconds, lectura_id, valor in hundredths), greatest first.
-TOP_STATE = StructType([StructField("top", ArrayType(ArrayType(LongType())))])
+ALERTS = "lectura_id bigint, tipo string, mensaje string, fecha timestamp_ntz, resuelta boolean"
+NEWEST = "lectura_id bigint, medidor_id bigint, fecha timestamp_ntz, valor decimal(10,2), epoch bigint"
 
 
-def _plain(value: Decimal) -> str:
-    text = format(value, "f")
-    if "." in text:
-        text = text.rstrip("0").rstrip(".")
-    return text
+def alert_batch_writer(medidores: DataFrame, out: str) -> Callable[[DataFrame, int], None]:
+    """A function that judges a micro-batch of readings (ids above all earlier ones) and writes its
+    alerts to ``out/alerts``; only readings of meters in the static ``medidores`` count."""
 
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        new = batch.join(medidores.select("medidor_id"), "medidor_id", "left_semi")
+        newest = read_written(spark, f"{out}/newest", NEWEST)
+        if newest is None:
+            newest = spark.createDataFrame([], NEWEST)
+        earlier = newest.where(F.col("epoch") < epoch).drop("epoch")
+        alerts_for_new_readings(earlier, new).write.mode("overwrite").parquet(f"{out}/alerts/epoch={epoch}")
+        newest_readings(new).write.mode("overwrite").parquet(f"{out}/newest/epoch={epoch}")
 
-def judge_value(value: Decimal, n: int, s: int) -> list[tuple[str, str]]:
-    """The alerts a value gets against a baseline of ``n`` rows summing to ``s`` hundredths."""
-    v = int(value * 100)
-    out = []
-    if v > HIGH_THRESHOLD * 100:
-        out.append((ALERT_HIGH, HIGH_MESSAGE + _plain(value)))
-    if v == 0 and s > ZERO_MIN_MEAN * 100 * n:
-        out.append((ALERT_ZERO, ZERO_MESSAGE))
-    gap = abs(n * v - s)
-    if n >= CHANGE_MIN_ROWS and s > 0 and 2 * gap > s:
-        percent = (200 * gap + s) // (2 * s)
-        out.append((ALERT_SUDDEN, f"{SUDDEN_MESSAGE[0]}{percent}{SUDDEN_MESSAGE[1]}"))
-    return out
-
-
-def _micros(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-def judge_meter(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one meter's new readings (in id order) into its top-five state and emit alerts."""
-    top = [tuple(x) for x in state.get[0]] if state.exists else []
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("lectura_id")
-    out = []
-    for r in rows.itertuples(index=False):
-        value = Decimal(r.valor)
-        top.append((_micros(r.fecha), int(r.lectura_id), int(value * 100)))
-        top = sorted(top, reverse=True)[:BASELINE_SIZE]
-        n, s = len(top), sum(x[2] for x in top)
-        for tipo, mensaje in judge_value(value, n, s):
-            out.append((int(r.lectura_id), tipo, mensaje, r.created_at, False))
-    state.update(([list(x) for x in top],))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in ALERT_OUTPUT.fields])
-
-
-def alert_stream(readings: DataFrame, medidores: DataFrame) -> DataFrame:
-    """Alerts of a readings stream (only readings of meters in the static ``medidores``)."""
-    ship_package(readings.sparkSession)
-    known = readings.join(medidores.select("medidor_id"), "medidor_id")
-    return known.select("medidor_id", "lectura_id", "fecha", "valor", "created_at").groupBy(
-        "medidor_id").applyInPandasWithState(
-        judge_meter, ALERT_OUTPUT, TOP_STATE, "append", GroupStateTimeout.NoTimeout)
+    return write

@@ -11,10 +11,6 @@ from helpers import frame, tables
 AS_OF = "2025-01-01 00:00:00"
 
 
-def _blank(text):
-    return text is None or text.strip() == ""
-
-
 def fold(meters, requests):
     state = {m["medidor_id"]: dict(m) for m in meters}
     outcomes = {}
@@ -23,27 +19,19 @@ def fold(meters, requests):
             continue
         m = state.get(r["medidor_id"])
         admin = r["submitter_role"] == "admin"
-        fields = r["set_fields"] or []
+        sets = {f: r[f] for f in r["set_fields"] or []
+                if f == "activo" or f == "user_id" and admin or f in ("serial", "ubicacion") and r[f]}
         if m is None:
             outcomes[r["seq"]] = "not_found"
         elif not admin and (m["user_id"] is None or m["user_id"] != r["submitter_id"]):
             outcomes[r["seq"]] = "forbidden"
-        elif not fields:
+        elif not sets:
             outcomes[r["seq"]] = "empty_patch"
-        elif "serial" in fields and not _blank(r["serial"]) and any(
-                o["serial"] == r["serial"] for k, o in state.items() if k != r["medidor_id"]):
+        elif "serial" in sets and any(o["serial"] == r["serial"] for k, o in state.items() if k != r["medidor_id"]):
             outcomes[r["seq"]] = "serial_taken"
         else:
             outcomes[r["seq"]] = "ok"
-            if "serial" in fields and not _blank(r["serial"]):
-                m["serial"] = r["serial"]
-            if "ubicacion" in fields and not _blank(r["ubicacion"]):
-                m["ubicacion"] = r["ubicacion"]
-            if "activo" in fields:
-                m["activo"] = r["activo"]
-            if "user_id" in fields and admin:
-                m["user_id"] = r["user_id"]
-            m["updated_at"] = dt.datetime(2025, 1, 1)
+            m.update(sets, updated_at=dt.datetime(2025, 1, 1))
     return state, outcomes
 
 
@@ -100,3 +88,16 @@ def test_small_seq_chunks_carry_state(spark, data_dir, monkeypatch, chunk):
     monkeypatch.setattr(mt, "SEQ_CHUNK", chunk)
     test_serial_swap_chain(spark)
     check(Tables(spark, str(data_dir / "odd")))
+
+
+def test_spaces_are_text_and_a_patch_needs_a_field_left(spark):
+    def patch(seq, fields, **values):
+        return {"seq": seq, "accion": "actualizar", "submitter_role": "lector", "submitter_id": 1, "medidor_id": 1, "set_fields": fields, **values}
+
+    t = tables(spark, medidores=[{"medidor_id": 1, "serial": "A", "user_id": 1, "ubicacion": "x"}, {"medidor_id": 2, "serial": " ", "user_id": 1}],
+               meter_requests=[patch(1, ["serial"], serial=" "), patch(2, ["ubicacion"], ubicacion="  "), patch(3, ["serial", "user_id"], serial="", user_id=9),
+                               patch(4, ["serial"], serial="   ")])
+    outcomes = mt.update_meter_outcomes(t, t.meter_requests)
+    assert {r.seq: r.estado for r in outcomes.collect()} == {1: "serial_taken", 2: "ok", 3: "empty_patch", 4: "ok"}
+    meter = mt.update_meters(t, outcomes, AS_OF).where("medidor_id = 1").first()
+    assert (meter.serial, meter.ubicacion, meter.user_id) == ("   ", "  ", 1)
