@@ -1,8 +1,9 @@
 """Maintenance runs: each writes its request outcomes and the table change, and returns the result.
 
 Inserts write only the new rows (``<run>/<table>`` holds the appended files; the
-table after the run is the stored files plus these).  Updates write the new
-version of the table, since Parquet files cannot be changed in place.
+table after the run is the stored files plus these).  Acknowledgements and resolved
+alerts usually touch few files of a table, so only these are written anew; other updates
+write the whole new version, since Parquet files cannot be changed in place.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from caudal.operators import maintenance as mt
 from caudal.session import new_run_dir
 from caudal.sources.sinks import conform, stage, write_parquet
+from caudal.sources.table_log import rewrite_changed_files
 from caudal.sources.tables import Tables
 
 MAINTENANCE_CLOCK = "2025-01-01 00:00:00"
@@ -23,10 +25,10 @@ def _run(spark: SparkSession, root: str, job: str, out_dir: str | None) -> tuple
 
 
 def run_mark_synced(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> DataFrame:
-    """Readings after applying device acknowledgements; writes the updated table."""
+    """Readings after applying device acknowledgements; writes the files anew that hold acknowledged readings."""
     t, run = _run(spark, root, "mark_synced", out_dir)
-    table = stage(spark, mt.mark_synced(t, t.sync_acks, as_of), f"{run}/lecturas")
-    return table.select("lectura_id", "sincronizado", "updated_at")
+    after = rewrite_changed_files(t, "lecturas", t.sync_acks, lambda part: mt.mark_synced(part, t.sync_acks, as_of), f"{run}/lecturas")
+    return after.lecturas.select("lectura_id", "sincronizado", "updated_at")
 
 
 def run_record_logins(spark, root, out_dir=None) -> DataFrame:
@@ -37,11 +39,12 @@ def run_record_logins(spark, root, out_dir=None) -> DataFrame:
 
 
 def run_resolve_alerts(spark, root, out_dir=None) -> DataFrame:
-    """Alerts after allowed resolve requests; writes outcomes and the updated table."""
+    """Alerts after allowed resolve requests; writes outcomes, and the files anew that hold resolved alerts."""
     t, run = _run(spark, root, "resolve_alerts", out_dir)
     outcomes = stage(spark, mt.resolve_outcomes(t, t.alert_requests), f"{run}/outcomes")
-    table = stage(spark, mt.resolve_alerts(t, outcomes), f"{run}/alertas")
-    return table.select("alerta_id", "resuelta")
+    after = rewrite_changed_files(t, "alertas", outcomes.where(F.col("estado") == mt.OK),
+                                  lambda part: mt.resolve_alerts(part, outcomes), f"{run}/alertas")
+    return after.alertas.select("alerta_id", "resuelta")
 
 
 def run_create_manual_alerts(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> DataFrame:

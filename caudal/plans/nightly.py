@@ -6,12 +6,15 @@ requests, backfill any missing rule alerts, then rebuild the report and
 dashboard tables from the new versions.  Every step writes a new table version
 under the run folder and the next step reads it back, so the lineage never
 grows across steps and a lost executor only repeats the current step.
+
+Nights build on each other through a log of table versions: each run starts from the files that
+the last one committed, and lists its own at the end.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,59 +29,75 @@ from caudal.plans.ingest import store_readings
 from caudal.schema import CENTRAL_ADMIN
 from caudal.session import new_run_dir
 from caudal.sources import sync_payloads as sp
-from caudal.sources.sinks import conform, stage
+from caudal.sources.sinks import conform, stage, write_parquet
+from caudal.sources.table_log import commit, latest_version, rewrite_changed_files
 from caudal.sources.tables import Tables
 
 NIGHTLY_CLOCK = "2025-01-01 00:00:00"
+STORED = ("zonasrurales", "usuarios", "medidores", "lecturas", "alertas", "reportes")
+# Kept beside the stored tables: each meter's newest readings, which the alerts of the next night start from.
+NEWEST = "newest readings"
 # Inputs whose rows must take effect once, with the key that names a row.
 APPLIED_ONCE = {"sync_payloads": "batch_id", "meter_requests": "seq", "user_requests": "seq", "alert_requests": "seq"}
 
 
 def run_nightly_maintenance(spark: SparkSession, root: str, as_of=NIGHTLY_CLOCK,
-                            out_dir: str | None = None, earlier_runs: Sequence[str] = ()) -> DataFrame:
+                            out_dir: str | None = None, log: str | None = None) -> DataFrame:
     """Run every maintenance step and return ``(step, table, rows, path)`` for what was written.
 
-    Each run lists the payloads and change requests that it applied under ``processed``.  Runs
-    named in ``earlier_runs`` (their folders) are not repeated: what they applied is left out.
+    ``root`` holds the night's inputs.  The stored tables come from the latest version in ``log``, a folder
+    that all nights share, and before the first commit, or without a log, from ``root`` too.  Payloads and
+    change requests that an earlier night applied are left out, should ``root`` hold them again.
     """
     run = new_run_dir(spark, "nightly", out_dir)
-    t = Tables(spark, root)
-    log: list[tuple[str, str, int, str]] = []
-    if earlier_runs:
-        for name, key in APPLIED_ONCE.items():
-            applied = spark.read.parquet(*[f"{r.rstrip('/')}/processed/{name}" for r in earlier_runs])
-            t = t.override(name, t.table(name).join(applied, key, "left_anti").select(t.table(name).columns))
+    version, files = latest_version(spark, log) if log else (0, {})
+    t = Tables(spark, root, files={name: paths for name, paths in files.items() if name in STORED})
+    steps: list[tuple[str, str, int, str]] = []
+    for name, key in APPLIED_ONCE.items():
+        if applied := files.get(f"applied {name}"):
+            inputs = t.table(name)
+            t = t.override(name, inputs.join(spark.read.parquet(*applied), key, "left_anti").select(inputs.columns))
 
     def append(step: str, name: str, rows: DataFrame) -> None:
-        """Write only the new rows of a stored table; the table continues as stored + new."""
+        """Write only the new rows of a stored table; its other files stay."""
         nonlocal t
         path = f"{run}/{step}/{name}"
-        staged = stage(spark, rows, path)
-        log.append((step, f"{name} appended", staged.count(), path))
-        t = t.override(name, t.table(name).unionByName(staged))
+        steps.append((step, f"{name} appended", stage(spark, rows, path).count(), path))
+        t = t.plus(name, path)
 
     def keep(step: str, name: str, df: DataFrame) -> DataFrame:
         nonlocal t
         path = f"{run}/{step}/{name}"
         staged = stage(spark, df, path)
-        log.append((step, name, staged.count(), path))
-        if name in ("zonasrurales", "usuarios", "medidores", "lecturas", "alertas", "reportes"):
-            t = t.override(name, staged)
+        steps.append((step, name, staged.count(), path))
+        if name in STORED:
+            t = t.stored_as(name, [path])
         return staged
 
+    def change(step: str, name: str, keys: DataFrame, update: Callable[[Tables], DataFrame]) -> None:
+        """Write the files of a stored table anew that hold one of ``keys``; its other files stay."""
+        nonlocal t
+        path = f"{run}/{step}/{name}"
+        before = t.files(name)
+        t = rewrite_changed_files(t, name, keys, update, path)
+        steps.append((step, f"{name} rewritten", spark.read.parquet(path).count() if t.files(name) != before else 0, path))
+
     # 1. Sync ingest and arrival-time alerts (appended files only; stored files are not copied).
     parsed = stage(spark, sp.parse_payloads(t.sync_payloads), f"{run}/sync/parsed")
     outcomes = stage(spark, ig.sync_outcomes(sp.payload_elements(parsed), t.medidores), f"{run}/sync/outcomes")
     keep("sync", "rejects", ig.sync_rejects(outcomes, sp.payload_rejects(parsed)))
     keep("sync", "summaries", ig.sync_batch_summary(parsed, outcomes))
     accepted = ig.accepted_sync_rows(outcomes, t.lecturas, as_of).drop("batch_id", "pos")
-    t = store_readings(spark, t, accepted, f"{run}/sync", as_of)
+    newest = files.get(NEWEST) or [write_parquet(al.newest_readings(t.lecturas), f"{run}/sync/newest_stored")]
+    t = store_readings(spark, t, accepted, f"{run}/sync", as_of, spark.read.parquet(*newest))
+    newest = [*newest, write_parquet(al.newest_readings(spark.read.parquet(f"{run}/sync/lecturas")), f"{run}/sync/newest")]
     for name in ("lecturas", "alertas"):
-        log.append(("sync", f"{name} appended", spark.read.parquet(f"{run}/sync/{name}").count(),
+        steps.append(("sync", f"{name} appended", spark.read.parquet(f"{run}/sync/{name}").count(),
                     f"{run}/sync/{name}"))
 
     # 2. Acknowledgements and logins.
-    keep("acks", "lecturas", mt.mark_synced(t, t.sync_acks, as_of))
+    acks = t.sync_acks
+    change("acks", "lecturas", acks, lambda part: mt.mark_synced(part, acks, as_of))
     keep("logins", "usuarios", mt.record_logins(t, t.login_events))
 
     # 3. Change requests.
@@ -94,7 +113,7 @@ def run_nightly_maintenance(spark: SparkSession, root: str, as_of=NIGHTLY_CLOCK,
     off = mt.deactivations_as_patches(t.user_requests.where("accion = 'desactivar'")).join(uoff.select("seq", "estado"), "seq")
     keep("users_update", "usuarios", mt.update_users(t, upd.unionByName(off, allowMissingColumns=True), as_of))
     res = keep("alerts_resolve", "outcomes", mt.resolve_outcomes(t, t.alert_requests))
-    keep("alerts_resolve", "alertas", mt.resolve_alerts(t, res))
+    change("alerts_resolve", "alertas", res.where(F.col("estado") == mt.OK), lambda part: mt.resolve_alerts(part, res))
     manual = keep("alerts_manual", "outcomes", mt.manual_alert_outcomes(t, t.alert_requests, as_of))
     append("alerts_manual", "alertas", conform(
         "alertas", manual.where(F.col("estado") == "creada").withColumn("created_at", F.col("fecha")), as_of))
@@ -113,6 +132,10 @@ def run_nightly_maintenance(spark: SparkSession, root: str, as_of=NIGHTLY_CLOCK,
     keep("dashboard", "snapshot", db.dashboard_snapshot(t, CENTRAL_ADMIN, 30, as_of))
     keep("dashboard", "fleet", db.fleet_summary(t))
     keep("checks", "constraints", mt.check_constraints(t))
+    applied = {}
     for name, key in APPLIED_ONCE.items():
         keep("processed", name, t.table(name).select(key).distinct())
-    return spark.createDataFrame(log, "step string, table string, rows bigint, path string")
+        applied[f"applied {name}"] = [*files.get(f"applied {name}", []), f"{run}/processed/{name}"]
+    if log:
+        commit(spark, log, version + 1, {**{name: t.files(name) for name in STORED}, **applied, NEWEST: newest})
+    return spark.createDataFrame(steps, "step string, table string, rows bigint, path string")

@@ -2,9 +2,13 @@
 
 import datetime as dt
 import json
+import shutil
 
+from caudal.operators import maintenance as mt
 from caudal.plans import ingest, nightly, reports
+from caudal.sources.table_log import latest_version, rewrite_changed_files
 from caudal.sources.tables import Tables
+from helpers import spark_rows
 
 
 def test_log_report_appends_one_row(spark, data_dir, tmp_path):
@@ -58,18 +62,51 @@ def test_nightly_run_is_consistent(spark, data_dir, tmp_path):
     accepted = ingest.run_sync_readings_ingest(spark, root, out_dir=str(tmp_path / "sync")).count()
     assert steps[("sync", "lecturas appended")].rows == accepted
     stored = Tables(spark, root).lecturas.count()
-    assert steps[("acks", "lecturas")].rows == stored + accepted
+    assert 0 < steps[("acks", "lecturas rewritten")].rows <= stored + accepted
     assert ("checks", "constraints") in steps and ("dashboard", "snapshot") in steps
 
 
-def test_a_second_night_repeats_nothing(spark, data_dir, tmp_path):
-    root = str(data_dir / "sf0.001")
-    first = nightly.run_nightly_maintenance(spark, root, out_dir=str(tmp_path)).collect()
-    run = next(r.path for r in first if r.step == "processed").rsplit("/processed/", 1)[0]
-    second = nightly.run_nightly_maintenance(spark, root, out_dir=str(tmp_path), earlier_runs=[run]).collect()
-    added = {(r.step, r.table): r.rows for r in second if r.step != "backfill" and r.table.endswith("appended")}
-    assert added and not any(added.values())
-    assert not any(r.rows for r in second if r.table.endswith("outcomes") or r.step == "processed")
+def test_a_second_night_builds_on_the_first(spark, data_dir, tmp_path):
+    """Two nights with half of the payloads each store the readings of one night with all of them."""
+    source, log = data_dir / "sf0.001", str(tmp_path / "log")
+    t = Tables(spark, str(source))
+    middle = t.sync_payloads.selectExpr("percentile(unix_micros(cast(received_at as timestamp)), 0.5)").first()[0]
+    early = f"unix_micros(cast(received_at as timestamp)) <= {middle}"
+    for night, half in enumerate((early, f"not ({early})")):
+        root = tmp_path / f"night{night}"
+        t.sync_payloads.where(half).write.parquet(str(root / "sync_payloads.parquet"))
+        for name in ("sync_acks", "login_events", "meter_requests", "user_requests", "alert_requests"):
+            shutil.copy(source / f"{name}.parquet", root)
+        if not night:  # later nights have inputs only; the stored tables come from the log
+            for name in nightly.STORED:
+                shutil.copy(source / f"{name}.parquet", root)
+        steps = nightly.run_nightly_maintenance(spark, str(root), out_dir=str(tmp_path / "runs"), log=log).collect()
+    # The second night had the same change requests again, and left them out.
+    assert not any(r.rows for r in steps if r.table == "outcomes" or r.table in ("medidores appended", "usuarios appended"))
+    whole = str(tmp_path / "whole")
+    nightly.run_nightly_maintenance(spark, str(source), out_dir=str(tmp_path / "runs"), log=whole)
+    versions = [latest_version(spark, x) for x in (log, whole)]
+    assert [v for v, _ in versions] == [2, 1]
+    two, one = (Tables(spark, "/nonexistent", files=files) for _, files in versions)
+    assert spark_rows(two.lecturas) == spark_rows(one.lecturas)
+    assert spark_rows(two.usuarios) == spark_rows(one.usuarios)
+    for name, key in (("lecturas", "lectura_id"), ("alertas", "alerta_id"), ("medidores", "medidor_id")):
+        assert two.table(name).count() == two.table(name).select(key).distinct().count()
+
+
+def test_few_acknowledgements_leave_other_files_alone(spark, data_dir, tmp_path):
+    t = Tables(spark, str(data_dir / "sf0.001"))
+    root = tmp_path / "some tables"  # a name that URIs escape
+    t.lecturas.repartitionByRange(6, "lectura_id").write.parquet(str(root / "lecturas.parquet"))
+    some = t.lecturas.orderBy("lectura_id").limit(3)
+    some.selectExpr("lectura_id", "'d' as dispositivo", "created_at as acked_at").write.parquet(str(root / "sync_acks.parquet"))
+    before = Tables(spark, str(root))
+    after = rewrite_changed_files(before, "lecturas", before.sync_acks,
+                                  lambda part: mt.mark_synced(part, before.sync_acks, "2025-01-01"), str(tmp_path / "new"))
+    assert len(after.files("lecturas")) == 6 and sum(f.startswith("file:") for f in after.files("lecturas")) == 5
+    assert spark_rows(after.lecturas) == spark_rows(mt.mark_synced(before, before.sync_acks, "2025-01-01"))
+    none = before.sync_acks.limit(0)
+    assert rewrite_changed_files(before, "lecturas", none, lambda part: part.lecturas, str(tmp_path / "none")) is before
 
 
 def test_nightly_changes_follow_request_order(spark, data_dir, tmp_path):
