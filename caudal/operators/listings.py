@@ -23,7 +23,7 @@ from caudal.functions.text import (
     name_or_missing,
 )
 from caudal.operators.access import OK, decide, is_admin_role, owns, visible_alerts, visible_readings
-from caudal.operators.ranking import group_row_number, ranked_pages
+from caudal.operators.ranking import group_row_number, listed_pages, ranked_pages
 from caudal.schema import Viewer
 from caudal.sources.tables import Tables
 
@@ -70,17 +70,16 @@ def list_readings(t: Tables, viewer: Viewer, medidor_id: int | None = None, star
         r = r.where(F.col("medidor_id") == F.lit(medidor_id))
     if sincronizado is not None:
         r = r.where(F.col("sincronizado") == F.lit(sincronizado == "true"))
-    r = _with_meter_and_owner(visible_readings(r, t.medidores, viewer), t)
-    out = r.select(*LECTURA_COLUMNS, "medidor_serial", "usuario_nombre")
-    return ranked_pages(out, _newest("fecha", "lectura_id"), limit)
+    listed = listed_pages(visible_readings(r, t.medidores, viewer), _newest("fecha", "lectura_id"), limit, ["fecha", "lectura_id"])
+    return _with_meter_and_owner(listed, t).select("rn", "page", *LECTURA_COLUMNS, "medidor_serial", "usuario_nombre")
 
 
 def meter_readings(t: Tables, viewer: Viewer, medidor_id: int, limit: int = 20) -> DataFrame:
     """One meter's whole history, newest first, paged; empty for a non-owner."""
     r = visible_readings(t.lecturas.where(F.col("medidor_id") == F.lit(medidor_id)), t.medidores, viewer)
-    out = _with_meter_and_owner(r, t).select(
-        "lectura_id", "fecha", "valor", "observacion", "sincronizado", "medidor_serial", "usuario_nombre")
-    return ranked_pages(out, _newest("fecha", "lectura_id"), limit)
+    listed = listed_pages(r, _newest("fecha", "lectura_id"), limit, ["fecha", "lectura_id"])
+    return _with_meter_and_owner(listed, t).select(
+        "rn", "page", "lectura_id", "fecha", "valor", "observacion", "sincronizado", "medidor_serial", "usuario_nombre")
 
 
 def user_recent_readings(t: Tables, user_id: int, days: int = 30, as_of=None) -> DataFrame:
@@ -89,16 +88,14 @@ def user_recent_readings(t: Tables, user_id: int, days: int = 30, as_of=None) ->
         "medidor_id", F.col("serial").alias("medidor_serial"), "ubicacion")
     r = t.lecturas.where(in_last_days("fecha", days, as_of)).join(meters, "medidor_id")
     out = r.select("lectura_id", "medidor_id", "fecha", "valor", "observacion", "medidor_serial", "ubicacion")
-    ranked = ranked_pages(out, _newest("fecha", "lectura_id"), 1)
-    return ranked.drop("page")
+    return listed_pages(out, _newest("fecha", "lectura_id"), 1, ["fecha", "lectura_id"]).drop("page")
 
 
 def unsynced_readings(t: Tables) -> DataFrame:
     """Readings not yet synced (null excluded), oldest first."""
-    r = _with_meter_and_owner(t.lecturas.where(F.col("sincronizado") == F.lit(False)), t)
-    out = r.select("lectura_id", "medidor_id", "fecha", "valor", "observacion", "medidor_serial",
-                   "usuario_nombre")
-    return ranked_pages(out, _oldest("fecha", "lectura_id"), 1).drop("page")
+    listed = listed_pages(t.lecturas.where(F.col("sincronizado") == F.lit(False)), _oldest("fecha", "lectura_id"), 1, ["fecha", "lectura_id"])
+    return _with_meter_and_owner(listed, t).select(
+        "rn", "lectura_id", "medidor_id", "fecha", "valor", "observacion", "medidor_serial", "usuario_nombre")
 
 
 def reading_detail(t: Tables, requests: DataFrame) -> DataFrame:

@@ -98,6 +98,15 @@ def ranked_pages(df: DataFrame, order: Sequence[Column | str], limit: int) -> Da
     return ranked.select("rn", page_of("rn", limit).alias("page"), *df.columns)
 
 
+def listed_pages(df: DataFrame, order: Sequence[Column | str], limit: int, keys: Sequence[str]) -> DataFrame:
+    """``ranked_pages`` for wide rows: only ``keys``, the columns of ``order``, are sorted and checkpointed.
+
+    The last of ``keys`` names each row; the numbers return to the rows by it.
+    """
+    numbers = global_row_number(df.select(*keys), order, "rn").select(keys[-1], "rn")
+    return df.join(numbers, keys[-1]).select("rn", page_of("rn", limit).alias("page"), *df.columns)
+
+
 def max_key(df: DataFrame, key: str) -> Column:
     """Scalar subquery: the greatest ``key`` of ``df``, 0 when empty."""
     return df.select(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions.periods import to_datetime
+from caudal.operators import late_readings as late
 from caudal.operators import reports as rp
 from caudal.operators.alerts import consumption_anomaly_by_zone
 from caudal.schema import CENTRAL_ADMIN, Viewer
-from caudal.session import new_run_dir
+from caudal.session import checkpoint_root, new_run_dir
 from caudal.sources import exports
 from caudal.sources.sinks import report_log_rows, stage, write_parquet
 from caudal.sources.tables import Tables
@@ -44,7 +45,7 @@ def consumption_run_log(t: Tables, viewer: Viewer, report: DataFrame, start, end
         F.lit(viewer.user_id).cast("bigint").alias("user_id"),
         F.lit("consumo").alias("tipo_reporte"),
         F.to_json(F.struct(*params)).alias("parametros"),
-        F.format_string(f"Reporte de consumo del {_day(start)} al {_day(end)}. %d medidores analizados.",
+        F.format_string(f"Reporte de consumo{period}. %d medidores analizados.",
                         F.col("n")).alias("resumen"),
     )
     return report_log_rows(t.reportes, runs, as_of, single=True)
@@ -242,7 +243,7 @@ def run_consumption_reports_all_zones(spark: SparkSession, root: str, viewer: Vi
         F.lit(viewer.user_id).cast("bigint").alias("user_id"), F.lit("consumo").alias("tipo_reporte"),
         F.to_json(F.struct(F.lit(_day(start)).alias("start_date"), F.lit(_day(end)).alias("end_date"),
                            F.col("zona_id").cast("string").alias("zona_id"))).alias("parametros"),
-        F.format_string(f"Reporte de consumo del {_day(start)} al {_day(end)}. %d medidores analizados.",
+        F.format_string(f"Reporte de consumo{period}. %d medidores analizados.",
                         F.coalesce("n", F.lit(0))).alias("resumen"),
         "zona_id",
     )
@@ -253,3 +254,14 @@ def run_consumption_reports_all_zones(spark: SparkSession, root: str, viewer: Vi
 def run_meter_health(spark: SparkSession, root: str, as_of="2024-12-31 12:00:00") -> DataFrame:
     """Per-meter health signals for field maintenance at a clock."""
     return rp.meter_health(Tables(spark, root), as_of)
+
+
+def run_sync_delay_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """How long readings take to reach the service, per zone and month."""
+    return late.sync_delay_by_zone(Tables(spark, root))
+
+
+def run_report_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged consumption report with what was known when it ran and what is known now."""
+    checkpoint_root(spark)
+    return late.report_restatements(Tables(spark, root))

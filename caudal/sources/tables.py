@@ -9,12 +9,21 @@ and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from caudal.schema import SCHEMAS
+from caudal.session import ship_package
+
+FOOTER_TASKS = 1000
 
 
 class SchemaMismatchError(ValueError):
@@ -26,8 +35,8 @@ def table_path(root, name: str) -> str:
     return f"{str(root).rstrip('/')}/{name}.parquet"
 
 
-def check_schema(name: str, found: StructType, declared: StructType) -> None:
-    """Raise ``SchemaMismatchError`` when a declared column is missing or typed differently."""
+def schema_problems(found: StructType, declared: StructType) -> str:
+    """Declared columns that ``found`` lacks or types differently, as text; empty if there are none."""
     by_name = {f.name: f.dataType for f in found.fields}
     problems = []
     for field in declared.fields:
@@ -36,8 +45,32 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
             problems.append(f"{field.name}: missing")
         elif got != field.dataType:
             problems.append(f"{field.name}: {got.simpleString()} != {field.dataType.simpleString()}")
-    if problems:
-        raise SchemaMismatchError(f"{name}: " + "; ".join(problems))
+    return "; ".join(problems)
+
+
+def check_schema(name: str, found: StructType, declared: StructType) -> None:
+    """Raise ``SchemaMismatchError`` when a declared column is missing or typed differently."""
+    if problems := schema_problems(found, declared):
+        raise SchemaMismatchError(f"{name}: {problems}")
+
+
+def check_footers(spark: SparkSession, name: str, files: Sequence[str], declared: StructType) -> None:
+    """Check the footer of every file, in one Spark job over the list of files."""
+    ship_package(spark)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.column("file").to_pylist():
+                system, path = ((fs.LocalFileSystem(), unquote(re.sub("^file:/+", "/", file))) if file.startswith("file:")
+                                else fs.FileSystem.from_uri(file))
+                found = from_arrow_schema(pq.read_schema(system.open_input_file(path)), prefer_timestamp_ntz=True)
+                if problems := schema_problems(found, declared):
+                    yield pa.record_batch({"file": [file], "problems": [problems]})
+
+    rows = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), FOOTER_TASKS))
+    bad = rows.mapInArrow(run, "file string, problems string").orderBy("file").limit(10).collect()
+    if bad:
+        raise SchemaMismatchError("\n".join(f"{name} ({r.file}): {r.problems}" for r in bad))
 
 
 def scan_table(spark: SparkSession, root: str, name: str, path: str | None = None,
@@ -52,8 +85,7 @@ def scan_table(spark: SparkSession, root: str, name: str, path: str | None = Non
     paths = [path or table_path(root, name), *extra_paths]
     df = spark.read.parquet(*paths)
     if check_every_file:
-        for file in df.inputFiles():
-            check_schema(f"{name} ({file})", spark.read.parquet(file).schema, declared)
+        check_footers(spark, name, df.inputFiles(), declared)
     check_schema(name, df.schema, declared)
     return df.select(*[f.name for f in declared.fields])
 
@@ -126,8 +158,7 @@ def scan_jdbc(spark: SparkSession, url: str, name: str, properties: dict[str, st
     """Load one table from a live database, split into ``partitions`` key ranges read in parallel.
 
     The key range comes from one ``min``/``max`` query; the rows are then read as
-    ranges of the primary key, and the result is checked against the declared
-    schema like a Parquet scan (credentials columns are never selected).
+    ranges of the primary key and cast to the declared types (credentials columns are never selected).
     """
     from caudal.schema import PRIMARY_KEYS
 
@@ -141,6 +172,7 @@ def scan_jdbc(spark: SparkSession, url: str, name: str, properties: dict[str, st
         df = spark.read.jdbc(url, name, column=key, lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
                              numPartitions=partitions, properties=properties)
     cols = [f.name for f in declared.fields]
-    typed = df.select(*[df[c].cast(declared[c].dataType).alias(c) for c in cols])
-    check_schema(name, typed.schema, declared)
-    return typed
+    # Databases name and size types in their own ways, so columns are cast, but none may be missing.
+    if missing := [c for c in cols if c not in df.columns]:
+        raise SchemaMismatchError(f"{name}: missing {', '.join(missing)}")
+    return df.select(*[df[c].cast(declared[c].dataType).alias(c) for c in cols])

@@ -53,6 +53,16 @@ def test_every_file_check_refuses_one_odd_file(spark, data_dir, tmp_path):
         scan_table(spark, str(tmp_path), "lecturas", check_every_file=True)
 
 
+def test_every_file_check_accepts_good_files_and_names_a_lacking_one(spark, data_dir, tmp_path):
+    table = tmp_path / "some tables" / "lecturas.parquet"
+    good = spark.read.parquet(str(data_dir / "sf0.001" / "lecturas.parquet"))
+    good.repartition(7).write.parquet(str(table))
+    assert scan_table(spark, str(table.parent), "lecturas", check_every_file=True).count() == good.count()
+    good.limit(2).drop("latitud").coalesce(1).write.mode("append").parquet(str(table))
+    with pytest.raises(SchemaMismatchError, match="latitud: missing"):
+        scan_table(spark, str(table.parent), "lecturas", check_every_file=True)
+
+
 def test_appended_files_are_part_of_the_table(spark, data_dir, tmp_path):
     from caudal.sources.tables import Tables
 
