@@ -562,3 +562,31 @@ def near_duplicate_keys(t: Tables) -> DataFrame:
     zones = folded(t.zonas, "zonasrurales", "zona_id",
                    [F.col("nombre_zona"), F.col("comuna"), F.col("region")], "zone_repeat")
     return serials.unionByName(emails).unionByName(zones)
+
+
+def merged_duplicates(t: Tables) -> DataFrame:
+    """Rows to remove or to point elsewhere when repeated zones and readings are merged.
+
+    ``table_name``, ``row_key`` and ``kept_id``, the zone or reading that stays.  Zones repeat when name,
+    comuna and region do, readings when meter, time and value do; the row with the least id stays.
+    """
+    same = ["nombre_zona", "comuna", "region"]
+    first = F.min("zona_id").over(Window.partitionBy(*same))  # zones are few, and a repeated zone has few rows
+    zones = t.zonas.select("zona_id", first.alias("kept_id")).where("zona_id <> kept_id")
+    readings = duplicate_readings(t).select("lectura_id", F.col("primera_lectura_id").alias("kept_id")).where("lectura_id <> kept_id")
+    users = t.usuarios.select("user_id", "zona_id").join(F.broadcast(zones), "zona_id")
+    alerts = t.alertas.select("alerta_id", "lectura_id").join(readings, "lectura_id")
+    parts = {"zonasrurales": (zones, "zona_id"), "lecturas": (readings, "lectura_id"), "usuarios": (users, "user_id"), "alertas": (alerts, "alerta_id")}
+    found = [df.select(F.lit(name).alias("table_name"), F.col(key).alias("row_key"), "kept_id") for name, (df, key) in parts.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
+def without_merged(table: DataFrame, name: str, merged: DataFrame) -> DataFrame:
+    """``table`` after ``merged_duplicates``: removed rows are gone, and references name the rows kept."""
+    mine = checked_broadcast(merged.where(F.col("table_name") == name).select(F.col("row_key").alias("_key"), "kept_id"), FEW_KEYS)
+    key = PRIMARY_KEYS[name]
+    if name in ("zonasrurales", "lecturas"):
+        return table.join(mine, F.col(key) == F.col("_key"), "left_anti")
+    reference = {"usuarios": "zona_id", "alertas": "lectura_id"}[name]
+    return table.join(mine, F.col(key) == F.col("_key"), "left").select(
+        *[F.coalesce("kept_id", reference).alias(c) if c == reference else F.col(c) for c in table.columns])

@@ -56,3 +56,8 @@ def run_alert_backfill_merge(spark: SparkSession, root: str, as_of="2025-01-01 0
     fresh = stage(spark, al.new_backfill_alerts(t), f"{run}/new")
     write_parquet(conform("alertas", fresh, as_of), f"{run}/alertas")
     return fresh
+
+
+def run_alert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts of each meter grouped to incidents."""
+    return al.alert_incidents(Tables(spark, root))

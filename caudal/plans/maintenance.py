@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.operators import maintenance as mt
+from caudal.schema import PRIMARY_KEYS
 from caudal.session import new_run_dir
 from caudal.sources.sinks import conform, stage, write_parquet
 from caudal.sources.table_log import rewrite_changed_files
@@ -155,3 +156,20 @@ def run_duplicate_readings(spark, root) -> DataFrame:
 def run_near_duplicate_keys(spark, root) -> DataFrame:
     """Serials and emails equal up to case and outer spaces, and zones loaded twice."""
     return mt.near_duplicate_keys(Tables(spark, root))
+
+
+def run_merge_duplicates(spark, root, out_dir=None) -> DataFrame:
+    """Zones and readings stored twice, and the users and alerts that named the copies; writes the
+    files of the four tables anew that hold such rows."""
+    t, run = _run(spark, root, "merge_duplicates", out_dir)
+    merged = stage(spark, mt.merged_duplicates(t), f"{run}/merged")
+    clean_tables(t, merged, run)
+    return merged
+
+
+def clean_tables(t: Tables, merged: DataFrame, run: str) -> Tables:
+    """The tables without the duplicates in ``merged``."""
+    for name in ("zonasrurales", "lecturas", "usuarios", "alertas"):
+        keys = merged.where(F.col("table_name") == name).select(F.col("row_key").alias(PRIMARY_KEYS[name]))
+        t = rewrite_changed_files(t, name, keys, lambda part, name=name: mt.without_merged(part.table(name), name, merged), f"{run}/{name}")
+    return t

@@ -16,6 +16,7 @@ from caudal.functions.periods import to_datetime
 from caudal.operators import late_readings as late
 from caudal.operators import reports as rp
 from caudal.operators.alerts import consumption_anomaly_by_zone
+from caudal.operators.forecast import zone_demand_forecast
 from caudal.schema import CENTRAL_ADMIN, Viewer
 from caudal.session import checkpoint_root, new_run_dir
 from caudal.sources import exports
@@ -265,3 +266,8 @@ def run_report_restatements(spark: SparkSession, root: str) -> DataFrame:
     """Every logged consumption report with what was known when it ran and what is known now."""
     checkpoint_root(spark)
     return late.report_restatements(Tables(spark, root))
+
+
+def run_zone_demand_forecast(spark: SparkSession, root: str, start="2024-12-01", days: int = 28) -> DataFrame:
+    """Forecast of each zone's daily consumption for four weeks."""
+    return zone_demand_forecast(Tables(spark, root), start, days)

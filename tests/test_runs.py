@@ -5,7 +5,7 @@ import json
 import shutil
 
 from caudal.operators import maintenance as mt
-from caudal.plans import ingest, nightly, reports
+from caudal.plans import ingest, maintenance, nightly, reports
 from caudal.sources.table_log import latest_version, rewrite_changed_files
 from caudal.sources.tables import Tables
 from helpers import spark_rows
@@ -173,3 +173,15 @@ def test_command_line_runs_a_job(spark, data_dir, tmp_path):
     assert main(["dashboard", "period_kpis", str(data_dir / "sf0.001"), "--out", out, "days=7"]) == 0
     row = spark.read.parquet(out).first()
     assert row.periodo_dias == 7 and row.total_medidores >= 0
+
+
+def test_merged_tables_hold_no_more_duplicates(spark, data_dir, tmp_path):
+    t = Tables(spark, str(data_dir / "sf0.01"))
+    merged = mt.merged_duplicates(t).checkpoint()
+    after = maintenance.clean_tables(t, merged, str(tmp_path / "clean"))
+    removed = {r.table_name: r["count"] for r in merged.groupBy("table_name").count().collect()}
+    assert removed["zonasrurales"] and removed["lecturas"]
+    assert mt.merged_duplicates(after).count() == 0
+    for name in ("zonasrurales", "lecturas", "usuarios", "alertas"):
+        gone = removed.get(name, 0) if name in ("zonasrurales", "lecturas") else 0
+        assert after.table(name).count() == t.table(name).count() - gone
