@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caudal.functions.exact import mean2
-from caudal.functions.periods import in_last_days, since_midnight, ts_literal
+from caudal.functions.periods import date_literal, in_last_days, midnight, since_midnight, ts_literal
 from caudal.operators.access import visible_alerts, visible_meters, visible_readings
 from caudal.schema import Viewer
+from caudal.session import checkpoint_root
 from caudal.sources.tables import Tables
 
 
@@ -26,6 +27,19 @@ def _sum_or_zero(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("decimal(20,2)")
 
 
+def daily_totals(readings: DataFrame) -> DataFrame:
+    """Count ``n`` and sum ``s`` of each meter's readings of each day.
+
+    Totals of several parts of the readings may be put together: whoever reads them adds them up.  A job
+    that keeps them for every batch of readings, on whatever days these fall, needs no scan of all readings.
+    """
+    return readings.groupBy("medidor_id", F.to_date("fecha").alias("dia")).agg(_count().alias("n"), F.sum("valor").alias("s"))
+
+
+def _in_days(by_day: DataFrame, days: int, as_of) -> DataFrame:
+    return by_day.where(F.col("dia") >= date_literal(midnight(as_of, days)))
+
+
 def fleet_summary(t: Tables) -> DataFrame:
     """Unscoped fleet counts and the time of the latest reading."""
     latest = t.lecturas.select(F.max("fecha")).scalar()
@@ -36,11 +50,15 @@ def fleet_summary(t: Tables) -> DataFrame:
     ).select("*", latest.alias("ultima_lectura_fecha"))
 
 
-def period_kpis(t: Tables, viewer: Viewer, days: int = 30, as_of=None) -> DataFrame:
-    """Headline figures of the last ``days`` days; pending alerts are all-time."""
+def period_kpis(t: Tables, viewer: Viewer, days: int = 30, as_of=None, by_day: DataFrame | None = None) -> DataFrame:
+    """Headline figures of the last ``days`` days; pending alerts are all-time.  ``by_day``: ``daily_totals``, if kept."""
     meters = visible_meters(t.medidores, viewer)
-    readings = visible_readings(t.lecturas.where(in_last_days("fecha", days, as_of)), t.medidores, viewer)
-    r = readings.agg(_count().alias("n"), _sum_or_zero("valor").alias("s"))
+    if by_day is None:
+        readings = visible_readings(t.lecturas.where(in_last_days("fecha", days, as_of)), t.medidores, viewer)
+        r = readings.agg(_count().alias("n"), _sum_or_zero("valor").alias("s"))
+    else:
+        r = visible_readings(_in_days(by_day, days, as_of), t.medidores, viewer).agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n"), _sum_or_zero("s").alias("s"))
     pending = visible_alerts(t.alertas.where(F.col("resuelta") == F.lit(False)), t.lecturas, t.medidores,
                              viewer).select(_count()).scalar()
     users = t.usuarios.select(_count()).scalar() if viewer.is_admin else F.lit(None).cast("bigint")
@@ -71,11 +89,18 @@ def today_kpis(t: Tables, viewer: Viewer, as_of) -> DataFrame:
     )
 
 
-def daily_consumption(t: Tables, viewer: Viewer, days: int = 30, as_of=None, keep: int = 15) -> DataFrame:
-    """Per calendar day in the period: count, mean and total; the latest ``keep`` days with data."""
-    readings = visible_readings(t.lecturas.where(in_last_days("fecha", days, as_of)), t.medidores, viewer)
-    per_day = readings.groupBy(F.to_date("fecha").alias("fecha")).agg(
-        _count().alias("total_lecturas"), F.sum("valor").alias("s"))
+def daily_consumption(t: Tables, viewer: Viewer, days: int = 30, as_of=None, keep: int = 15,
+                      by_day: DataFrame | None = None) -> DataFrame:
+    """Per calendar day in the period: count, mean and total; the latest ``keep`` days with data.
+
+    ``by_day``: ``daily_totals``, if kept."""
+    if by_day is None:
+        readings = visible_readings(t.lecturas.where(in_last_days("fecha", days, as_of)), t.medidores, viewer)
+        per_day = readings.groupBy(F.to_date("fecha").alias("fecha")).agg(
+            _count().alias("total_lecturas"), F.sum("valor").alias("s"))
+    else:
+        per_day = visible_readings(_in_days(by_day, days, as_of), t.medidores, viewer).groupBy(F.col("dia").alias("fecha")).agg(
+            F.sum("n").alias("total_lecturas"), F.sum("s").alias("s"))
     return per_day.orderBy(F.col("fecha").desc()).limit(keep).select(
         "fecha", "total_lecturas", mean2("s", "total_lecturas").alias("consumo_promedio"),
         F.col("s").cast("decimal(20,2)").alias("consumo_total"),
@@ -147,20 +172,26 @@ def _panel(df: DataFrame, keys: list[Column], fields: list[str], descending: boo
     return arr.select(F.transform("a", lambda x: x["_v"])).scalar()
 
 
-def dashboard_snapshot(t: Tables, viewer: Viewer, days: int = 30, as_of=None) -> DataFrame:
-    """All dashboard panels for one viewer and clock as one nested row."""
+def dashboard_snapshot(t: Tables, viewer: Viewer, days: int = 30, as_of=None, by_day: DataFrame | None = None) -> DataFrame:
+    """All dashboard panels for one viewer and clock as one nested row.
+
+    All counts and sums of readings come from ``by_day``, the ``daily_totals``; without it they are taken once.
+    """
     from caudal.operators.reports import zone_coverage
 
-    general = period_kpis(t, viewer, days, as_of)
+    if by_day is None:
+        checkpoint_root(t.spark)
+        by_day = daily_totals(t.lecturas).checkpoint()
+    general = period_kpis(t, viewer, days, as_of, by_day)
     readings = recent_readings(t, viewer).select(
         "lectura_id", "valor", "fecha", "observacion", "medidor_serial", "usuario_nombre")
     alerts = recent_pending_alerts(t, viewer)
-    daily = daily_consumption(t, viewer, days, as_of)
+    daily = daily_consumption(t, viewer, days, as_of, by_day=by_day)
     types = alert_type_counts(t, viewer)
     zone_fields = ["zona_id", "nombre_zona", "comuna", "region", "total_usuarios", "total_medidores",
                    "total_lecturas"]
     if viewer.is_admin:
-        zones = _panel(zone_coverage(t), [F.col("nombre_zona"), F.col("zona_id")], zone_fields)
+        zones = _panel(zone_coverage(t, by_day), [F.col("nombre_zona"), F.col("zona_id")], zone_fields)
     else:
         zones = F.array().cast(
             "array<struct<zona_id:bigint,nombre_zona:string,comuna:string,region:string,"

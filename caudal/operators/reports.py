@@ -165,14 +165,15 @@ def _readings_per_meter(t: Tables) -> DataFrame:
     )
 
 
-def zone_coverage(t: Tables) -> DataFrame:
+def zone_coverage(t: Tables, by_day: DataFrame | None = None) -> DataFrame:
     """Every zone with its users, their meters and those meters' readings.
 
     Keys are unique, so the distinct counts are plain counts summed up the
     hierarchy reading -> meter -> user -> zone; no fan-out join is built.
+    ``by_day`` holds counts ``n`` of each meter's readings, where a job keeps them.
     """
-    per_meter = t.medidores.select("medidor_id", "user_id").join(_readings_per_meter(t),
-                                                                 "medidor_id", "left")
+    readings = _readings_per_meter(t) if by_day is None else by_day.groupBy("medidor_id").agg(F.sum("n").alias("n_readings"))
+    per_meter = t.medidores.select("medidor_id", "user_id").join(readings, "medidor_id", "left")
     per_user = per_meter.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_meters"), F.sum("n_readings").alias("n_readings"),
     )

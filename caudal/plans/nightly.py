@@ -35,8 +35,10 @@ from caudal.sources.tables import Tables
 
 NIGHTLY_CLOCK = "2025-01-01 00:00:00"
 STORED = ("zonasrurales", "usuarios", "medidores", "lecturas", "alertas", "reportes")
-# Kept beside the stored tables: each meter's newest readings, which the alerts of the next night start from.
-NEWEST = "newest readings"
+# Kept beside the stored tables, so that no night reads all earlier readings again: each meter's newest
+# readings, from which the alerts start, and its daily totals, from which the dashboard is made.
+NEWEST, BY_DAY = "newest_readings", "daily_totals"
+KEPT = {NEWEST: al.newest_readings, BY_DAY: db.daily_totals}
 # Inputs whose rows must take effect once, with the key that names a row.
 APPLIED_ONCE = {"sync_payloads": "batch_id", "meter_requests": "seq", "user_requests": "seq", "alert_requests": "seq"}
 
@@ -88,9 +90,10 @@ def run_nightly_maintenance(spark: SparkSession, root: str, as_of=NIGHTLY_CLOCK,
     keep("sync", "rejects", ig.sync_rejects(outcomes, sp.payload_rejects(parsed)))
     keep("sync", "summaries", ig.sync_batch_summary(parsed, outcomes))
     accepted = ig.accepted_sync_rows(outcomes, t.lecturas, as_of).drop("batch_id", "pos")
-    newest = files.get(NEWEST) or [write_parquet(al.newest_readings(t.lecturas), f"{run}/sync/newest_stored")]
-    t = store_readings(spark, t, accepted, f"{run}/sync", as_of, spark.read.parquet(*newest))
-    newest = [*newest, write_parquet(al.newest_readings(spark.read.parquet(f"{run}/sync/lecturas")), f"{run}/sync/newest")]
+    kept = {name: files.get(name) or [write_parquet(take(t.lecturas), f"{run}/kept/{name}/stored")] for name, take in KEPT.items()}
+    t = store_readings(spark, t, accepted, f"{run}/sync", as_of, spark.read.parquet(*kept[NEWEST]))
+    for name, take in KEPT.items():
+        kept[name] = [*kept[name], write_parquet(take(spark.read.parquet(f"{run}/sync/lecturas")), f"{run}/kept/{name}/new")]
     for name in ("lecturas", "alertas"):
         steps.append(("sync", f"{name} appended", spark.read.parquet(f"{run}/sync/{name}").count(),
                     f"{run}/sync/{name}"))
@@ -129,7 +132,7 @@ def run_nightly_maintenance(spark: SparkSession, root: str, as_of=NIGHTLY_CLOCK,
     keep("reports", "monthly_by_zone", rp.monthly_consumption_by_zone(t))
     keep("reports", "zone_coverage", rp.zone_coverage(t))
     keep("reports", "active_meters", rp.active_meter_stats(t))
-    keep("dashboard", "snapshot", db.dashboard_snapshot(t, CENTRAL_ADMIN, 30, as_of))
+    keep("dashboard", "snapshot", db.dashboard_snapshot(t, CENTRAL_ADMIN, 30, as_of, spark.read.parquet(*kept[BY_DAY])))
     keep("dashboard", "fleet", db.fleet_summary(t))
     keep("checks", "constraints", mt.check_constraints(t))
     applied = {}
@@ -137,5 +140,5 @@ def run_nightly_maintenance(spark: SparkSession, root: str, as_of=NIGHTLY_CLOCK,
         keep("processed", name, t.table(name).select(key).distinct())
         applied[f"applied {name}"] = [*files.get(f"applied {name}", []), f"{run}/processed/{name}"]
     if log:
-        commit(spark, log, version + 1, {**{name: t.files(name) for name in STORED}, **applied, NEWEST: newest})
+        commit(spark, log, version + 1, {**{name: t.files(name) for name in STORED}, **applied, **kept})
     return spark.createDataFrame(steps, "step string, table string, rows bigint, path string")

@@ -90,6 +90,10 @@ def test_a_second_night_builds_on_the_first(spark, data_dir, tmp_path):
     two, one = (Tables(spark, "/nonexistent", files=files) for _, files in versions)
     assert spark_rows(two.lecturas) == spark_rows(one.lecturas)
     assert spark_rows(two.usuarios) == spark_rows(one.usuarios)
+    # The last night's dashboard was made from totals kept over both nights.
+    snapshot = next(r.path for r in steps if (r.step, r.table) == ("dashboard", "snapshot"))
+    zones = spark.read.parquet(snapshot).first().zonas
+    assert zones == reports.rp.zone_coverage(two).collect() and sum(z.total_lecturas for z in zones)
     for name, key in (("lecturas", "lectura_id"), ("alertas", "alerta_id"), ("medidores", "medidor_id")):
         assert two.table(name).count() == two.table(name).select(key).distinct().count()
 
