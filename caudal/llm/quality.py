@@ -115,10 +115,14 @@ def text_facts(chunk: Chunk) -> TextFacts:
 
 
 class LineLabeller(NamedTuple):
-    """A two-label chain: ``emit`` scores content over boilerplate, ``change[i, j]`` label i before j."""
+    """A two-label chain: ``emit`` scores content over boilerplate, ``change[i, j]`` label i before j.
+
+    A document stays if its share of words in content lines is at least ``min_share``.
+    """
 
     emit: np.ndarray
     change: np.ndarray
+    min_share: float = 0.5
 
     def content(self, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """Viterbi labels (True: content) of sequences that lie between neighbouring cuts."""
@@ -204,10 +208,16 @@ def _line_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 ["quality", "features"])
 
 
+# How often lines are labelled anew by the model that their last labels gave.
+RELABELLINGS = 1
+LOST = 10
+
+
 def train_line_labeller(docs: DataFrame, labels: DataFrame, max_docs: int = 4000) -> LineLabeller | None:
     """Fit the labeller on up to ``max_docs`` labelled documents, spread evenly by a hash of their ids.
 
-    Lines of documents with ``quality`` 1 count as content, of 0 as boilerplate.
+    The labels tell of documents, not of lines: in one with ``quality`` 1 at least half of the lines
+    are content, in one with 0 at least half are boilerplate (see ``label_lines``).
     None when the labels do not hold both.
     """
     prepared(docs.sparkSession)
@@ -222,10 +232,40 @@ def train_line_labeller(docs: DataFrame, labels: DataFrame, max_docs: int = 4000
     sizes = found["features"].combine_chunks()
     cuts = np.concatenate([[0], np.cumsum(sizes.value_lengths().to_numpy())]) // len(FEATURES)
     features = sizes.flatten().to_numpy().reshape(-1, len(FEATURES)).astype(float)
-    return fit_line_labeller(features, cuts, np.repeat(quality, np.diff(cuts)).astype(float))
-
-
-def _judge(model: LineLabeller | None, min_share: float):
+    lines = np.repeat(quality, np.diff(cuts)).astype(float)
+    model = fit_line_labeller(features, cuts, lines)
+    for _ in range(RELABELLINGS):
+        relabelled = label_lines(features @ model.emit, cuts, quality)
+        if (relabelled == lines).all() or len(np.unique(relabelled)) < 2:
+            break
+        lines = relabelled
+        model = fit_line_labeller(features, cuts, lines)
+    row, words = np.repeat(np.arange(len(quality)), np.diff(cuts)), np.expm1(4 * features[:, 1])
+    share = np.bincount(row, words * model.content(features, cuts), len(quality)) / np.maximum(np.bincount(row, words, len(quality)), 1e-9)
+    return model._replace(min_share=least_share(share, quality))
+
+
+def least_share(share: np.ndarray, quality: np.ndarray) -> float:
+    """The content share that parts labelled documents best; a good document lost counts as ``LOST`` bad ones kept."""
+    limits = np.arange(1, 20) / 20
+    cost = [LOST * ((share < x) & (quality == 1)).sum() + ((share >= x) & (quality == 0)).sum() for x in limits]
+    best = limits[np.array(cost) == min(cost)]
+    return float(best[np.argmin(np.abs(best - 0.5))])
+
+
+def label_lines(score: np.ndarray, cuts: np.ndarray, quality: np.ndarray) -> np.ndarray:
+    """Line labels that agree with the documents' labels: each line by the sign of its ``score``, but
+    the half of a document's lines (rounded up) that fits its label best has that label."""
+    row = np.repeat(np.arange(len(quality)), np.diff(cuts))
+    toward = np.where(quality[row] == 1, score, -score)
+    order = np.lexsort((-toward, row))
+    rank = np.empty(len(row), np.int64)
+    rank[order] = np.arange(len(row)) - cuts[row]
+    agrees = (toward > 0) | (2 * rank < np.diff(cuts)[row])
+    return np.where(agrees, quality[row], 1 - quality[row]).astype(float)
+
+
+def _judge(model: LineLabeller | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column("text")):
@@ -237,13 +277,13 @@ def _judge(model: LineLabeller | None, min_share: float):
                 failed = (c["n_words"] < 10) | (100 * c["n_repeat_words"] > 20 * c["n_words"])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(chunk.first, n), *[pa.array(x.astype(np.int64)) for x in c.values()],
-                     pa.array(failed), pa.array(~failed & (share >= min_share)), pa.array(share)],
+                     pa.array(failed), pa.array(~failed & (share >= (model.min_share if model else 0))), pa.array(share)],
                     ["doc_id", *c, "base_failed", "kept", "content_share"])
 
     return run
 
 
-def judge_quality(docs: DataFrame, model: LineLabeller | None, min_share: float = 0.5) -> DataFrame:
+def judge_quality(docs: DataFrame, model: LineLabeller | None) -> DataFrame:
     """Statistics and verdict of every document.
 
     Words are runs of characters other than ASCII white space.  Returns one row for
@@ -252,10 +292,10 @@ def judge_quality(docs: DataFrame, model: LineLabeller | None, min_share: float
     ``n_repeat_words`` (words in five-word runs that the text holds twice or more),
     ``base_failed`` (under 10 words, or over a fifth repeated), ``kept``, and
     ``content_share``, the share of words in content lines; a document that
-    passes the base rules stays from ``min_share`` on.  Null texts have no words.
+    passes the base rules stays from the model's ``min_share`` on.  Null texts have no words.
     Without a model every line counts as content.
     """
     prepared(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        _judge(model, min_share), "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
+        _judge(model), "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
         "n_repeat_words bigint, base_failed boolean, kept boolean, content_share double")
