@@ -20,7 +20,7 @@ import struct
 import unicodedata
 import uuid
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +38,8 @@ from caudal.session import new_run_dir
 CHUNK_IDS = 1 << 16
 MAGIC = b"IDPLANE1"
 TAIL = struct.Struct("<5Q8s")
-# What a worker remembers, some 20 MB at most: this many words and pieces of up to LONGEST characters.
-REMEMBERED, LONGEST = 50_000, 40
+# A worker remembers up to twice this many words, and pieces, of up to LONGEST characters: about 100 MB at most.
+REMEMBERED, LONGEST = 160_000, 40
 _MARKS = ".,;:!?&%$#*()|"
 _CASED = frozenset("Σİ")  # Python lowers these by context or to two characters
 _PROBES = ("A plain test.", "don't | mix&&& 12 it's", "Él niño, über, ça!", "x-y <a>b</a> 3.5%% ..!", "a\tb\r\nc  d")
@@ -57,6 +57,27 @@ class _ByteLetters(dict):
         return found
 
 
+class _Memory(dict):
+    """Ids of short texts, computed when first asked for.  When full, it starts anew but takes back
+    what is asked for again, so frequent texts stay."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.encode = encode
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.older.get(text)
+        if ids is None:
+            ids = self.encode(text)
+        if len(text) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[text] = ids
+        return ids
+
+
 class Encoder:
     """Ids of whole texts, equal to ``tokenizer.encode(text, add_special_tokens=False)``.
 
@@ -69,8 +90,7 @@ class Encoder:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker on each core
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.words, self.pieces = _Memory(self._word), _Memory(self._piece)
         self.wordwise = False
         if self.tokenizer.pre_tokenizer and self.tokenizer.normalizer:
             self.letters = _ByteLetters(self.tokenizer)
@@ -86,39 +106,17 @@ class Encoder:
 
     def _by_words(self, text: str) -> bytes:
         known = self.words
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            pass
-        found = []
-        for w in words:
-            if (ids := known.get(w)) is None:
-                ids = _remember(known, w, self._word(w))
-            found.append(ids)
-        return b"".join(found)
+        return b"".join([known[w] for w in text.replace("\n", " ").split(" ")])
 
     def _word(self, word: str) -> bytes:
         core = word.rstrip(_MARKS)
         if not core or core.isalpha() and not _CASED.intersection(core) and unicodedata.is_normalized("NFC", core):
-            return (self._piece(core.lower().translate(self.letters)) if core else b"") + (
-                self._piece(word[len(core) :]) if len(core) < len(word) else b"")
+            return (self.pieces[core.lower().translate(self.letters)] if core else b"") + (
+                self.pieces[word[len(core) :]] if len(core) < len(word) else b"")
         return self._whole([word])[0]
 
     def _piece(self, piece: str) -> bytes:
-        if (found := self.pieces.get(piece)) is None:
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
-            found = _remember(self.pieces, piece, ids)
-        return found
-
-
-def _remember(known: dict[str, bytes], text: str, ids: bytes) -> bytes:
-    """Keep the ids of a short text; a full memory starts anew, as frequent texts soon return."""
-    if len(text) <= LONGEST:
-        if len(known) >= REMEMBERED:
-            known.clear()
-        known[text] = ids
-    return ids
+        return np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
 
 
 _encoders: dict[str, Encoder] = {}
