@@ -62,3 +62,10 @@ def in_last_days(col: Column | str, days: int, as_of) -> Column:
 def since_midnight(col: Column | str, as_of) -> Column:
     """At or after midnight of as_of's date; no upper bound."""
     return in_last_days(col, 0, as_of)
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end``, fractions included, whatever the session's time zone."""
+    gap = end - start
+    days, hours, minutes, seconds = (F.extract(F.lit(part), gap) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return (days * 86400 + hours * 3600 + minutes * 60).cast("double") + seconds.cast("double")

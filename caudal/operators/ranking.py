@@ -153,3 +153,18 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     checkpoint_root(spark)
     small = df.checkpoint(eager=True)
     return F.broadcast(small) if small.count() <= max_rows else small
+
+
+def previous_in_time(df: DataFrame, key: str, time: str, ties: Sequence[str], carried: Sequence[str],
+                     name: str = "previous") -> DataFrame:
+    """Add ``name``: the ``carried`` columns of the row before, per ``key`` by ``time`` and ``ties``; null for the first.
+
+    Each key is cut into months, so one with a large share of all rows is not sorted in one
+    task.  A month's first row takes over the last row of the key's month before.
+    """
+    row = F.struct(*carried)
+    cut = df.withColumn("_month", F.trunc(time, "month"))
+    inside = cut.withColumn(name, F.lag(row).over(Window.partitionBy(key, "_month").orderBy(time, *ties)))
+    last = cut.groupBy(key, "_month").agg(F.max_by(row, F.struct(time, *ties)).alias("_last"))
+    before = last.select(key, "_month", F.lag("_last").over(Window.partitionBy(key).orderBy("_month")).alias("_before"))
+    return inside.join(before, [key, "_month"]).withColumn(name, F.coalesce(name, "_before")).drop("_month", "_before")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.operators import maintenance as mt
+from caudal.operators.usage import consumption_by_past_owner
 from caudal.schema import PRIMARY_KEYS
 from caudal.session import new_run_dir
 from caudal.sources.sinks import conform, stage, write_parquet
@@ -148,6 +149,14 @@ def run_update_meters(spark, root, as_of=MAINTENANCE_CLOCK, out_dir=None) -> Dat
     return table.select("medidor_id", "serial", "ubicacion", "user_id", "activo", "updated_at")
 
 
+def run_consumption_by_past_owner(spark, root, out_dir=None) -> DataFrame:
+    """Consumption per meter and the owner it had when each reading was taken."""
+    t, run = _run(spark, root, "consumption_by_past_owner", out_dir)
+    outcomes = stage(spark, mt.update_meter_outcomes(t, t.meter_requests).join(
+        t.meter_requests.select("seq", "requested_at"), "seq"), f"{run}/outcomes")
+    return consumption_by_past_owner(t, outcomes)
+
+
 def run_duplicate_readings(spark, root) -> DataFrame:
     """Readings stored more than once under different ids, with the first copy's id."""
     return mt.duplicate_readings(Tables(spark, root))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from caudal.functions.periods import to_datetime
 from caudal.operators import late_readings as late
 from caudal.operators import reports as rp
+from caudal.operators import usage
 from caudal.operators.alerts import consumption_anomaly_by_zone
 from caudal.operators.forecast import zone_demand_forecast
 from caudal.schema import CENTRAL_ADMIN, Viewer
@@ -271,3 +272,13 @@ def run_report_restatements(spark: SparkSession, root: str) -> DataFrame:
 def run_zone_demand_forecast(spark: SparkSession, root: str, start="2024-12-01", days: int = 28) -> DataFrame:
     """Forecast of each zone's daily consumption for four weeks."""
     return zone_demand_forecast(Tables(spark, root), start, days)
+
+
+def run_daily_demand_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Water used per zone and day, each reading's consumption spread over the time it covers."""
+    return usage.daily_demand_by_zone(Tables(spark, root))
+
+
+def run_owner_monthly_statements(spark: SparkSession, root: str) -> DataFrame:
+    """One statement per meter owner and month with readings."""
+    return usage.owner_monthly_statements(Tables(spark, root))
