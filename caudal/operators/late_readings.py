@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.operators.ranking import checked_broadcast
+from caudal.operators.ranking import checked_broadcast, task_count
 from caudal.sources.tables import Tables
 
 SUM = "decimal(20,2)"
@@ -86,11 +86,13 @@ def report_restatements(t: Tables) -> DataFrame:
 
     scopes = checked_broadcast(reports.select("scope").where("scope is not null").distinct(), FEW_SCOPES)
     day = F.to_date("fecha")
-    per_meter = t.lecturas.groupBy("medidor_id", day.alias("dia"), (F.col("fecha") > day.cast("timestamp_ntz")).cast("int").alias("later"),
-                                   F.col("created_at").alias("at")).agg(F.count(F.lit(1)).alias("n"), F.sum("valor").cast(SUM).alias("s"))
+    readings = t.lecturas.select("medidor_id", day.alias("dia"), (F.col("fecha") > day.cast("timestamp_ntz")).cast("int").alias("later"),
+                                 F.col("created_at").alias("at"), "valor")
     covered = F.array_compact(F.array(F.lit("all"), F.concat(F.lit("user "), "user_id"), F.concat(F.lit("zone "), "zona_id")))
-    stored = (per_meter.join(_owner_zones(t), "medidor_id", "left").select("dia", "later", "at", "n", "s", F.explode(covered).alias("scope"))
-              .join(scopes, "scope", "left_semi").groupBy(*place, "at").agg(F.sum("n").alias("n"), F.sum("s").cast(SUM).alias("s")))
+    # Hardly two readings arrive at the same moment, so there are more sums than readings: they are dealt to enough tasks first.
+    stored = (readings.join(_owner_zones(t), "medidor_id", "left").select("dia", "later", "at", "valor", F.explode(covered).alias("scope"))
+              .join(scopes, "scope", "left_semi").repartition(task_count(t.lecturas), *place, "at")
+              .groupBy(*place, "at").agg(F.count(F.lit(1)).alias("n"), F.sum("valor").cast(SUM).alias("s")))
 
     hour = F.date_trunc("hour", "at").cast("timestamp_ntz")
     events = stored.select(*place, "at", "n", "s", F.lit(None).cast("bigint").alias("reporte_id")).unionByName(
