@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caudal.functions.periods import seconds_between, ts_literal
 from caudal.operators.maintenance import OK, meter_patch_fields
-from caudal.operators.ranking import previous_in_time
+from caudal.operators.ranking import previous_in_time, task_count
 from caudal.sources.tables import Tables
 
 SUM = "decimal(20,2)"
@@ -23,10 +23,11 @@ def daily_demand_by_zone(t: Tables) -> DataFrame:
     A reading covers the time since its meter's previous one, and each day gets the part of ``valor`` that
     matches its part of that time.  A meter's first reading, one at the same time as the previous and one without
     a meter count on their own day.  The times of one meter do not overlap, so it has at most as many
-    rows as days and readings.
+    rows as days and readings.  Those rows are many more than the readings, so each task gets a bounded number of readings.
     """
     readings = t.lecturas.select("lectura_id", "medidor_id", "fecha", "valor")
-    known = previous_in_time(readings.where(F.col("medidor_id").isNotNull()), "medidor_id", "fecha", ["lectura_id"], ["fecha"])
+    known = previous_in_time(readings.where(F.col("medidor_id").isNotNull()), "medidor_id", "fecha", ["lectura_id"], ["fecha"],
+                             partitions=task_count(t.lecturas))
     start = F.coalesce("previous.fecha", "fecha")
     spread = F.col("fecha") > start
     # What ends at midnight leaves nothing for the day that begins then.

@@ -2,17 +2,21 @@
 
 import datetime as dt
 import math
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from caudal.operators import ranking
+from caudal.operators.late_readings import report_restatements
 from caudal.operators.ranking import previous_in_time
 from caudal.operators.usage import daily_demand_by_zone
 from caudal.plans import ingest, maintenance
 from caudal.operators import ingest as ig
 from caudal.operators import maintenance as mt
+from caudal.session import checkpoint_root
 from caudal.sources import sync_payloads as sp
 from caudal.sources.tables import Tables
 from helpers import dec, tables, ts
@@ -69,6 +73,23 @@ def test_demand_of_a_reading_at_midnight(spark):
     assert found == pytest.approx({"2024-01-01": 8.0, "2024-01-02": 6.0, "2024-01-03": 2.0})
 
 
+def test_daily_demand_gives_a_task_few_readings(spark, root, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 20)
+    t = Tables(spark, root)
+    tasks = -(-t.lecturas.count() // 20)
+    plan = daily_demand_by_zone(t)._jdf.queryExecution().executedPlan().toString()
+    assert tasks > 8 and re.search(rf"hashpartitioning\(medidor_id#\d+L, _month#\d+, {tasks}\), REPARTITION_BY_NUM", plan)
+
+
+def test_report_restatements_give_a_task_few_readings(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 20)
+    t = Tables(spark, str(data_dir / "sf0.001"))
+    checkpoint_root(spark)
+    tasks = -(-t.lecturas.count() // 20)
+    plan = report_restatements(t)._jdf.queryExecution().executedPlan().toString()
+    assert tasks > 8 and re.search(rf"hashpartitioning\(scope#\d+, dia#\d+, later#\d+, at#\d+, {tasks}\), REPARTITION_BY_NUM", plan)
+
+
 def test_consumption_by_past_owner(spark, root, out_dir):
     t = Tables(spark, root)
     times = {r.seq: r.requested_at for r in t.meter_requests.collect()}
