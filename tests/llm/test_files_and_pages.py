@@ -1,9 +1,11 @@
 """Token files, archives, page text and URL lists, with rows made up for the tests."""
 
+import gc
 import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from caudal.llm.html_text import main_text, page_blocks, shared_runs
-from caudal.llm.token_files import CHUNK_IDS, Encoder, TokenFile, TokenFileWriter, read_token_files, write_token_files
+from caudal.llm.token_files import CHUNK_IDS, Encoder, KnownWords, TokenFile, TokenFileWriter, read_token_files, write_token_files
 from caudal.llm.url_filter import bloom_filter, filter_urls, possible_hits, rule_table
 from caudal.llm.warc import Bundle, read_archives, write_archives
 
@@ -30,6 +32,29 @@ def test_encoder_equals_the_tokenizer(tokenizer):
     assert encode(texts) == expected
 
 
+def test_encoder_remembers_words_in_little_memory(tokenizer):
+    encode, rnd = Encoder(tokenizer), random.Random(3)
+    text = " ".join("".join(rnd.choices("abcdeinorst", k=9)) for _ in range(40_000))
+    encode([" " * len(text)])
+    tracemalloc.start()
+    try:
+        encode([text])
+        gc.collect()
+        assert tracemalloc.get_traced_memory()[0] < 4_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_full_word_memory_keeps_what_was_asked_for_again(tokenizer):
+    encode, plain, rnd = Encoder(tokenizer), Tokenizer.from_file(tokenizer), random.Random(5)
+    encode.known = KnownWords(most=60)
+    for _ in range(40):
+        texts = [" ".join([*(rnd.choice(["often", "Often.", "3.5%"]) for _ in range(5)), str(rnd.random()), "x" * rnd.randint(1, 40)])
+                 for _ in range(9)]
+        assert encode(texts) == [np.array(plain.encode(t).ids, "<u4").tobytes() for t in texts]
+        assert len(encode.known.keys) < 100
+
+
 def test_token_file_reads_any_range(tmp_path):
     rnd = np.random.default_rng(1)
     parts = [rnd.integers(0, 2**32, n, dtype=np.uint32) for n in (0, 5, CHUNK_IDS, 3 * CHUNK_IDS + 1, 7)]
