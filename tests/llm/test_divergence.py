@@ -61,6 +61,14 @@ def test_no_documents(spark):
     assert divergence.source_divergence(spark.createDataFrame([], "lang string, source string, text string")).collect() == []
 
 
+def test_terms_are_shuffled_once(spark):
+    rows = [("en", "a", "One two"), ("en", "b", "two one TWO"), ("fr", "a", "two")]
+    kept = divergence.kept_terms(spark.createDataFrame(rows, "lang string, source string, text string"), 2)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((r.lang, r.term, r.term_total, sorted(map(tuple, r.counts))) for r in kept.collect()) == [
+        ("en", "one", 2, [("a", 1), ("b", 1)]), ("en", "two", 3, [("a", 1), ("b", 2)])]
+
+
 def test_shared_paths_are_corrected_once():
     tree = divergence.PatternTree()
     for _ in range(50):
