@@ -45,6 +45,15 @@ def test_encoder_remembers_words_in_little_memory(tokenizer):
         tracemalloc.stop()
 
 
+def test_words_are_encoded_once_whatever_mark_follows(tokenizer, monkeypatch):
+    encode, asked = Encoder(tokenizer), []
+    words = encode._words
+    monkeypatch.setattr(encode, "_words", lambda new: asked.extend(new) or words(new))
+    encode(["house plant, house. plant!", "house; plant: house"])
+    encode(["plant? house"])
+    assert sorted(w for w in asked if len(w) > 1) == ["house", "plant"]
+
+
 def test_full_word_memory_keeps_what_was_asked_for_again(tokenizer):
     encode, plain, rnd = Encoder(tokenizer), Tokenizer.from_file(tokenizer), random.Random(5)
     encode.known = KnownWords(most=60)
